@@ -205,8 +205,6 @@ SELECT source_system, customer_id AS customer_src_id, max(event_dt) AS last_sale
 FROM ({TYPED_LINES_SQL}) WHERE batch_id IN (1, 2, 3) AND customer_id IS NOT NULL GROUP BY 1, 2
 """
 
-CSV_FEED_SCAN_SQL = f"SELECT {', '.join(CARD_COLUMNS)}, CAST(batch_id AS INTEGER) AS batch_id FROM card_feed"
-
 CSV_FEED_EXPORT_SQL = (f"SELECT source_system, id, batch_id, {', '.join(CONFORMED_TEXT)} "
                        f"FROM ({ALIGNED_ROWS_SQL})")
 
@@ -227,6 +225,5 @@ QUERIES = {
     "check_row_contract": CHECK_ROW_CONTRACT_SQL,
     "assign_surrogate_keys": ASSIGN_SURROGATE_KEYS_SQL,
     "last_activity_date": LAST_ACTIVITY_DATE_SQL,
-    "csv_feed_scan": CSV_FEED_SCAN_SQL,
     "csv_feed_export": CSV_FEED_EXPORT_SQL,
 }

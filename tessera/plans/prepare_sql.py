@@ -72,8 +72,6 @@ SELECT store_id, CAST(dense_rank() OVER (ORDER BY store_id) AS INTEGER) AS store
 FROM (SELECT DISTINCT store_id FROM raw_sales WHERE store_id IS NOT NULL)
 """
 
-CSV_INFERRED_SCAN_SQL = "SELECT * FROM raw_sales"
-
 CALENDAR_SQL = """
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS date_date,
   strftime(d, '%-d %B %Y') AS date_full_date_description, strftime(d, '%A') AS date_day_of_week,
@@ -100,7 +98,5 @@ QUERIES = {
     "assign_labels": ASSIGN_LABELS_SQL,
     "split_profile_fields": SPLIT_PROFILE_FIELDS_SQL,
     "dense_rank_encode": DENSE_RANK_ENCODE_SQL,
-    "csv_inferred_scan": CSV_INFERRED_SCAN_SQL,
     "build_calendar": CALENDAR_SQL,
-    "csv_typed_load": CALENDAR_SQL,
 }
