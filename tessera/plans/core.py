@@ -49,11 +49,17 @@ def _insert_only(ctx: LoadContext, table: str, id_col: str, src_col: str, incomi
                  order: list[Column] | None = None, current: DataFrame | None = None) -> int:
     """Appends unseen members, numbered in natural-key order, and publishes the snapshot."""
     keys = keys or ["source_system", src_col]
+    changed = current is not None or ctx.previous is None
     current = current if current is not None else _start(ctx, table)
     new, n = insert_new_members(current, incoming, keys, id_col, order or natural_order("source_system", src_col))
     cols = schema_of(table_ddl(table)).fieldNames()
     rows = new.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in cols])
-    ctx.publish(table, current.select(*cols).unionByName(rows) if n else current)
+    if n:
+        ctx.publish(table, current.select(*cols).unionByName(rows))
+    elif changed:
+        ctx.publish(table, current)
+    else:
+        ctx.keep(table)
     return n
 
 
@@ -95,7 +101,8 @@ def core_promotions(ctx: LoadContext) -> tuple[int, int]:
                 for c in current.columns
             ]
         )
-    inserted = _insert_only(ctx, table, "promotion_id", "promotion_src_id", incoming, _audit(ctx), current=current)
+    inserted = _insert_only(ctx, table, "promotion_id", "promotion_src_id", incoming, _audit(ctx),
+                            current=current if updated else None)
     return inserted, updated
 
 
@@ -137,12 +144,10 @@ def build_city_crosswalk(ctx: LoadContext) -> int:
     table = "city_crosswalk"
     incoming = latest_per_key(city_pairs(ctx.typed), ["source_system", "city_src_id"],
                               {"city_name": F.col("city_name")}, order=("event_dt", "id", "role_rank"))
-    current = ctx.before(table)
-    if current is None:
-        current = ctx.spark.createDataFrame([], schema_of(table_ddl(table)))
+    first = None if ctx.previous is not None else ctx.spark.createDataFrame([], schema_of(table_ddl(table)))
     return _insert_only(ctx, table, "map_id", "city_src_id", incoming,
                         {"source_entity": source_entity(), "ta_insert_dt": _lit_date(ctx.load_date)},
-                        current=current)
+                        current=first)
 
 
 def core_cities(ctx: LoadContext) -> int:
@@ -261,7 +266,8 @@ def core_customers(ctx: LoadContext) -> int:
     closed, opened, n_changed = merge_scd2(history, incoming, activity, keys, CUSTOMER_TRACKED, "customer_id",
                                            ctx.load_date, {"address_id": F.col("address_id"),
                                                            "source_entity": source_entity()})
-    state = closed if opened is None else closed.unionByName(opened)
+    state = None if opened is None and ctx.previous is not None else (
+        closed if opened is None else closed.unionByName(opened))
     columns = {
         "start_dt": _lit_date(INITIAL_START), "end_dt": _lit_date(OPEN_END), "is_active": F.lit(True),
         "source_entity": source_entity(), "ta_insert_dt": _lit_date(ctx.load_date),
@@ -306,5 +312,4 @@ def core_sales(ctx: LoadContext) -> int:
           ("product_id", "customer_id", "store_id", "employee_id", "promotion_id", "payment_method_id")],
         _lit_date(ctx.load_date).alias("ta_insert_dt"),
     )
-    ctx.wh.write_facts("core_sales", out)
-    return ctx.wh.read_facts("core_sales").filter(F.col("batch_id") == ctx.batch).count()
+    return ctx.wh.write_facts("core_sales", out)

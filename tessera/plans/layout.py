@@ -1,8 +1,10 @@
 """Where the warehouse keeps its tables, and how a load reads and writes them.
 
-Dimensions are written as one snapshot per load (``<layer>/<table>/load=<n>``): a load
-reads the previous snapshot and writes the next, so no job overwrites its own input and a
-retried load simply rewrites its snapshot. Facts are partitioned by (event_month,
+Dimensions are written as one snapshot per load that changes them
+(``<table>/load=<n>``): a load reads the previous snapshot and writes the next, so no job
+overwrites its own input and a retried load simply rewrites its snapshot. A small manifest
+records, per table and load, which snapshot holds the table's state after that load, so an
+unchanged dimension is not copied. Facts are partitioned by (event_month,
 batch_id) and written with dynamic partition overwrite, so a retried load replaces only
 its own partitions and a late line lands in its sale month next to earlier rows.
 """
@@ -12,10 +14,12 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.tables import LOAD_LOG, schema_of, table_ddl
+
+MANIFEST = "table_name string, snapshot_load int, load int"
 from tessera.session import read_parquet_or_none
 
 PARTITIONED_FACTS = ("core_sales", "mart_sales")
@@ -28,6 +32,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifest: dict | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -36,15 +41,31 @@ class Warehouse:
     def snapshot_path(self, table: str, load: int) -> str:
         return self.path(table, f"load={load}")
 
+    def manifest(self) -> dict[tuple[str, int], int]:
+        """(table, load) -> the load whose snapshot holds the table's state after that load."""
+        if self._manifest is None:
+            df = read_parquet_or_none(self.spark, self.path("control", "manifest"), schema_of(MANIFEST))
+            rows = [] if df is None else df.collect()
+            self._manifest = {(r.table_name, r.load): r.snapshot_load for r in rows}
+        return self._manifest
+
     def read_snapshot(self, table: str, load: int | None) -> DataFrame | None:
         if load is None:
             return None
-        return read_parquet_or_none(self.spark, self.snapshot_path(table, load), schema_of(table_ddl(table)))
+        held = self.manifest().get((table, load), load)
+        return read_parquet_or_none(self.spark, self.snapshot_path(table, held), schema_of(table_ddl(table)))
 
     def write_snapshot(self, table: str, load: int, df: DataFrame) -> DataFrame:
         cols = schema_of(table_ddl(table)).fieldNames()
         df.select(*cols).write.mode("overwrite").parquet(self.snapshot_path(table, load))
-        return self.read_snapshot(table, load)
+        return read_parquet_or_none(self.spark, self.snapshot_path(table, load), schema_of(table_ddl(table)))
+
+    def record_snapshots(self, load: int, held: dict[str, int]) -> None:
+        """Records which snapshot holds each table after ``load`` (written before the load is marked)."""
+        rows = [(t, int(h)) for t, h in sorted(held.items())]
+        df = self.spark.createDataFrame(rows, "table_name string, snapshot_load int")
+        df.coalesce(1).write.mode("overwrite").parquet(self.path("control", "manifest", f"load={load}"))
+        self.manifest().update({(t, load): h for t, h in rows})
 
     # Facts ------------------------------------------------------------------------------------
     def read_facts(self, table: str) -> DataFrame:
@@ -53,15 +74,24 @@ class Warehouse:
             return self.spark.createDataFrame([], schema_of(table_ddl(table)))
         return df
 
-    def write_facts(self, table: str, df: DataFrame) -> None:
+    def write_facts(self, table: str, df: DataFrame) -> int:
+        """Writes facts by (event_month, batch_id), replacing only the partitions written; returns rows."""
         cols = schema_of(table_ddl(table)).fieldNames()
-        (df.select(*cols).hint("rebalance", "event_month", "batch_id").write
+        written = Observation()
+        (df.select(*cols).observe(written, F.count(F.lit(1)).alias("rows"))
+         .hint("rebalance", "event_month", "batch_id").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_month", "batch_id").parquet(self.path(table)))
+        return int(written.get["rows"])
 
     # Per-load line sets (staging, typed, quarantine) -------------------------------------
-    def write_lines(self, name: str, batch: int, df: DataFrame) -> None:
-        df.drop("batch_id").write.mode("overwrite").parquet(self.path(name, f"batch_id={batch}"))
+    def write_lines(self, name: str, batch: int, df: DataFrame, *metrics) -> dict:
+        """Writes one load's lines; returns the given metrics (aggregate columns) observed while writing."""
+        observed = Observation()
+        metrics = metrics or (F.count(F.lit(1)).alias("rows"),)
+        df.drop("batch_id").observe(observed, *metrics).write.mode("overwrite").parquet(
+            self.path(name, f"batch_id={batch}"))
+        return observed.get
 
     def read_lines(self, name: str, schema_ddl: str, batches: list[int] | None = None) -> DataFrame | None:
         df = read_parquet_or_none(self.spark, self.path(name), schema_of(schema_ddl))
@@ -102,6 +132,7 @@ class LoadContext:
     previous: int | None
     typed: DataFrame | None = None
     current: dict = field(default_factory=dict)
+    held: dict = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -118,5 +149,15 @@ class LoadContext:
         return self.current[table]
 
     def publish(self, table: str, df: DataFrame) -> DataFrame:
+        """Writes the table's new state as this load's snapshot."""
         self.current[table] = self.wh.write_snapshot(table, self.batch, df)
+        self.held[table] = self.batch
+        return self.current[table]
+
+    def keep(self, table: str) -> DataFrame | None:
+        """The load leaves the table unchanged: its state stays in the previous snapshot."""
+        if self.previous is None:
+            raise ValueError(f"{table} has no earlier snapshot to keep")
+        self.held[table] = self.wh.manifest().get((table, self.previous), self.previous)
+        self.current[table] = self.before(table)
         return self.current[table]

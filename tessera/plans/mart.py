@@ -36,13 +36,19 @@ def _known(df: DataFrame, key: str) -> DataFrame:
 def _publish_members(ctx: LoadContext, table: str, surr: str, src: str, members: DataFrame,
                      entity: str, order_col: str, current: DataFrame | None = None) -> int:
     """Inserts core members whose source id is not in the mart yet; returns how many."""
+    changed = current is not None or ctx.previous is None
     current = current if current is not None else _start(ctx, table)
     new, n = insert_new_members(current, members, [src], surr, [F.col(order_col)])
     cols = schema_of(table_ddl(table)).fieldNames()
     audit = {"source_system": F.lit(CORE_SYSTEM), "source_entity": F.lit(entity),
              "ta_insert_dt": _lit_date(ctx.load_date), "ta_update_dt": _lit_date(ctx.load_date)}
     rows = new.select(*[audit[c].alias(c) if c in audit else F.col(c) for c in cols])
-    ctx.publish(table, current.select(*cols).unionByName(rows) if n else current)
+    if n:
+        ctx.publish(table, current.select(*cols).unionByName(rows))
+    elif changed:
+        ctx.publish(table, current)
+    else:
+        ctx.keep(table)
     return n
 
 def _addresses(ctx: LoadContext) -> DataFrame:
@@ -84,7 +90,7 @@ def mart_promotions(ctx: LoadContext) -> tuple[int, int]:
             if c == "ta_update_dt" else F.col(c)
             for c in current.columns])
     inserted = _publish_members(ctx, table, "promotion_surr_id", "promotion_src_id", members, "ce_promotions",
-                                "_core_id", current=current)
+                                "_core_id", current=current if updated else None)
     return inserted, updated
 
 def mart_products(ctx: LoadContext) -> int:
@@ -173,5 +179,4 @@ def mart_sales(ctx: LoadContext) -> int:
         safe_divide(a, r).alias("sale_gross_margin"),
         F.col("ta_insert_dt"), F.col("ta_insert_dt").alias("ta_update_dt"),
     )
-    ctx.wh.write_facts("mart_sales", out)
-    return ctx.wh.read_facts("mart_sales").filter(F.col("batch_id") == ctx.batch).count()
+    return ctx.wh.write_facts("mart_sales", out)

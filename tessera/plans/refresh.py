@@ -14,12 +14,13 @@ import datetime as _dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.casting import TYPED_COLUMNS, rejected_lines, typed_lines, with_cast_reasons
-from tessera.operators.staging import STAGED_COLUMNS, refused, stage_new_rows
+from tessera.operators.staging import STAGED_COLUMNS, stage_new_rows
 from tessera.plans import core, mart
 from tessera.plans.layout import LoadContext, Warehouse
 from tessera.schema import FEEDS, RETAIL_LOADS
@@ -56,104 +57,142 @@ class StepFailed(RuntimeError):
 
 
 class _Run:
-    def __init__(self, wh: Warehouse, on_step: Callable[[int, str], None] | None):
+    """Runs the steps of one refresh and collects their audit rows."""
+
+    def __init__(self, wh: Warehouse, on_step: Callable[[int, str], None] | None, pool: ThreadPoolExecutor):
         self.wh = wh
         self.on_step = on_step
+        self.pool = pool
         self.run_id = uuid.uuid4().hex
         self.rows: list[tuple] = []
 
-    def step(self, batch: int, name: str, fn: Callable[[], tuple[int, int]]) -> None:
+    def _record(self, batch: int, name: str, affected: int, message: str, t0: float, rejected: int,
+                detail: str | None) -> None:
+        self.rows.append((batch, name, int(affected), message,
+                          _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+                          int((time.monotonic() - t0) * 1000), int(rejected), detail, self.run_id))
+
+    def _attempt(self, batch: int, name: str, fn: Callable[[], tuple]) -> Exception | None:
         t0 = time.monotonic()
         try:
             if self.on_step is not None:
                 self.on_step(batch, name)
-            affected, rejected = fn()
+            affected, rejected, *detail = fn()
         except Exception as exc:
-            self.rows.append((batch, name, 0, f"failed: {type(exc).__name__}: {str(exc)[:500]}",
-                              _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-                              int((time.monotonic() - t0) * 1000), 0, self.run_id))
-            self.flush()
-            raise StepFailed(f"load {batch}, step {name}") from exc
-        self.rows.append((batch, name, int(affected), "success",
-                          _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-                          int((time.monotonic() - t0) * 1000), int(rejected), self.run_id))
+            self._record(batch, name, 0, f"failed: {type(exc).__name__}: {str(exc)[:500]}", t0, 0, None)
+            return exc
+        self._record(batch, name, affected, "success", t0, rejected, detail[0] if detail else None)
+        return None
+
+    def wave(self, batch: int, steps: list[tuple[str, Callable[[], tuple]]]) -> None:
+        """Runs independent steps concurrently (each submits its own Spark jobs); stops on a failure."""
+        if len(steps) == 1:
+            failures = [(steps[0][0], self._attempt(batch, *steps[0]))]
+        else:
+            futures = [(name, self.pool.submit(self._attempt, batch, name, fn)) for name, fn in steps]
+            failures = [(name, f.result()) for name, f in futures]
+        for name, exc in failures:
+            if exc is not None:
+                self.flush()
+                raise StepFailed(f"load {batch}, step {name}") from exc
 
     def flush(self) -> None:
         self.wh.append_log(self.rows)
         self.rows = []
 
 
-def stage_feeds(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> tuple[int, int]:
-    """Stages the load's new line ids of both feeds; returns (staged, refused)."""
+def stage_feeds(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> tuple[int, int, dict]:
+    """Stages the load's new line ids of both feeds; returns (staged, refused, staged per feed).
+
+    Counts are observed while the staged lines are written, so no extra pass reads them back.
+    """
     earlier = wh.read_lines("staging", STAGED_DDL)
     earlier_ids = None if earlier is None else earlier.filter(F.col("batch_id") < batch).select("source_system", "id")
     staged = None
-    n_refused = 0
+    refusals = []
     for feed, rows in delivered.items():
+        seen = Observation()
+        rows = rows.observe(seen, F.sum(F.when(F.col("id").isNull() | (F.trim("id") == ""), 1).otherwise(0))
+                            .alias("refused"))
+        refusals.append(seen)
         fresh = stage_new_rows(rows, feed, earlier_ids)
         staged = fresh if staged is None else staged.unionByName(fresh)
-        n_refused += refused(rows).count()
-    wh.write_lines("staging", batch, staged.select(*STAGED_COLUMNS))
-    n = wh.read_lines("staging", STAGED_DDL, [batch]).count()
-    return n, n_refused
+    per_feed = [F.sum(F.when(F.col("source_system") == system, 1).otherwise(0)).alias(system)
+                for system, _, _ in FEEDS.values()]
+    counts = wh.write_lines("staging", batch, staged.select(*STAGED_COLUMNS), F.count(F.lit(1)).alias("rows"),
+                            *per_feed)
+    n_refused = sum(int(o.get.get("refused") or 0) for o in refusals)
+    return int(counts["rows"]), n_refused, {k: int(v or 0) for k, v in counts.items() if k != "rows"}
 
 
 def type_lines(wh: Warehouse, batch: int) -> tuple[DataFrame, int]:
-    """Types the load's staged lines and quarantines the ones that cannot be cast."""
+    """Types the load's staged lines and quarantines the ones that cannot be cast; returns (typed, rejected)."""
     checked = with_cast_reasons(wh.read_lines("staging", STAGED_DDL, [batch]))
     wh.write_lines("typed", batch, typed_lines(checked))
-    wh.write_lines("quarantine", batch, rejected_lines(checked))
-    n_rejected = wh.read_lines("quarantine", QUARANTINE_DDL, [batch]).count()
-    return wh.read_lines("typed", TYPED_DDL, [batch]), n_rejected
+    rejected = wh.write_lines("quarantine", batch, rejected_lines(checked))
+    return wh.read_lines("typed", TYPED_DDL, [batch]), int(rejected["rows"])
+
+
+# Steps after staging, in waves: the steps of a wave only read tables of earlier waves.
+WAVES = [
+    ["core_payment_methods", "core_promotions", "core_categories"],
+    ["core_products", "core_cities"],
+    ["core_addresses"],
+    ["core_employees", "core_stores", "core_customers"],
+    ["core_sales"],
+    ["mart_payment_methods", "mart_promotions", "mart_products", "mart_stores", "mart_employees",
+     "mart_customers"],
+    ["mart_sales"],
+]
+
+
+def _loader(ctx: LoadContext, name: str) -> Callable[[], tuple]:
+    module = core if name.startswith("core_") else mart
+    loader = getattr(module, name)
+
+    def run():
+        out = loader(ctx)
+        return (sum(out), 0, f"inserted={out[0]},updated={out[1]}") if isinstance(out, tuple) else (out, 0)
+    return run
 
 
 def warehouse_refresh(spark: SparkSession, root: str, deliveries: Deliveries,
                       loads: list[tuple[int, _dt.date]] = RETAIL_LOADS,
                       on_step: Callable[[int, str], None] | None = None) -> Warehouse:
     """Refreshes the warehouse at ``root`` for each (load id, load date), in load order."""
-    wh = Warehouse(spark, root)
-    run = _Run(wh, on_step)
+    with ThreadPoolExecutor(max_workers=max(len(w) for w in WAVES)) as pool:
+        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool))
+
+
+def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads: list[tuple[int, _dt.date]],
+             run: _Run) -> Warehouse:
     done = set(wh.processed_loads())
     previous = None
     for batch, load_date in sorted(loads):
         if batch in done:
             for name in STEPS:
-                run.step(batch, name, lambda: (0, 0))
+                run.wave(batch, [(name, lambda: (0, 0))])
             run.flush()
             previous = batch
             continue
         ctx = LoadContext(wh, batch, load_date, previous)
 
         def staging():
-            staged, n_refused = stage_feeds(wh, batch, deliveries(batch))
+            staged, n_refused, per_feed = stage_feeds(wh, batch, deliveries(batch))
             ctx.typed, n_rejected = type_lines(wh, batch)
             core.build_city_crosswalk(ctx)
-            return staged, n_refused + n_rejected
-
-        def promotions(loader):
-            def go():
-                inserted, updated = loader(ctx)
-                return inserted + updated, 0
-            return go
-
-        def plain(loader):
-            return lambda: (loader(ctx), 0)
+            detail = ",".join(f"{k}={v}" for k, v in sorted(per_feed.items()))
+            return staged, n_refused + n_rejected, f"{detail},refused={n_refused},rejected={n_rejected}"
 
         def mark():
+            wh.record_snapshots(batch, ctx.held)
             wh.mark_processed(batch, load_date)
             return wh.read_lines("staging", STAGED_DDL, [batch]).count(), 0
 
-        run.step(batch, "stage_feeds", staging)
-        for name in STEPS[1:-1]:
-            if name == "core_promotions":
-                run.step(batch, name, promotions(core.core_promotions))
-            elif name == "mart_promotions":
-                run.step(batch, name, promotions(mart.mart_promotions))
-            elif name.startswith("core_"):
-                run.step(batch, name, plain(getattr(core, name)))
-            else:
-                run.step(batch, name, plain(getattr(mart, name)))
-        run.step(batch, "mark_processed", mark)
+        run.wave(batch, [("stage_feeds", staging)])
+        for wave in WAVES:
+            run.wave(batch, [(name, _loader(ctx, name)) for name in wave])
+        run.wave(batch, [("mark_processed", mark)])
         run.flush()
         previous = batch
     return wh

@@ -80,7 +80,7 @@ CALENDAR = (
 CUSTOMER_ACTIVITY = "source_system string, customer_src_id string, last_dt date"
 
 LOAD_LOG = ("batch_id int, procedure_name string, affected_rows bigint, message string, "
-            "event_date timestamp, elapsed_ms bigint, rejected_rows bigint, run_id string")
+            "event_date timestamp, elapsed_ms bigint, rejected_rows bigint, detail string, run_id string")
 
 TEST_RESULTS = ("test_name string, test_description string, test_passed boolean, failures bigint, "
                 "test_time timestamp")
@@ -102,7 +102,7 @@ _cache: dict[str, T.StructType] = {}
 def schema_of(ddl: str) -> T.StructType:
     """StructType of a DDL column list."""
     if ddl not in _cache:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         _cache[ddl] = spark.createDataFrame([], ddl).schema
     return _cache[ddl]
 

@@ -25,7 +25,7 @@ from tessera.plans.layout import Warehouse
 from tessera.plans.refresh import STAGED_DDL, parquet_deliveries, stage_feeds, warehouse_refresh
 from tessera.plans.tables import CORE_SALES, DIMENSION_KEYS, TEST_RESULTS, schema_of, table_ddl
 from tessera.plans.warehouse import open_warehouse
-from tessera.schema import RETAIL_LOADS, UNKNOWN_KEY, UNKNOWN_TEXT
+from tessera.schema import OPEN_END, RETAIL_LOADS, UNKNOWN_KEY, UNKNOWN_TEXT
 from tessera.session import prepare, scratch_folder, stable_folder
 from tessera.sources.partitioned import monthly_partitioned_write as write_by_month
 from tessera.sources.partitioned import partition_scan as scan_month
@@ -461,3 +461,31 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
             .write.mode("overwrite").parquet(path)
         existing = spark.read.schema(schema_of(table_ddl("calendar"))).parquet(path)
     return existing
+
+
+def check_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer histories that break the type 2 rules: a gap or overlap between consecutive
+    versions, an open version that is not the last, or a key without exactly one open version."""
+    cust = open_warehouse(spark, data_dir).table("core_customers").filter(F.col("customer_id") != UNKNOWN_KEY)
+    key = ["source_system", "customer_src_id"]
+    w = Window.partitionBy(*key).orderBy("start_dt")
+    steps = (cust.withColumn("_next_start", F.lead("start_dt").over(w))
+             .withColumn("_open", F.sum(F.col("is_active").cast("int")).over(Window.partitionBy(*key))))
+    problem = (F.when(F.col("_open") != 1, F.lit("open versions != 1"))
+               .when(F.col("_next_start").isNotNull() & (F.col("_next_start") > F.col("end_dt")), F.lit("gap"))
+               .when(F.col("_next_start").isNotNull() & (F.col("_next_start") < F.col("end_dt")), F.lit("overlap"))
+               .when(F.col("_next_start").isNotNull() & F.col("is_active"), F.lit("open version not last"))
+               .when(F.col("_next_start").isNull() & (F.col("end_dt") != F.lit(OPEN_END)), F.lit("last version closed")))
+    return steps.select(*key, "start_dt", "end_dt", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines quarantined by the refresh, per load, feed and failing column."""
+    from tessera.plans.refresh import QUARANTINE_DDL
+
+    w = open_warehouse(spark, data_dir)
+    bad = w.wh.read_lines("quarantine", QUARANTINE_DDL)
+    if bad is None:
+        return spark.createDataFrame([], "batch_id int, source_system string, reason string, lines bigint")
+    return (bad.select("batch_id", "source_system", F.explode("reasons").alias("reason"))
+            .groupBy("batch_id", "source_system", "reason").agg(F.count("*").cast("long").alias("lines")))
