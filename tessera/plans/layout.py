@@ -12,12 +12,13 @@ its own partitions and a late line lands in its sale month next to earlier rows.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.tables import LOAD_LOG, schema_of, table_ddl
+from tessera.plans.tables import LOAD_LOG, STAGED_DDL, schema_of, table_ddl
 
 MANIFEST = "table_name string, snapshot_load int, load int"
 from tessera.session import read_parquet_or_none
@@ -26,6 +27,15 @@ PARTITIONED_FACTS = ("core_sales", "mart_sales")
 STAGED_SETS = ("staging", "typed", "quarantine")
 
 
+def observed(observation: Observation) -> dict | None:
+    """The metrics an observation collected while its query ran, or None when none arrived
+    (a write of no rows reports none)."""
+    try:
+        return observation.get
+    except Exception:
+        return None
+
+
 class Warehouse:
     """Paths and table access of one warehouse root."""
 
@@ -33,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest: dict | None = None
+        self._ids_table: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -82,16 +93,23 @@ class Warehouse:
          .hint("rebalance", "event_month", "batch_id").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_month", "batch_id").parquet(self.path(table)))
-        return int(written.get["rows"])
+        got = observed(written)
+        if got is None:
+            return df.count()
+        return int(got["rows"])
 
     # Per-load line sets (staging, typed, quarantine) -------------------------------------
     def write_lines(self, name: str, batch: int, df: DataFrame, *metrics) -> dict:
         """Writes one load's lines; returns the given metrics (aggregate columns) observed while writing."""
-        observed = Observation()
+        seen = Observation()
         metrics = metrics or (F.count(F.lit(1)).alias("rows"),)
-        df.drop("batch_id").observe(observed, *metrics).write.mode("overwrite").parquet(
-            self.path(name, f"batch_id={batch}"))
-        return observed.get
+        path = self.path(name, f"batch_id={batch}")
+        df.drop("batch_id").observe(seen, *metrics).write.mode("overwrite").parquet(path)
+        got = observed(seen)
+        if got is None:
+            # No metrics arrive for an empty write: compute them from the input instead.
+            got = df.agg(*metrics).first().asDict()
+        return got
 
     def read_lines(self, name: str, schema_ddl: str, batches: list[int] | None = None) -> DataFrame | None:
         df = read_parquet_or_none(self.spark, self.path(name), schema_of(schema_ddl))
@@ -99,6 +117,55 @@ class Warehouse:
             df = df.filter(F.col("batch_id").isin(list(batches)))
         return df
 
+    # Staged line ids, bucketed by id ------------------------------------------------------------
+    def staged_ids_table(self) -> str | None:
+        """A catalog table over ``<root>/staged_ids``: partitioned by (source_system, batch_id) and
+        bucketed by id, so the anti join of a new load against every earlier id shuffles only the
+        new load. The bucket count is fixed when the table is first made and stored beside it.
+        Returns None when the session's catalog cannot hold the table (then staging is read instead).
+        """
+        if self._ids_table is not None:
+            return self._ids_table or None
+        name = "tessera_staged_ids_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        meta = self.path("control", "staged_ids_buckets")
+        stored = read_parquet_or_none(self.spark, meta, schema_of("buckets int"))
+        row = None if stored is None else stored.first()
+        buckets = row.buckets if row is not None else max(8, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        try:
+            if row is None:
+                self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(meta)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} (id STRING, source_system STRING, batch_id INT) USING parquet "
+                f"PARTITIONED BY (source_system, batch_id) CLUSTERED BY (id) INTO {buckets} BUCKETS "
+                f"LOCATION '{self.path('staged_ids')}'")
+            self._ids_table = name
+        except Exception:
+            self._ids_table = ""
+            return None
+        try:
+            # Catalogs that track partitions learn the folders written by earlier sessions.
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        except Exception:
+            pass
+        return name
+
+    def staged_ids(self, before: int) -> DataFrame | None:
+        """(source_system, id) of every line staged by loads before ``before``."""
+        name = self.staged_ids_table()
+        if name is not None:
+            return self.spark.table(name).filter(F.col("batch_id") < before).select("source_system", "id")
+        earlier = read_parquet_or_none(self.spark, self.path("staging"), schema_of(STAGED_DDL))
+        return None if earlier is None else earlier.filter(F.col("batch_id") < before).select("source_system", "id")
+
+    def add_staged_ids(self, batch: int) -> None:
+        """Adds one load's staged ids to the bucketed id table (replacing that load's partitions)."""
+        name = self.staged_ids_table()
+        if name is None:
+            return
+        staged = read_parquet_or_none(self.spark, self.path("staging"), schema_of(STAGED_DDL))
+        (staged.filter(F.col("batch_id") == batch).select("id", "source_system", "batch_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+
     # Control tables ---------------------------------------------------------------------------
     def processed_loads(self) -> list[int]:
         df = read_parquet_or_none(self.spark, self.path("control", "processed"),

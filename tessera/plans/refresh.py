@@ -23,10 +23,10 @@ from tessera.operators.casting import TYPED_COLUMNS, rejected_lines, typed_lines
 from tessera.operators.staging import STAGED_COLUMNS, stage_new_rows
 from tessera.plans import core, mart
 from tessera.plans.layout import LoadContext, Warehouse
+from tessera.plans.tables import STAGED_DDL
 from tessera.schema import FEEDS, RETAIL_LOADS
 from tessera.sources.tables import read_feed
 
-STAGED_DDL = ", ".join(f"{c} {'int' if c == 'batch_id' else 'string'}" for c in STAGED_COLUMNS)
 _TYPED_TYPES = {"batch_id": "int", "event_dt": "date", "quantity": "int", "revenue": "decimal(18,2)",
                 "regular_price": "decimal(18,2)", "cost": "decimal(18,2)", "profit": "decimal(18,2)"}
 TYPED_DDL = ", ".join(f"{c} {_TYPED_TYPES.get(c, 'string')}" for c in TYPED_COLUMNS)
@@ -106,8 +106,7 @@ def stage_feeds(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> t
 
     Counts are observed while the staged lines are written, so no extra pass reads them back.
     """
-    earlier = wh.read_lines("staging", STAGED_DDL)
-    earlier_ids = None if earlier is None else earlier.filter(F.col("batch_id") < batch).select("source_system", "id")
+    earlier_ids = wh.staged_ids(batch)
     staged = None
     refusals = []
     for feed, rows in delivered.items():
@@ -122,6 +121,7 @@ def stage_feeds(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> t
     counts = wh.write_lines("staging", batch, staged.select(*STAGED_COLUMNS), F.count(F.lit(1)).alias("rows"),
                             *per_feed)
     n_refused = sum(int(o.get.get("refused") or 0) for o in refusals)
+    wh.add_staged_ids(batch)
     return int(counts["rows"]), n_refused, {k: int(v or 0) for k, v in counts.items() if k != "rows"}
 
 

@@ -96,6 +96,14 @@ DIMENSION_KEYS = {
     "mart_customers": "customer_surr_id",
 }
 
+def _staged_ddl() -> str:
+    from tessera.operators.staging import STAGED_COLUMNS
+    return ", ".join(f"{c} {'int' if c == 'batch_id' else 'string'}" for c in STAGED_COLUMNS)
+
+
+# Staged lines: the aligned text columns, one row per feed and accepted id.
+STAGED_DDL = _staged_ddl()
+
 _cache: dict[str, T.StructType] = {}
 
 
