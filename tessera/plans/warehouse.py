@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.calendar import build_calendar
 from tessera.plans.layout import Warehouse
+from tessera.plans.tables import CALENDAR, schema_of
 from tessera.plans.refresh import STAGED_DDL, TYPED_DDL, final_load, parquet_deliveries, warehouse_refresh
 from tessera.schema import RETAIL_LOADS
 from tessera.session import prepare, read_parquet_or_none, stable_folder
@@ -57,11 +58,11 @@ class RetailWarehouse:
     def calendar(self) -> DataFrame:
         """The mart date dimension, written once and reused."""
         path = self.wh.path("mart_dates")
-        existing = read_parquet_or_none(self.spark, path)
+        existing = read_parquet_or_none(self.spark, path, schema_of(CALENDAR))
         if existing is None:
             holidays = read_table(self.spark, self.data_dir, "holidays")
             build_calendar(self.spark, CALENDAR_START, CALENDAR_END, holidays).write.mode("overwrite").parquet(path)
-            existing = self.spark.read.parquet(path)
+            existing = self.spark.read.schema(schema_of(CALENDAR)).parquet(path)
         return existing
 
 

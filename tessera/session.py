@@ -71,8 +71,17 @@ def stable_folder(spark: SparkSession, name: str, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{digest}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the Hadoop file system that serves it (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """Reads a Parquet table, or returns None when the path does not exist yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
