@@ -152,8 +152,25 @@ def prepare_sales_feeds(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     return lines
 
 
-def card_and_cash(lines: DataFrame) -> dict[str, DataFrame]:
-    """The prepared lines in each feed's own shape, numbered later by the export."""
-    with_batch = lines.withColumn("batch_id", F.lit(1)).withColumn("id", F.lit(None).cast("string"))
-    return {"card": feed_shape(with_batch.filter(F.col("source_system") == CARD_SYSTEM), "card"),
-            "cash": feed_shape(with_batch.filter(F.col("source_system") == CASH_SYSTEM), "cash")}
+def numbered_deliveries(lines: DataFrame, loads: list[tuple[int, object]]):
+    """Gives prepared lines line ids and loads, and serves them as refresh deliveries.
+
+    Line ids number the lines 1.. in (date, product, store, customer) order across both feeds;
+    a line belongs to the first load whose date is after its sale date.
+    """
+    from tessera.operators.keys import number_in_order
+
+    order = [F.col("date"), F.col("product_id").cast("long"), F.col("store_id").cast("long"),
+             F.col("customer_id").cast("long"), F.col("source_system"), F.col("quantity"), F.col("revenue")]
+    numbered = number_in_order(lines, order, 0, "_n").withColumn("id", F.col("_n").cast("string")).drop("_n")
+    batch = None
+    for b, load_date in sorted(loads, reverse=True):
+        batch = F.when(F.col("date") < F.lit(str(load_date)), F.lit(b)).otherwise(
+            batch if batch is not None else F.lit(None).cast("int"))
+    numbered = numbered.withColumn("batch_id", batch.cast("int"))
+
+    def load(b: int) -> dict[str, DataFrame]:
+        rows = numbered.filter(F.col("batch_id") == b)
+        return {"card": feed_shape(rows.filter(F.col("source_system") == CARD_SYSTEM), "card"),
+                "cash": feed_shape(rows.filter(F.col("source_system") == CASH_SYSTEM), "cash")}
+    return load
