@@ -17,7 +17,7 @@ from tessera.plans.layout import Warehouse
 from tessera.plans.tables import CALENDAR, schema_of
 from tessera.plans.refresh import STAGED_DDL, TYPED_DDL, final_load, parquet_deliveries, warehouse_refresh
 from tessera.schema import RETAIL_LOADS
-from tessera.session import prepare, read_parquet_or_none, stable_folder
+from tessera.session import input_fingerprint, prepare, publish_once, read_parquet_or_none, stable_folder
 from tessera.sources.tables import read_table
 
 CALENDAR_START = _dt.date(2016, 1, 1)
@@ -31,10 +31,12 @@ class RetailWarehouse:
         prepare(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.root = root or stable_folder(spark, "warehouse", data_dir.rstrip("/"))
+        if root is None:
+            root = publish_once(spark, warehouse_folder(spark, data_dir), lambda own: warehouse_refresh(
+                spark, own, parquet_deliveries(spark, data_dir), RETAIL_LOADS))
+        self.root = root
         self.wh = Warehouse(spark, self.root)
-        done = set(self.wh.processed_loads())
-        if not {b for b, _ in RETAIL_LOADS} <= done:
+        if not {b for b, _ in RETAIL_LOADS} <= set(self.wh.processed_loads()):
             warehouse_refresh(spark, self.root, parquet_deliveries(spark, data_dir), RETAIL_LOADS)
         self.load = final_load(self.wh)
 
@@ -66,6 +68,15 @@ class RetailWarehouse:
         return existing
 
 
+FEED_TABLES = ("card_feed", "cash_feed", "holidays")
+
+
+def warehouse_folder(spark: SparkSession, data_dir: str, name: str = "warehouse") -> str:
+    """Where the warehouse built from ``data_dir`` lives: named by the feed files' fingerprint."""
+    base = data_dir.rstrip("/")
+    return stable_folder(spark, name, base, input_fingerprint(spark, [f"{base}/{t}.parquet" for t in FEED_TABLES]))
+
+
 def open_warehouse(spark: SparkSession, data_dir: str) -> RetailWarehouse:
     """The retail warehouse refreshed over every load of ``data_dir``."""
     return RetailWarehouse(spark, data_dir)

@@ -26,7 +26,7 @@ from tessera.plans.refresh import STAGED_DDL, parquet_deliveries, stage_feeds, w
 from tessera.plans.tables import CORE_SALES, DIMENSION_KEYS, TEST_RESULTS, schema_of, table_ddl
 from tessera.plans.warehouse import open_warehouse
 from tessera.schema import OPEN_END, RETAIL_LOADS, UNKNOWN_KEY, UNKNOWN_TEXT
-from tessera.session import prepare, scratch_folder, stable_folder
+from tessera.session import prepare, scratch_folder
 from tessera.sources.partitioned import monthly_partitioned_write as write_by_month
 from tessera.sources.partitioned import partition_scan as scan_month
 from tessera.sources.partitioned import partitions_written
@@ -222,13 +222,18 @@ def partition_scan(spark: SparkSession, data_dir: str, month: _dt.date = _dt.dat
 
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines with their processed flag after loads 1-3 are refreshed and load 4 is only staged."""
+    from tessera.plans.warehouse import warehouse_folder
+    from tessera.session import publish_once
+
     prepare(spark)
-    root = stable_folder(spark, "warehouse-through-3", data_dir.rstrip("/"))
     deliveries = parquet_deliveries(spark, data_dir)
-    wh = warehouse_refresh(spark, root, deliveries, RETAIL_LOADS[:3]) if len(Warehouse(spark, root).processed_loads()) < 3 \
-        else Warehouse(spark, root)
-    if wh.read_lines("staging", STAGED_DDL, [4]) is None or wh.read_lines("staging", STAGED_DDL, [4]).isEmpty():
+
+    def build(own: str) -> None:
+        wh = warehouse_refresh(spark, own, deliveries, RETAIL_LOADS[:3])
         stage_feeds(wh, 4, deliveries(4))
+
+    root = publish_once(spark, warehouse_folder(spark, data_dir, "warehouse-through-3"), build)
+    wh = Warehouse(spark, root)
     return with_processed_flag(wh.read_lines("staging", STAGED_DDL), wh.processed_loads())
 
 
@@ -450,17 +455,19 @@ def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension for 2016-2020 with the holidays of ``data_dir``, written once and reused."""
     from tessera.plans.calendar import build_calendar as generate
     from tessera.plans.warehouse import CALENDAR_END, CALENDAR_START
-    from tessera.session import read_parquet_or_none
     from tessera.sources.tables import read_table
 
+    from tessera.plans.warehouse import warehouse_folder
+    from tessera.session import publish_once
+
     prepare(spark)
-    path = stable_folder(spark, "calendar", data_dir.rstrip("/"))
-    existing = read_parquet_or_none(spark, path, schema_of(table_ddl("calendar")))
-    if existing is None:
+
+    def build(own: str) -> None:
         generate(spark, CALENDAR_START, CALENDAR_END, read_table(spark, data_dir, "holidays")) \
-            .write.mode("overwrite").parquet(path)
-        existing = spark.read.schema(schema_of(table_ddl("calendar"))).parquet(path)
-    return existing
+            .write.mode("overwrite").parquet(f"{own}/table")
+
+    root = publish_once(spark, warehouse_folder(spark, data_dir, "calendar"), build)
+    return spark.read.schema(schema_of(table_ddl("calendar"))).parquet(f"{root}/table")
 
 
 def check_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

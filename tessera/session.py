@@ -2,7 +2,9 @@
 
 Jobs that materialise intermediate tables (checkpoints, the warehouse itself, exported
 files) write under the folder the cluster names in ``spark.checkpoint.dir``. Only when a
-session has none (a local test run) is a fresh local folder chosen.
+session has none (a local run) is a local folder chosen. Folders built from given inputs
+are named by a fingerprint of those inputs and published once complete, so later sessions
+reuse them and a half-built folder is never read.
 """
 
 from __future__ import annotations
@@ -60,22 +62,80 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The folder shared by sessions: the configured checkpoint folder, or the one given to
+    ``setCheckpointDir`` (Spark adds a per-session subfolder below it)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        local = os.path.join(os.environ.get("TMPDIR", tempfile.gettempdir()), "tessera-work")
+        spark.sparkContext.setCheckpointDir(local)
+        current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/").rsplit("/", 1)[0]
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
+    """A new, unique folder under the session's checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of every file under the given paths, hashed."""
+    parts = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def stable_folder(spark: SparkSession, name: str, *parts: str) -> str:
-    """A folder under the checkpoint root named by its inputs, so a session can reuse it."""
+    """A folder under the shared work root named by its inputs, so later sessions can reuse it."""
     digest = hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{name}-{digest}"
+    return f"{work_root(spark)}/{name}-{digest}"
+
+
+COMPLETE_MARKER = "_TESSERA_COMPLETE"
+
+
+def publish_once(spark: SparkSession, final: str, build) -> str:
+    """Returns ``final`` when a complete build is there; otherwise builds into a fresh folder,
+    marks it complete and renames it to ``final``. If another build won the rename, that one is
+    used and this run's own folder is removed."""
+    marker, fs = _fs(spark, f"{final}/{COMPLETE_MARKER}")
+    if fs.exists(marker):
+        return final
+    own = f"{final}.build-{uuid.uuid4().hex[:12]}"
+    build(own)
+    done, _ = _fs(spark, f"{own}/{COMPLETE_MARKER}")
+    fs.create(done).close()
+    src, _ = _fs(spark, own)
+    dst, _ = _fs(spark, final)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return final
+    if fs.exists(marker):
+        fs.delete(src, True)
+        return final
+    return own
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the Hadoop file system that serves it (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from feed_rows import card, cash, frame
 from tessera.operators.conform import union_feeds
