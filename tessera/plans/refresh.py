@@ -133,15 +133,13 @@ def type_lines(wh: Warehouse, batch: int) -> tuple[DataFrame, int]:
     return wh.read_lines("typed", TYPED_DDL, [batch]), int(rejected["rows"])
 
 
-# Steps after staging, in waves: the steps of a wave only read tables of earlier waves.
+# Steps after staging, in waves: a step only reads tables written by earlier waves (or by
+# staging, which also builds the city crosswalk), so the steps of one wave run concurrently.
 WAVES = [
-    ["core_payment_methods", "core_promotions", "core_categories"],
-    ["core_products", "core_cities"],
-    ["core_addresses"],
-    ["core_employees", "core_stores", "core_customers"],
-    ["core_sales"],
-    ["mart_payment_methods", "mart_promotions", "mart_products", "mart_stores", "mart_employees",
-     "mart_customers"],
+    ["core_payment_methods", "core_promotions", "core_categories", "core_cities"],
+    ["core_products", "core_addresses", "mart_payment_methods", "mart_promotions"],
+    ["core_employees", "core_stores", "core_customers", "mart_products"],
+    ["core_sales", "mart_stores", "mart_employees", "mart_customers"],
     ["mart_sales"],
 ]
 
@@ -177,8 +175,11 @@ def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads:
             continue
         ctx = LoadContext(wh, batch, load_date, previous)
 
+        staged_rows = []
+
         def staging():
             staged, n_refused, per_feed = stage_feeds(wh, batch, deliveries(batch))
+            staged_rows.append(staged)
             ctx.typed, n_rejected = type_lines(wh, batch)
             core.build_city_crosswalk(ctx)
             detail = ",".join(f"{k}={v}" for k, v in sorted(per_feed.items()))
@@ -187,7 +188,7 @@ def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads:
         def mark():
             wh.record_snapshots(batch, ctx.held)
             wh.mark_processed(batch, load_date)
-            return wh.read_lines("staging", STAGED_DDL, [batch]).count(), 0
+            return staged_rows[0], 0
 
         run.wave(batch, [("stage_feeds", staging)])
         for wave in WAVES:

@@ -65,13 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     """The folder shared by sessions: the configured checkpoint folder, or the one given to
     ``setCheckpointDir`` (Spark adds a per-session subfolder below it)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if not current:
-        local = os.path.join(os.environ.get("TMPDIR", tempfile.gettempdir()), "tessera-work")
-        spark.sparkContext.setCheckpointDir(local)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        base = configured or os.path.join(os.environ.get("TMPDIR", tempfile.gettempdir()), "tessera-work")
+        spark.sparkContext.setCheckpointDir(base)
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/").rsplit("/", 1)[0]
 
