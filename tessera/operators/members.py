@@ -52,3 +52,27 @@ def scd1_changes(current: DataFrame, incoming: DataFrame, keys: list[str], track
         d = ~F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
         differs = d if differs is None else (differs | d)
     return joined.filter(differs).select(*keys, *tracked)
+
+
+def merge_scd1(current: DataFrame, incoming: DataFrame, keys: list[str], tracked: list[str],
+               load_date, update_col: str = "ta_update_dt") -> tuple[DataFrame, int]:
+    """Overwrites changed tracked values in place (type 1), stamping ``update_col`` with the load date.
+
+    The surrogate and insert date of a changed row stay; unchanged rows are neither touched nor
+    counted. Returns (next state, number of changed rows); new keys are inserted by the caller.
+    """
+    changes = scd1_changes(current, incoming, keys, tracked).select(
+        *keys, *[F.col(c).alias(f"_new_{c}") for c in tracked], F.lit(True).alias("_changed"))
+    n = changes.count()
+    if n == 0:
+        return current, 0
+    joined = current.join(changes, keys, "left")
+    out = []
+    for c in current.columns:
+        if c in tracked:
+            out.append(F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+        elif c == update_col:
+            out.append(F.when(F.col("_changed"), F.lit(load_date).cast("date")).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out), n

@@ -15,7 +15,8 @@ from tessera.functions.dates import month_start, strict_date
 from tessera.functions.text import or_unknown
 from tessera.operators.history import merge_scd2
 from tessera.operators.keys import unknown_member
-from tessera.operators.members import insert_new_members, latest_per_key, natural_order, scd1_changes
+from tessera.operators.lookups import resolve_parent_key
+from tessera.operators.members import insert_new_members, latest_per_key, merge_scd1, natural_order
 from tessera.plans.layout import LoadContext
 from tessera.plans.tables import schema_of, table_ddl
 from tessera.schema import (
@@ -87,20 +88,7 @@ def core_promotions(ctx: LoadContext) -> tuple[int, int]:
     incoming = latest_per_key(ctx.typed, ["source_system", "promotion_id"],
                               {"promotion_name": F.col("promotion_name")}
                               ).withColumnRenamed("promotion_id", "promotion_src_id")
-    current = _start(ctx, table)
-    renamed = scd1_changes(current, incoming, keys, ["promotion_name"]).select(
-        *keys, F.col("promotion_name").alias("_new_name"), F.lit(True).alias("_renamed"))
-    updated = renamed.count()
-    if updated:
-        current = current.join(renamed, keys, "left").select(
-            *[
-                F.when(F.col("_renamed"), F.col("_new_name")).otherwise(F.col("promotion_name")).alias(c)
-                if c == "promotion_name" else
-                F.when(F.col("_renamed"), _lit_date(ctx.load_date)).otherwise(F.col("ta_update_dt")).alias(c)
-                if c == "ta_update_dt" else F.col(c)
-                for c in current.columns
-            ]
-        )
+    current, updated = merge_scd1(_start(ctx, table), incoming, keys, ["promotion_name"], ctx.load_date)
     inserted = _insert_only(ctx, table, "promotion_id", "promotion_src_id", incoming, _audit(ctx),
                             current=current if updated else None)
     return inserted, updated
@@ -119,11 +107,10 @@ def core_products(ctx: LoadContext) -> int:
     incoming = latest_per_key(ctx.typed, ["source_system", "product_id"],
                               {"product_name": or_unknown("product_name"), "category_src_id": F.col("category_id")}
                               ).withColumnRenamed("product_id", "product_src_id")
-    categories = ctx.after("core_categories").filter(F.col("category_id") != UNKNOWN_KEY).select(
-        "source_system", "category_src_id", F.col("category_id").alias("_category_id"))
-    incoming = incoming.join(categories, ["source_system", "category_src_id"], "left")
-    return _insert_only(ctx, "core_products", "product_id", "product_src_id", incoming,
-                        {**_audit(ctx), "category_id": F.coalesce("_category_id", F.lit(UNKNOWN_KEY).cast("long"))})
+    incoming = resolve_parent_key(incoming, ctx.after("core_categories"),
+                                  {"source_system": "source_system", "category_src_id": "category_src_id"},
+                                  "category_id", "category_id")
+    return _insert_only(ctx, "core_products", "product_id", "product_src_id", incoming, _audit(ctx))
 
 
 def city_pairs(typed: DataFrame) -> DataFrame:
@@ -204,13 +191,11 @@ def core_addresses(ctx: LoadContext) -> int:
                                *natural_order("source_system", "address_src_id")[1:]])
 
 
-def _address_key(ctx: LoadContext, role: str) -> DataFrame:
-    return (ctx.after("core_addresses").filter((F.col("address_role") == role) & (F.col("address_id") != UNKNOWN_KEY))
-            .select("source_system", "address_src_id", F.col("address_id").alias("_address_id")))
-
-
-def _unknown_key(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(UNKNOWN_KEY).cast("long"))
+def with_address_key(ctx: LoadContext, df: DataFrame, role: str) -> DataFrame:
+    """Adds address_id: the core address of (source_system, role, address_src_id), or -1."""
+    addresses = ctx.after("core_addresses").filter(F.col("address_role") == role)
+    return resolve_parent_key(df, addresses, {"source_system": "source_system", "address_src_id": "address_src_id"},
+                              "address_id", "address_id")
 
 
 def core_employees(ctx: LoadContext) -> int:
@@ -224,9 +209,8 @@ def core_employees(ctx: LoadContext) -> int:
         "email": F.when(card, or_unknown("employee_email")).otherwise(F.lit(UNKNOWN_TEXT)),
         "address_src_id": F.when(card, or_unknown("employee_address_id")).otherwise(F.lit(UNKNOWN_TEXT)),
     }).withColumnRenamed("employee_id", "employee_src_id")
-    incoming = incoming.join(_address_key(ctx, "employee"), ["source_system", "address_src_id"], "left")
-    return _insert_only(ctx, "core_employees", "employee_id", "employee_src_id", incoming,
-                        {**_audit(ctx), "address_id": _unknown_key("_address_id")})
+    return _insert_only(ctx, "core_employees", "employee_id", "employee_src_id",
+                        with_address_key(ctx, incoming, "employee"), _audit(ctx))
 
 
 def core_stores(ctx: LoadContext) -> int:
@@ -234,9 +218,8 @@ def core_stores(ctx: LoadContext) -> int:
     incoming = latest_per_key(ctx.typed, ["source_system", "store_id"], {
         "store_name": or_unknown("store_name"), "address_src_id": F.col("store_address_id"),
     }).withColumnRenamed("store_id", "store_src_id")
-    incoming = incoming.join(_address_key(ctx, "store"), ["source_system", "address_src_id"], "left")
-    return _insert_only(ctx, "core_stores", "store_id", "store_src_id", incoming,
-                        {**_audit(ctx), "address_id": _unknown_key("_address_id")})
+    return _insert_only(ctx, "core_stores", "store_id", "store_src_id",
+                        with_address_key(ctx, incoming, "store"), _audit(ctx))
 
 
 def customer_values(typed: DataFrame) -> DataFrame:
@@ -259,8 +242,7 @@ def core_customers(ctx: LoadContext) -> int:
     Returns rows written: a new key counts one, a change counts two (closed and opened).
     """
     keys = ["source_system", "customer_src_id"]
-    incoming = customer_values(ctx.typed).join(_address_key(ctx, "customer"), ["source_system", "address_src_id"],
-                                               "left").withColumn("address_id", _unknown_key("_address_id"))
+    incoming = with_address_key(ctx, customer_values(ctx.typed), "customer")
     history = _start(ctx, "core_customers")
     activity = ctx.before("customer_activity")
     closed, opened, n_changed = merge_scd2(history, incoming, activity, keys, CUSTOMER_TRACKED, "customer_id",
@@ -284,31 +266,29 @@ def core_customers(ctx: LoadContext) -> int:
 
 
 def core_sales(ctx: LoadContext) -> int:
-    """Appends this load's typed lines to the core fact with six resolved keys (-1 when unknown)."""
-    lines = ctx.typed
-
-    def lookup(df: DataFrame, table: str, id_col: str, src_col: str, line_col: str) -> DataFrame:
-        dim = ctx.after(table).filter(F.col(id_col) != UNKNOWN_KEY).select(
-            "source_system", F.col(src_col).alias(line_col), F.col(id_col).alias(f"_k_{id_col}"))
-        return df.join(dim, ["source_system", line_col], "left")
-
-    facts = lines
-    facts = lookup(facts, "core_products", "product_id", "product_src_id", "product_id")
-    facts = lookup(facts, "core_stores", "store_id", "store_src_id", "store_id")
-    facts = lookup(facts, "core_employees", "employee_id", "employee_src_id", "employee_id")
-    facts = lookup(facts, "core_promotions", "promotion_id", "promotion_src_id", "promotion_id")
-    facts = lookup(facts, "core_payment_methods", "payment_method_id", "payment_method_src_id", "payment_method_id")
-    current_customers = ctx.after("core_customers").filter(F.col("is_active") & (F.col("customer_id") != UNKNOWN_KEY))
-    facts = facts.join(current_customers.select("source_system", F.col("customer_src_id").alias("customer_id"),
-                                                F.col("customer_id").alias("_k_customer_id")),
-                       ["source_system", "customer_id"], "left")
+    """Appends this load's typed lines to the core fact with six resolved keys (-1 when unknown).
+
+    Each key is the core member with the line's canonical source id in the same feed; the
+    customer is the durable id of the customer's open version.
+    """
+    facts = ctx.typed
+    for table, key in (("core_products", "product_id"), ("core_stores", "store_id"),
+                       ("core_employees", "employee_id"), ("core_promotions", "promotion_id"),
+                       ("core_payment_methods", "payment_method_id")):
+        src = key.replace("_id", "_src_id")
+        facts = resolve_parent_key(facts, ctx.after(table), {"source_system": "source_system", key: src}, key,
+                                   f"_k_{key}")
+    open_customers = ctx.after("core_customers").filter(F.col("is_active"))
+    facts = resolve_parent_key(facts, open_customers, {"source_system": "source_system",
+                                                       "customer_id": "customer_src_id"},
+                               "customer_id", "_k_customer_id")
     out = facts.select(
         "source_system", F.col("id").alias("source_row_id"), F.col("batch_id").cast("int"), "event_dt",
         month_start("event_dt").alias("event_month"), F.col("transaction_id").alias("sale_transaction_id"),
         F.col("quantity").alias("sale_quantity"), F.col("revenue").alias("sale_revenue"),
         F.col("regular_price").alias("sale_regular_price"), F.col("cost").alias("sale_cost"),
         F.col("profit").alias("sale_amount"),
-        *[_unknown_key(f"_k_{k}").alias(k) for k in
+        *[F.col(f"_k_{k}").alias(k) for k in
           ("product_id", "customer_id", "store_id", "employee_id", "promotion_id", "payment_method_id")],
         _lit_date(ctx.load_date).alias("ta_insert_dt"),
     )

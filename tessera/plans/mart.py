@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key
 from tessera.functions.ratios import safe_divide
-from tessera.functions.text import or_unknown
 from tessera.operators.keys import unknown_member
-from tessera.operators.members import insert_new_members
+from tessera.operators.lookups import address_struct, flatten_hierarchy, resolve_parent_key
+from tessera.operators.members import insert_new_members, merge_scd1
 from tessera.plans.layout import LoadContext
 from tessera.plans.tables import schema_of, table_ddl
-from tessera.schema import CORE_SYSTEM, UNKNOWN_KEY
+from tessera.schema import CORE_SYSTEM, UNKNOWN_KEY, UNKNOWN_TEXT
 
 def _unknown() -> Column:
     return F.lit(UNKNOWN_KEY).cast("long")
@@ -51,18 +51,12 @@ def _publish_members(ctx: LoadContext, table: str, surr: str, src: str, members:
         ctx.keep(table)
     return n
 
-def _addresses(ctx: LoadContext) -> DataFrame:
-    return _known(ctx.after("core_addresses"), "address_id").select(
-        F.col("address_id").alias("_a_id"), F.col("street_address").alias("_street"),
-        F.col("city_id").alias("_city_id"), F.col("city_name").alias("_city_name"))
-
 def _with_address(df: DataFrame, ctx: LoadContext) -> DataFrame:
     """Flattens a member's core address and city; unresolved parts become 'n. a.' and -1."""
-    return (df.join(_addresses(ctx), F.col("address_id") == F.col("_a_id"), "left")
-            .withColumn("address_id", F.coalesce(F.col("_a_id"), _unknown()))
-            .withColumn("street_address", or_unknown("_street"))
-            .withColumn("city_id", F.coalesce(F.col("_city_id"), _unknown()))
-            .withColumn("city_name", or_unknown("_city_name")))
+    return flatten_hierarchy(df, ctx.after("core_addresses"), "address_id", "address_id", {
+        "address_id": ("address_id", UNKNOWN_KEY), "street_address": ("street_address", UNKNOWN_TEXT),
+        "city_id": ("city_id", UNKNOWN_KEY), "city_name": ("city_name", UNKNOWN_TEXT)})
+
 
 def mart_payment_methods(ctx: LoadContext) -> int:
     members = _known(ctx.after("core_payment_methods"), "payment_method_id").select(
@@ -77,41 +71,32 @@ def mart_promotions(ctx: LoadContext) -> tuple[int, int]:
     members = _known(ctx.after("core_promotions"), "promotion_id").select(
         F.col("promotion_id").alias("_core_id"), F.col("promotion_id").cast("string").alias("promotion_src_id"),
         "promotion_name")
-    current = _start(ctx, table)
-    renamed = (members.join(current.select("promotion_src_id", F.col("promotion_name").alias("_old")),
-                            "promotion_src_id", "inner")
-               .filter(~F.col("promotion_name").eqNullSafe(F.col("_old")))
-               .select("promotion_src_id", F.col("promotion_name").alias("_new"), F.lit(True).alias("_renamed")))
-    updated = renamed.count()
-    if updated:
-        current = current.join(renamed, "promotion_src_id", "left").select(*[
-            F.when(F.col("_renamed"), F.col("_new")).otherwise(F.col(c)).alias(c) if c == "promotion_name" else
-            F.when(F.col("_renamed"), _lit_date(ctx.load_date)).otherwise(F.col(c)).alias(c)
-            if c == "ta_update_dt" else F.col(c)
-            for c in current.columns])
+    current, updated = merge_scd1(_start(ctx, table), members.select("promotion_src_id", "promotion_name"),
+                                  ["promotion_src_id"], ["promotion_name"], ctx.load_date)
     inserted = _publish_members(ctx, table, "promotion_surr_id", "promotion_src_id", members, "ce_promotions",
                                 "_core_id", current=current if updated else None)
     return inserted, updated
 
+
 def mart_products(ctx: LoadContext) -> int:
-    categories = _known(ctx.after("core_categories"), "category_id").select(
-        F.col("category_id").alias("_c_id"), F.col("category_name").alias("_c_name"))
-    members = (_known(ctx.after("core_products"), "product_id")
-               .join(categories, F.col("category_id") == F.col("_c_id"), "left")
-               .select(F.col("product_id").alias("_core_id"), F.col("product_id").cast("string").alias("product_src_id"),
-                       "product_name", F.coalesce("_c_id", _unknown()).alias("category_id"),
-                       or_unknown("_c_name").alias("category_name")))
+    members = flatten_hierarchy(_known(ctx.after("core_products"), "product_id"), ctx.after("core_categories"),
+                                "category_id", "category_id", {"category_id": ("category_id", UNKNOWN_KEY),
+                                                               "category_name": ("category_name", UNKNOWN_TEXT)})
+    members = members.select(F.col("product_id").alias("_core_id"),
+                             F.col("product_id").cast("string").alias("product_src_id"), "product_name",
+                             "category_id", "category_name")
     return _publish_members(ctx, "mart_products", "product_surr_id", "product_src_id", members,
                             "ce_products, ce_categories", "_core_id")
 
+
 def mart_stores(ctx: LoadContext) -> int:
     members = _with_address(_known(ctx.after("core_stores"), "store_id"), ctx).select(
         F.col("store_id").alias("_core_id"), F.col("store_id").cast("string").alias("store_src_id"), "store_name",
-        "address_id", "city_id",
-        F.struct(F.col("street_address").alias("street_address"), F.col("city_name").alias("city_name")).alias("address"))
+        "address_id", "city_id", address_struct("street_address", "city_name").alias("address"))
     return _publish_members(ctx, "mart_stores", "store_surr_id", "store_src_id", members,
                             "ce_stores, ce_addresses, ce_cities", "_core_id")
 
+
 def mart_employees(ctx: LoadContext) -> int:
     members = _with_address(_known(ctx.after("core_employees"), "employee_id"), ctx).select(
         F.col("employee_id").alias("_core_id"), F.col("employee_id").cast("string").alias("employee_src_id"),
@@ -148,30 +133,29 @@ def mart_customers(ctx: LoadContext) -> int:
     return n + updated
 
 def mart_sales(ctx: LoadContext) -> int:
-    """Re-keys this load's core lines to mart surrogates and adds the date key and ratios."""
-    lines = ctx.wh.read_facts("core_sales").filter(F.col("batch_id") == ctx.batch)
+    """Re-keys this load's core lines to mart surrogates and adds the date key and ratios.
 
-    def lookup(df: DataFrame, table: str, surr: str, src: str, core_col: str, only_active: bool = False) -> DataFrame:
-        dim = _known(ctx.after(table), surr)
+    Each surrogate is the mart row whose source id is the line's core id; the customer is the
+    mart version active after this load.
+    """
+    facts = ctx.wh.read_facts("core_sales").filter(F.col("batch_id") == ctx.batch)
+    for table, core_col, surr, only_active in (
+            ("mart_products", "product_id", "product_surr_id", False),
+            ("mart_customers", "customer_id", "customer_surr_id", True),
+            ("mart_stores", "store_id", "store_surr_id", False),
+            ("mart_employees", "employee_id", "employee_surr_id", False),
+            ("mart_promotions", "promotion_id", "promotion_surr_id", False),
+            ("mart_payment_methods", "payment_method_id", "payment_method_surr_id", False)):
+        dim = ctx.after(table)
         if only_active:
             dim = dim.filter(F.col("is_active"))
-        dim = dim.select(F.col(src).alias(f"_s_{core_col}"), F.col(surr).alias(f"_k_{surr}"))
-        return df.join(dim, F.col(core_col).cast("string") == F.col(f"_s_{core_col}"), "left")
-
-    facts = lines
-    facts = lookup(facts, "mart_products", "product_surr_id", "product_src_id", "product_id")
-    facts = lookup(facts, "mart_customers", "customer_surr_id", "customer_src_id", "customer_id", only_active=True)
-    facts = lookup(facts, "mart_stores", "store_surr_id", "store_src_id", "store_id")
-    facts = lookup(facts, "mart_employees", "employee_surr_id", "employee_src_id", "employee_id")
-    facts = lookup(facts, "mart_promotions", "promotion_surr_id", "promotion_src_id", "promotion_id")
-    facts = lookup(facts, "mart_payment_methods", "payment_method_surr_id", "payment_method_src_id",
-                   "payment_method_id")
+        facts = resolve_parent_key(facts.withColumn(f"_t_{core_col}", F.col(core_col).cast("string")), dim,
+                                   {f"_t_{core_col}": core_col.replace("_id", "_src_id")}, surr, surr)
     r, c, a = F.col("sale_revenue"), F.col("sale_cost"), F.col("sale_amount")
     out = facts.select(
         "source_system", "source_row_id", "batch_id", "event_month",
-        *[F.coalesce(F.col(f"_k_{k}"), _unknown()).alias(k) for k in
-          ("product_surr_id", "customer_surr_id", "store_surr_id", "employee_surr_id", "promotion_surr_id",
-           "payment_method_surr_id")],
+        "product_surr_id", "customer_surr_id", "store_surr_id", "employee_surr_id", "promotion_surr_id",
+        "payment_method_surr_id",
         "sale_transaction_id", date_key("event_dt").alias("event_dt"), "sale_quantity", "sale_revenue",
         "sale_regular_price", "sale_cost", "sale_amount",
         safe_divide(safe_divide(r, c), r).alias("sale_profit_margin"),
