@@ -23,10 +23,6 @@ from tessera.plans.tables import LOAD_LOG, STAGED_DDL, schema_of, table_ddl
 MANIFEST = "table_name string, snapshot_load int, load int"
 from tessera.session import read_parquet_or_none
 
-PARTITIONED_FACTS = ("core_sales", "mart_sales")
-STAGED_SETS = ("staging", "typed", "quarantine")
-
-
 def observed(observation: Observation) -> dict | None:
     """The metrics an observation collected while its query ran, or None when none arrived
     (a write of no rows reports none)."""

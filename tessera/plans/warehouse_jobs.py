@@ -393,20 +393,12 @@ def profile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     for layer, table in PROFILED:
         df = w.calendar() if table == "build_calendar" else w.table(table)
         n_cols = len(schema_of(table_ddl("calendar" if table == "build_calendar" else table)).fields)
-        row = _profile_row(df).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
+        row = quality.rows_and_size(df).select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
                          F.lit(n_cols).cast("int").alias("column_count"), "row_count", "table_size")
         out = row if out is None else out.unionByName(row)
     return out
 
 
-def _profile_row(df: DataFrame) -> DataFrame:
-    """Rows and stored bytes in one aggregate: rows are counted per file, each file's size once."""
-    files = df.select(F.col("_metadata.file_path").alias("_p"), F.col("_metadata.file_size").alias("_s"))
-    per_file = files.groupBy("_p").agg(F.count("*").alias("_n"), F.first("_s").alias("_s"))
-    return per_file.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
-                        F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("table_size"))
-
-
 CHECK_DESCRIPTIONS = {
     "check_duplicates": "Mart fact rows equal distinct tuples of six surrogates and the date.",
     "check_completeness": "Every staged transaction id reaches the mart fact.",
