@@ -165,15 +165,16 @@ def warehouse_refresh(spark: SparkSession, root: str, deliveries: Deliveries,
 def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads: list[tuple[int, _dt.date]],
              run: _Run) -> Warehouse:
     done = set(wh.processed_loads())
-    previous = None
     for batch, load_date in sorted(loads):
         if batch in done:
             for name in STEPS:
                 run.wave(batch, [(name, lambda: (0, 0))])
             run.flush()
-            previous = batch
             continue
-        ctx = LoadContext(wh, batch, load_date, previous)
+        # The state a load builds on is the latest processed load before it, whether or not
+        # that load is part of this run.
+        earlier = [b for b in done if b < batch]
+        ctx = LoadContext(wh, batch, load_date, max(earlier) if earlier else None)
 
         staged_rows = []
 
@@ -195,7 +196,7 @@ def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads:
             run.wave(batch, [(name, _loader(ctx, name)) for name in wave])
         run.wave(batch, [("mark_processed", mark)])
         run.flush()
-        previous = batch
+        done.add(batch)
     return wh
 
 

@@ -128,7 +128,8 @@ def latest_monthly_state(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def start_refresh_stream(spark: SparkSession, landing: dict[str, str], warehouse_root: str,
-                         load_dates: dict[int, _dt.date], checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
+                         load_dates: dict[int, _dt.date], checkpoint: str, fmt: str = "parquet",
+                         on_step: Callable[[int, str], None] | None = None) -> StreamingQuery:
     """Runs the warehouse refresh for each load arriving in a micro-batch.
 
     A load already processed is skipped by the refresh itself, so a replayed micro-batch
@@ -145,8 +146,10 @@ def start_refresh_stream(spark: SparkSession, landing: dict[str, str], warehouse
             return {feed: feed_shape(rows.filter(F.col("source_system") == system), feed)
                     for feed, (system, _, _) in FEEDS.items()}
 
-        warehouse_refresh(spark, warehouse_root, deliveries, [(b, load_dates[b]) for b in loads])
-        arrived.unpersist()
+        try:
+            warehouse_refresh(spark, warehouse_root, deliveries, [(b, load_dates[b]) for b in loads], on_step)
+        finally:
+            arrived.unpersist()
 
     return (feed_stream(spark, landing, fmt).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -52,3 +52,42 @@ def test_monthly_stream_survives_a_failed_micro_batch(spark):
     got = sorted(tuple(r) for r in latest_monthly_state(spark, f"{root}/state").collect())
     assert got == want
     assert [r for r in got if r[0].month == 3][0][1] == 3
+
+
+def test_refresh_stream_resumes_a_load_that_failed_midway(spark):
+    from tessera.plans.layout import Warehouse
+    from tessera.plans.refresh import warehouse_refresh
+    from tessera.schema import RETAIL_LOADS
+    from tessera.streaming.staging import start_refresh_stream
+    from feed_rows import deliveries
+
+    card_rows = [card("1", 1), card("2", 2, date="2017-08-01", customer_email="b@example.com"),
+                 card("3", 2, date="2017-06-30"), card("4", 3, date="2018-02-01", product_id="8")]
+    cash_rows = [cash("9", 2), cash("10", 3, day="2018-03-01")]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = {"card": f"{root}/card", "cash": f"{root}/cash"}
+    dates = dict(RETAIL_LOADS)
+    crashed = []
+
+    def crash(batch, step):
+        if batch == 2 and step == "core_sales" and not crashed:
+            crashed.append(step)
+            raise RuntimeError("made-up crash in the middle of a load")
+
+    for batch in (1, 2, 3):
+        _land(spark, root, card_rows, cash_rows, batch)
+        q = start_refresh_stream(spark, landing, f"{root}/wh", dates, f"{root}/ckpt", on_step=crash)
+        if batch == 2:
+            with pytest.raises(Exception):
+                q.awaitTermination()
+            q = start_refresh_stream(spark, landing, f"{root}/wh", dates, f"{root}/ckpt", on_step=crash)
+        q.awaitTermination()
+    assert crashed == ["core_sales"]
+    batch_wh = warehouse_refresh(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh",
+                                 deliveries(spark, card_rows, cash_rows), RETAIL_LOADS[:3])
+    stream_wh = Warehouse(spark, f"{root}/wh")
+    for table in ("core_customers", "core_products", "mart_customers"):
+        assert sorted(map(tuple, stream_wh.read_snapshot(table, 3).collect())) == \
+            sorted(map(tuple, batch_wh.read_snapshot(table, 3).collect()))
+    assert sorted(map(tuple, stream_wh.read_facts("mart_sales").collect())) == \
+        sorted(map(tuple, batch_wh.read_facts("mart_sales").collect()))
