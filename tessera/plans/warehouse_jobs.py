@@ -488,3 +488,28 @@ def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "batch_id int, source_system string, reason string, lines bigint")
     return (bad.select("batch_id", "source_system", F.explode("reasons").alias("reason"))
             .groupBy("batch_id", "source_system", "reason").agg(F.count("*").cast("long").alias("lines")))
+
+
+def reconcile_revenue_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per sale month in the typed lines, the core fact and the mart fact, side by
+    side; ``equal`` is true when all three agree. Each side is aggregated before the join."""
+    w = open_warehouse(spark, data_dir)
+
+    def per_month(df: DataFrame, month: F.Column, prefix: str) -> DataFrame:
+        return df.groupBy(month.alias("event_month")).agg(
+            F.count("*").cast("long").alias(f"{prefix}_lines"),
+            F.sum(F.col("revenue")).cast("decimal(38,2)").alias(f"{prefix}_revenue"))
+
+    typed = per_month(w.typed(), F.trunc("event_dt", "month"), "typed")
+    core = per_month(w.table("core_sales").withColumnRenamed("sale_revenue", "revenue"), F.col("event_month"),
+                     "core")
+    mart = per_month(w.table("mart_sales").withColumnRenamed("sale_revenue", "revenue"), F.col("event_month"),
+                     "mart")
+    out = typed.join(core, "event_month", "full").join(mart, "event_month", "full")
+    counts = [F.coalesce(F.col(f"{p}_lines"), F.lit(0)).alias(f"{p}_lines") for p in ("typed", "core", "mart")]
+    money = [F.col(f"{p}_revenue") for p in ("typed", "core", "mart")]
+    out = out.select("event_month", *counts, *money)
+    equal = ((F.col("typed_lines") == F.col("core_lines")) & (F.col("core_lines") == F.col("mart_lines"))
+             & F.col("typed_revenue").eqNullSafe(F.col("core_revenue"))
+             & F.col("core_revenue").eqNullSafe(F.col("mart_revenue")))
+    return out.withColumn("equal", equal)

@@ -110,3 +110,8 @@ def test_customer_summary_has_one_row_per_customer(spark, folder, core_rows):
     assert got.count() == got.select("source_system", "customer_src_id").distinct().count()
     known = [r for r in core_rows if r["customer_id"] != -1]
     assert got.agg(F.sum("lines")).first()[0] == len(known)
+
+
+def test_revenue_reconciles_across_layers(spark, folder):
+    rows = jobs.reconcile_revenue_layers(spark, folder).collect()
+    assert rows and all(r.equal for r in rows)
