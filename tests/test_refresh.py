@@ -1,4 +1,8 @@
-"""Behaviour of the load-by-load refresh on small hand-made feeds."""
+"""Behaviour of the load-by-load refresh on small hand-made feeds.
+
+The golden cases share one warehouse: every case uses its own line ids, customers,
+products or promotions, so the cases do not touch each other.
+"""
 
 from __future__ import annotations
 
@@ -22,105 +26,129 @@ def _refresh(spark, card_rows, cash_rows, loads=RETAIL_LOADS, root=None, on_step
     return warehouse_refresh(spark, root, deliveries(spark, card_rows, cash_rows), loads, on_step)
 
 
-def _versions(wh, load, src="10"):
+def _golden_rows():
+    rows = [
+        # Type 2 boundary: a sale on 2017-03-10, then a new e-mail on a sale of 2017-08-01.
+        card("100", 1, date="2017-03-10", customer_id="10"),
+        card("101", 2, date="2017-08-01", customer_id="10", customer_email="b@example.com"),
+        # Reversal A, B, C (two values in one load, the later wins), then A again.
+        card("200", 1, date="2017-03-10", customer_id="30"),
+        card("201", 2, date="2017-08-01", customer_id="30", customer_email="b@example.com"),
+        card("202", 2, date="2017-09-01", customer_id="30", customer_email="c@example.com"),
+        card("203", 3, date="2018-02-01", customer_id="30"),
+        # A null e-mail in two loads stays one version holding the sentinel.
+        card("300", 1, customer_id="40", customer_email=None),
+        card("301", 2, date="2017-08-01", customer_id="40", customer_email=None),
+        # Padded and plain product ids are one member; a null product id keeps the line with -1.
+        card("400", 1, product_id="0077", customer_id="50"),
+        card("401", 1, product_id="77", customer_id="50"),
+        card("402", 1, product_id=None, customer_id="50"),
+        # A promotion renamed in load 2.
+        card("500", 1, promotion_id="15", promotion_name="spring deal", customer_id="60"),
+        card("501", 2, date="2017-08-01", promotion_id="15", promotion_name="spring deal v2", customer_id="60"),
+        # Repeats, an edit in a later load, and lines without an id.
+        card("600", 1, customer_id="70"), card("600", 1, customer_id="70"),
+        card(" 600", 2, revenue="21.00", customer_id="70"), card(None, 1, customer_id="70"),
+        card("  ", 1, customer_id="70"),
+        # A basket split across loads; the later line is late for its month.
+        card("700", 1, date="2017-06-30", customer_id="80"),
+        card("701", 2, date="2017-06-29", customer_id="80"),
+        # Ratios with zero divisors and a decimal quantity.
+        card("800", 1, quantity="2.5", cost="0", revenue="0.00", customer_id="90"),
+        # Bad rows: text that cannot be cast and an overlong first name.
+        card("900", 1, revenue="abc", customer_id="91"),
+        card("901", 1, customer_firstname="X" * 26, customer_id="92"),
+        card("902", 1, date="2017-02-30", customer_id="93"),
+    ]
+    return rows, [cash("950", 1, customer_id="20")]
+
+
+@pytest.fixture(scope="module")
+def golden(spark):
+    card_rows, cash_rows = _golden_rows()
+    return _refresh(spark, card_rows, cash_rows, RETAIL_LOADS[:3])
+
+
+def _versions(wh, src, load=3):
     rows = (wh.read_snapshot("core_customers", load).filter(F.col("customer_src_id") == src)
             .orderBy("start_dt").collect())
     return [(r.start_dt, r.end_dt, r.is_active, r.email) for r in rows]
 
 
-def test_type2_boundary_is_last_processed_sale_plus_one(spark):
-    rows = [card("1", 1, date="2017-03-10"), card("2", 2, date="2017-06-01", customer_email="b@example.com")]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:2])
-    assert _versions(wh, 2) == [(D(2017, 1, 1), D(2017, 3, 11), False, "a@example.com"),
-                               (D(2017, 3, 11), D(9999, 12, 31), True, "b@example.com")]
-    ids = {r.customer_id for r in wh.read_snapshot("core_customers", 2).filter("customer_src_id = '10'").collect()}
+def test_type2_boundary_is_last_processed_sale_plus_one(golden):
+    assert _versions(golden, "10") == [(D(2017, 1, 1), D(2017, 3, 11), False, "a@example.com"),
+                                       (D(2017, 3, 11), D(9999, 12, 31), True, "b@example.com")]
+    ids = {r.customer_id for r in golden.read_snapshot("core_customers", 3).filter("customer_src_id = '10'").collect()}
     assert len(ids) == 1
-    mart = wh.read_snapshot("mart_customers", 2).filter("customer_surr_id != -1")
+    mart = golden.read_snapshot("mart_customers", 3).filter(F.col("customer_src_id") == str(ids.pop()))
     assert mart.select("customer_surr_id").distinct().count() == 2
 
 
-def test_reversal_gives_three_versions_and_two_values_in_a_load_keep_the_latest(spark):
-    rows = [card("1", 1, date="2017-03-10"),
-            card("2", 2, date="2017-08-01", customer_email="b@example.com"),
-            card("3", 2, date="2017-09-01", customer_email="c@example.com"),
-            card("4", 3, date="2018-02-01", customer_email="a@example.com")]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:3])
-    v = _versions(wh, 3)
+def test_reversal_gives_three_versions_and_two_values_in_a_load_keep_the_latest(golden):
+    v = _versions(golden, "30")
     assert [x[3] for x in v] == ["a@example.com", "c@example.com", "a@example.com"]
     assert [x[2] for x in v] == [False, False, True]
     assert v[1][0] == D(2017, 3, 11) and v[2][0] == D(2017, 9, 2)
 
 
-def test_null_attribute_is_filled_and_stays_one_version(spark):
-    rows = [card("1", 1, customer_email=None), card("2", 2, date="2017-08-01", customer_email=None)]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:2])
-    assert _versions(wh, 2) == [(D(2017, 1, 1), D(9999, 12, 31), True, "n. a.")]
+def test_null_attribute_is_filled_and_stays_one_version(golden):
+    assert _versions(golden, "40") == [(D(2017, 1, 1), D(9999, 12, 31), True, "n. a.")]
 
 
-def test_padded_ids_are_one_member_and_unknown_references_get_minus_one(spark):
-    rows = [card("1", 1, product_id="007"), card("2", 1, product_id="7"), card("3", 1, product_id=None)]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:1])
-    assert wh.read_snapshot("core_products", 1).filter("product_id != -1").count() == 1
-    facts = wh.read_facts("core_sales")
+def test_padded_ids_are_one_member_and_unknown_references_get_minus_one(golden):
+    assert golden.read_snapshot("core_products", 3).filter("product_src_id = '77'").count() == 1
+    assert golden.read_snapshot("core_products", 3).filter("product_src_id = '0077'").count() == 0
+    facts = golden.read_facts("core_sales").filter(F.col("source_row_id").isin("400", "401", "402"))
     assert facts.count() == 3
     assert facts.filter("product_id = -1").count() == 1
 
 
-def test_cities_merge_by_name_across_feeds(spark):
-    wh = _refresh(spark, [card("1", 1)], [cash("2", 1)], RETAIL_LOADS[:1])
-    xw = wh.read_snapshot("city_crosswalk", 1)
+def test_cities_merge_by_name_across_feeds(golden):
+    xw = golden.read_snapshot("city_crosswalk", 3)
     assert {(r.source_system, r.city_src_id) for r in xw.collect()} == {("sa_card_sales", "105"),
                                                                         ("sa_cash_sales", "5")}
-    cities = wh.read_snapshot("core_cities", 1).filter("city_id != -1").collect()
+    cities = golden.read_snapshot("core_cities", 3).filter("city_id != -1").collect()
     assert [c.city_name for c in cities] == ["Leeds"]
-    addr = wh.read_snapshot("core_addresses", 1).filter("address_id != -1")
+    addr = golden.read_snapshot("core_addresses", 3).filter("address_id != -1")
     assert {r.city_id for r in addr.filter("city_name = 'Leeds'").collect()} == {cities[0].city_id}
 
 
-def test_promotion_rename_is_type1(spark):
-    rows = [card("1", 1), card("2", 2, date="2017-08-01", promotion_name="test deal v2")]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:2])
-    p = wh.read_snapshot("core_promotions", 2).filter("promotion_id != -1").collect()
-    assert len(p) == 1 and p[0].promotion_name == "test deal v2"
+def test_promotion_rename_is_type1(golden):
+    p = golden.read_snapshot("core_promotions", 3).filter("promotion_src_id = '15'").collect()
+    assert len(p) == 1 and p[0].promotion_name == "spring deal v2"
     assert (p[0].ta_insert_dt, p[0].ta_update_dt) == (D(2017, 7, 1), D(2018, 1, 1))
-    m = wh.read_snapshot("mart_promotions", 2).filter("promotion_surr_id != -1").collect()
-    assert m[0].promotion_name == "test deal v2" and m[0].ta_update_dt == D(2018, 1, 1)
+    m = golden.read_snapshot("mart_promotions", 3).filter(F.col("promotion_src_id") == str(p[0].promotion_id))
+    m = m.collect()
+    assert m[0].promotion_name == "spring deal v2" and m[0].ta_update_dt == D(2018, 1, 1)
 
 
-def test_edits_and_redeliveries_are_ignored_and_null_ids_refused(spark):
-    rows = [card("1", 1), card("1", 1), card(" 1", 2, revenue="21.00"), card(None, 1), card("  ", 1)]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:2])
-    staged = wh.read_lines("staging", STAGED_DDL).collect()
-    assert [(r.id, r.batch_id, r.revenue) for r in staged] == [("1", 1, "20.00")]
-    log = wh.read_log().filter("procedure_name = 'stage_feeds' and batch_id = 1").first()
-    assert log.rejected_rows == 2
+def test_edits_and_redeliveries_are_ignored_and_null_ids_refused(golden):
+    staged = golden.read_lines("staging", STAGED_DDL).filter(F.col("customer_id") == "70").collect()
+    assert [(r.id, r.batch_id, r.revenue) for r in staged] == [("600", 1, "20.00")]
+    log = golden.read_log().filter("procedure_name = 'stage_feeds' and batch_id = 1").first()
+    assert "refused=2" in log.detail
 
 
-def test_late_line_and_split_basket_reach_the_mart_whole(spark):
-    rows = [card("1", 1, date="2017-06-30"), card("2", 2, date="2017-06-29")]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:2])
-    mart = wh.read_facts("mart_sales")
+def test_late_line_and_split_basket_reach_the_mart_whole(golden):
+    mart = golden.read_facts("mart_sales").filter(F.col("source_row_id").isin("700", "701"))
     assert {(r.source_row_id, r.batch_id, r.event_month) for r in mart.collect()} == {
-        ("1", 1, D(2017, 6, 1)), ("2", 2, D(2017, 6, 1))}
+        ("700", 1, D(2017, 6, 1)), ("701", 2, D(2017, 6, 1))}
 
 
-def test_ratios_rounding_and_zero_divisors(spark):
-    rows = [card("1", 1), card("2", 1, quantity="2.5", cost="0", revenue="0.00")]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:1])
-    got = {r.source_row_id: r for r in wh.read_facts("mart_sales").collect()}
-    assert (got["1"].sale_profit_margin, got["1"].sale_return_of_investment, got["1"].sale_gross_margin) == \
+def test_ratios_rounding_and_zero_divisors(golden):
+    got = {r.source_row_id: r for r in golden.read_facts("mart_sales").collect()}
+    assert (got["100"].sale_profit_margin, got["100"].sale_return_of_investment, got["100"].sale_gross_margin) == \
         (0.25, 300.0, 0.6)
-    assert got["2"].sale_quantity == 3
-    assert (got["2"].sale_profit_margin, got["2"].sale_return_of_investment, got["2"].sale_gross_margin) == \
+    assert got["800"].sale_quantity == 3
+    assert (got["800"].sale_profit_margin, got["800"].sale_return_of_investment, got["800"].sale_gross_margin) == \
         (None, None, None)
 
 
-def test_bad_rows_are_quarantined_with_reasons(spark):
-    rows = [card("1", 1, revenue="abc"), card("2", 1, customer_firstname="X" * 26), card("3", 1, date="2017-02-30")]
-    wh = _refresh(spark, rows, [], RETAIL_LOADS[:1])
-    assert wh.read_facts("core_sales").count() == 1
-    bad = {r.id: r.reasons for r in row_contract_violations(wh.read_lines("staging", STAGED_DDL)).collect()}
-    assert bad == {"1": ["revenue:cast"], "2": ["customer_firstname:length"], "3": ["date:cast"]}
+def test_bad_rows_are_quarantined_with_reasons(golden):
+    ids = {r.source_row_id for r in golden.read_facts("core_sales").collect()}
+    assert "900" not in ids and "902" not in ids and "901" in ids
+    bad = {r.id: r.reasons for r in row_contract_violations(golden.read_lines("staging", STAGED_DDL)).collect()}
+    assert bad == {"900": ["revenue:cast"], "901": ["customer_firstname:length"], "902": ["date:cast"]}
 
 
 def _state(wh, load):
@@ -137,19 +165,31 @@ def _history_rows():
             card("3", 2, date="2017-08-02", customer_id="11"), card("4", 3, date="2018-02-01", product_id="8")]
 
 
-def test_replay_changes_nothing(spark):
+@pytest.fixture(scope="module")
+def clean_history(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
-    wh = _refresh(spark, _history_rows(), [cash("9", 2)], RETAIL_LOADS[:3], root=root)
-    before = _state(wh, 3)
+    return root, _state(_refresh(spark, _history_rows(), [cash("9", 2)], RETAIL_LOADS[:3], root=root), 3)
+
+
+def test_replay_changes_nothing(spark, clean_history):
+    root, before = clean_history
     wh = _refresh(spark, _history_rows(), [cash("9", 2)], RETAIL_LOADS[:3], root=root)
     assert _state(wh, 3) == before
     replayed = wh.read_log().groupBy("run_id").agg(F.sum("affected_rows").alias("n")).orderBy("n").first()
     assert replayed.n == 0
 
 
+def test_loads_one_at_a_time_equal_loads_together(spark, clean_history):
+    _, together = clean_history
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    for load in RETAIL_LOADS[:3]:
+        wh = _refresh(spark, _history_rows(), [cash("9", 2)], [load], root=root)
+    assert _state(wh, 3) == together
+
+
 @pytest.mark.parametrize("failing_step", ["core_customers", "mart_sales", "mark_processed"])
-def test_rerun_after_a_failed_step_equals_a_clean_run(spark, failing_step):
-    clean = _state(_refresh(spark, _history_rows(), [cash("9", 2)], RETAIL_LOADS[:3]), 3)
+def test_rerun_after_a_failed_step_equals_a_clean_run(spark, clean_history, failing_step):
+    _, clean = clean_history
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
 
     def fail(batch, step):
