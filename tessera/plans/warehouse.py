@@ -8,6 +8,9 @@ reports and checks of one session share one build.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +74,23 @@ class RetailWarehouse:
 FEED_TABLES = ("card_feed", "cash_feed", "holidays")
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """A hash of this library's source, so a warehouse built by other code is never reused."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def warehouse_folder(spark: SparkSession, data_dir: str, name: str = "warehouse") -> str:
-    """Where the warehouse built from ``data_dir`` lives: named by the feed files' fingerprint."""
+    """Where the warehouse built from ``data_dir`` lives: named by the feed files' and the code's
+    fingerprints."""
     base = data_dir.rstrip("/")
-    return stable_folder(spark, name, base, input_fingerprint(spark, [f"{base}/{t}.parquet" for t in FEED_TABLES]))
+    return stable_folder(spark, name, base, code_fingerprint(),
+                         input_fingerprint(spark, [f"{base}/{t}.parquet" for t in FEED_TABLES]))
 
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> RetailWarehouse:
