@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.operators.casting import TYPED_COLUMNS, rejected_lines, typed_lines, with_cast_reasons
 from tessera.operators.staging import STAGED_COLUMNS, stage_new_rows
 from tessera.plans import core, mart
-from tessera.plans.layout import LoadContext, Warehouse
+from tessera.plans.layout import LoadContext, Warehouse, observed
 from tessera.plans.tables import STAGED_DDL
 from tessera.schema import FEEDS, RETAIL_LOADS
 from tessera.sources.tables import read_feed
@@ -109,18 +109,21 @@ def stage_feeds(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> t
     earlier_ids = wh.staged_ids(batch)
     staged = None
     refusals = []
+    refused_rows = F.sum(F.when(F.col("id").isNull() | (F.trim("id") == ""), 1).otherwise(0)).alias("refused")
     for feed, rows in delivered.items():
         seen = Observation()
-        rows = rows.observe(seen, F.sum(F.when(F.col("id").isNull() | (F.trim("id") == ""), 1).otherwise(0))
-                            .alias("refused"))
-        refusals.append(seen)
-        fresh = stage_new_rows(rows, feed, earlier_ids)
+        refusals.append((seen, rows))
+        fresh = stage_new_rows(rows.observe(seen, refused_rows), feed, earlier_ids)
         staged = fresh if staged is None else staged.unionByName(fresh)
     per_feed = [F.sum(F.when(F.col("source_system") == system, 1).otherwise(0)).alias(system)
                 for system, _, _ in FEEDS.values()]
     counts = wh.write_lines("staging", batch, staged.select(*STAGED_COLUMNS), F.count(F.lit(1)).alias("rows"),
                             *per_feed)
-    n_refused = sum(int(o.get.get("refused") or 0) for o in refusals)
+    n_refused = 0
+    for seen, rows in refusals:
+        got = observed(seen)
+        # No metrics arrive when the delivery was empty or pruned away: count it directly.
+        n_refused += int((got if got is not None else rows.agg(refused_rows).first().asDict())["refused"] or 0)
     wh.add_staged_ids(batch)
     return int(counts["rows"]), n_refused, {k: int(v or 0) for k, v in counts.items() if k != "rows"}
 
