@@ -50,3 +50,12 @@ def test_first_delivery_wins_by_load_then_row_order(spark):
     staged = first_deliveries(frame(spark, rows, "card"), "card").collect()
     got = {r.id: (r.batch_id, r.revenue, r.customer_email) for r in staged}
     assert got == {"5": (1, "0.50", "a@example.com"), "6": (3, "20.00", None)}
+
+
+def test_orphans_count_child_rows_and_let_nulls_and_unknown_pass(spark):
+    from tessera.operators.quality import orphans
+
+    child = spark.createDataFrame([(1,), (1,), (2,), (9,), (9,), (9,), (None,), (-1,)], "ref long")
+    parent = spark.createDataFrame([(-1,), (1,), (2,)], "id long")
+    row = orphans(child, "ref", parent, "id", "child.ref->parent").first()
+    assert (row.relation, row.orphans) == ("child.ref->parent", 3)
