@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feed-level jobs of ``feed_jobs``.
+"""Expected-result SQL (DuckDB) for the feed-level jobs of ``feed_jobs``.
 
 The statements read the delivered tables ``card_feed`` and ``cash_feed`` registered as
 views and state each job's result independently of the Spark code: alignment by name,

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result plain SQL can state, gathered by query name.
+"""Expected-result SQL of the queries whose result plain SQL can state, gathered by query name.
 
 Each statement lives beside its job as a module constant; they run on DuckDB over the
 delivered tables registered as views under their names, and the tests compare them with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feed-preparation jobs of ``prepare_jobs``.
+"""Expected-result SQL (DuckDB) for the feed-preparation jobs of ``prepare_jobs``.
 
 The statements read ``raw_sales``, ``person_profiles``, ``documents`` and ``holidays``
 registered as views.

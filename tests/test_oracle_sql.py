@@ -1,4 +1,4 @@
-"""Feed and preparation jobs against their reference SQL on DuckDB."""
+"""Feed and preparation jobs against their expected-result SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ def _sorted(rows):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, duck_views, folder, name):
+def test_job_matches_expected_sql(spark, data_root, duck_views, folder, name):
     job, sql = JOBS[name]
     path = f"{data_root}/{folder}"
     df = job(spark, path)
