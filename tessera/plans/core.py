@@ -8,6 +8,7 @@ members. Only cities are merged across feeds, by exact name.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -242,7 +243,9 @@ def core_customers(ctx: LoadContext) -> int:
     Returns rows written: a new key counts one, a change counts two (closed and opened).
     """
     keys = ["source_system", "customer_src_id"]
-    incoming = with_address_key(ctx, customer_values(ctx.typed), "customer")
+    # The load's customer values and the merged history are each used by several actions
+    # (counts, the highest key, the write), so they are kept for the duration of the step.
+    incoming = with_address_key(ctx, customer_values(ctx.typed), "customer").persist(StorageLevel.MEMORY_AND_DISK)
     history = _start(ctx, "core_customers")
     activity = ctx.before("customer_activity")
     closed, opened, n_changed = merge_scd2(history, incoming, activity, keys, CUSTOMER_TRACKED, "customer_id",
@@ -250,12 +253,19 @@ def core_customers(ctx: LoadContext) -> int:
                                                            "source_entity": source_entity()})
     state = None if opened is None and ctx.previous is not None else (
         closed if opened is None else closed.unionByName(opened))
+    if state is not None:
+        state = state.persist(StorageLevel.MEMORY_AND_DISK)
     columns = {
         "start_dt": _lit_date(INITIAL_START), "end_dt": _lit_date(OPEN_END), "is_active": F.lit(True),
         "source_entity": source_entity(), "ta_insert_dt": _lit_date(ctx.load_date),
     }
-    n_new = _insert_only(ctx, "core_customers", "customer_id", "customer_src_id", incoming, columns,
-                         current=state)
+    try:
+        n_new = _insert_only(ctx, "core_customers", "customer_id", "customer_src_id", incoming, columns,
+                             current=state)
+    finally:
+        incoming.unpersist()
+        if state is not None:
+            state.unpersist()
     # Last processed sale date per customer, for the boundaries of the next load.
     latest = ctx.typed.filter(F.col("customer_id").isNotNull()).groupBy(
         "source_system", F.col("customer_id").alias("customer_src_id")).agg(F.max("event_dt").alias("last_dt"))

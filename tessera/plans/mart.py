@@ -8,13 +8,14 @@ address and city).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key
 from tessera.functions.ratios import safe_divide
-from tessera.operators.keys import unknown_member
 from tessera.operators.lookups import address_struct, flatten_hierarchy, resolve_parent_key
+from tessera.operators.keys import max_key, number_in_order, unknown_member
 from tessera.operators.members import insert_new_members, merge_scd1
 from tessera.plans.layout import LoadContext
 from tessera.plans.tables import schema_of, table_ddl
@@ -110,6 +111,8 @@ def mart_customers(ctx: LoadContext) -> int:
 
     Existing versions keep their surrogate and take the core's end date and flag; new
     versions are numbered after the highest surrogate. Returns inserted plus updated rows.
+    One join of the core versions with the previous mart rows tells kept, updated and new
+    versions apart; it is kept for the step, since the counts and the write all read it.
     """
     table = "mart_customers"
     keys = ["customer_src_id", "start_dt"]
@@ -121,17 +124,27 @@ def mart_customers(ctx: LoadContext) -> int:
         F.lit(CORE_SYSTEM).alias("source_system"),
         F.lit("ce_customers_scd, ce_addresses, ce_cities").alias("source_entity"))
     previous = _start(ctx, table)
-    unknown = previous.filter(F.col("customer_surr_id") == UNKNOWN_KEY)
     joined = versions.join(previous.select(*keys, "customer_surr_id", F.col("end_dt").alias("_old_end"),
                                            F.col("is_active").alias("_old_active")), keys, "left")
-    kept = joined.filter(F.col("customer_surr_id").isNotNull())
-    updated = kept.filter(~F.col("end_dt").eqNullSafe(F.col("_old_end"))
-                          | ~F.col("is_active").eqNullSafe(F.col("_old_active"))).count()
-    state = unknown.select(*cols).unionByName(kept.select(*cols))
-    new, n = insert_new_members(state, versions, keys, "customer_surr_id", [F.col("_core_id"), F.col("start_dt")])
-    ctx.publish(table, state.unionByName(new.select(*cols)) if n else state)
+    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        is_new = F.col("customer_surr_id").isNull()
+        changed = ~F.col("end_dt").eqNullSafe(F.col("_old_end")) | ~F.col("is_active").eqNullSafe(F.col("_old_active"))
+        counts = joined.agg(F.sum(F.when(is_new, 1).otherwise(0)).alias("new"),
+                            F.sum(F.when(~is_new & changed, 1).otherwise(0)).alias("updated")).first()
+        n, updated = int(counts["new"] or 0), int(counts["updated"] or 0)
+        state = previous.filter(F.col("customer_surr_id") == UNKNOWN_KEY).select(*cols).unionByName(
+            joined.filter(~is_new).select(*cols))
+        if n:
+            new = number_in_order(joined.filter(is_new), [F.col("_core_id"), F.col("start_dt")],
+                                  max_key(previous, "customer_surr_id"), "customer_surr_id", rows=n)
+            state = state.unionByName(new.select(*cols))
+        ctx.publish(table, state)
+    finally:
+        joined.unpersist()
     return n + updated
 
+
 def mart_sales(ctx: LoadContext) -> int:
     """Re-keys this load's core lines to mart surrogates and adds the date key and ratios.
 

@@ -74,6 +74,8 @@ class _Run:
 
     def _attempt(self, batch: int, name: str, fn: Callable[[], tuple]) -> Exception | None:
         t0 = time.monotonic()
+        # Jobs of a step carry its name, so monitoring shows which step and load they serve.
+        self.wh.spark.sparkContext.setJobGroup(f"load-{batch}-{name}", f"load {batch}: {name}")
         try:
             if self.on_step is not None:
                 self.on_step(batch, name)
