@@ -7,6 +7,9 @@ never collected into one group.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,25 @@ def natural_order(system: str, src_id: str) -> list[Column]:
     return [F.col(system), *numeric_order(src_id)]
 
 
+@contextmanager
+def kept(df: DataFrame):
+    """Keeps a DataFrame (memory, spilling to disk) while several actions read it, then releases it."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def number_new_members(new: DataFrame, current: DataFrame | None, id_col: str,
+                       order: list[Column]) -> tuple[DataFrame, int]:
+    """New members numbered after the highest id of ``current``; returns them and their count."""
+    n = new.count()
+    if n == 0:
+        return new.withColumn(id_col, F.lit(None).cast("long")).limit(0), 0
+    return number_in_order(new, order, max_key(current, id_col), id_col, rows=n), n
+
+
 def insert_new_members(current: DataFrame | None, incoming: DataFrame, keys: list[str], id_col: str,
                        order: list[Column]) -> tuple[DataFrame, int]:
     """Members of ``incoming`` whose key is not in ``current``, numbered after its highest id.
@@ -37,10 +59,7 @@ def insert_new_members(current: DataFrame | None, incoming: DataFrame, keys: lis
     Returns the numbered new members and their count; existing members are never touched.
     """
     new = incoming if current is None else incoming.join(current.select(*keys), keys, "left_anti")
-    n = new.count()
-    if n == 0:
-        return new.withColumn(id_col, F.lit(None).cast("long")).limit(0), 0
-    return number_in_order(new, order, max_key(current, id_col), id_col, rows=n), n
+    return number_new_members(new, current, id_col, order)
 
 
 def scd1_changes(current: DataFrame, incoming: DataFrame, keys: list[str], tracked: list[str]) -> DataFrame:

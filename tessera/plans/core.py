@@ -16,8 +16,8 @@ from tessera.functions.dates import month_start, strict_date
 from tessera.functions.text import or_unknown
 from tessera.operators.history import merge_scd2
 from tessera.operators.keys import unknown_member
-from tessera.operators.lookups import resolve_parent_key
-from tessera.operators.members import insert_new_members, latest_per_key, merge_scd1, natural_order
+from tessera.operators.lookups import anti_join_new_keys, resolve_parent_key
+from tessera.operators.members import kept, latest_per_key, merge_scd1, natural_order, number_new_members
 from tessera.plans.layout import LoadContext
 from tessera.plans.tables import schema_of, table_ddl
 from tessera.schema import (
@@ -53,15 +53,18 @@ def _insert_only(ctx: LoadContext, table: str, id_col: str, src_col: str, incomi
     keys = keys or ["source_system", src_col]
     changed = current is not None or ctx.previous is None
     current = current if current is not None else _start(ctx, table)
-    new, n = insert_new_members(current, incoming, keys, id_col, order or natural_order("source_system", src_col))
     cols = schema_of(table_ddl(table)).fieldNames()
-    rows = new.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in cols])
-    if n:
-        ctx.publish(table, current.select(*cols).unionByName(rows))
-    elif changed:
-        ctx.publish(table, current)
-    else:
-        ctx.keep(table)
+    # The new members feed both the count and the write, so they are computed once.
+    with kept(anti_join_new_keys(incoming, current, keys)) as candidates:
+        new, n = number_new_members(candidates, current, id_col,
+                                    order or natural_order("source_system", src_col))
+        rows = new.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in cols])
+        if n:
+            ctx.publish(table, current.select(*cols).unionByName(rows))
+        elif changed:
+            ctx.publish(table, current)
+        else:
+            ctx.keep(table)
     return n
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key
 from tessera.functions.ratios import safe_divide
-from tessera.operators.lookups import address_struct, flatten_hierarchy, resolve_parent_key
+from tessera.operators.lookups import address_struct, anti_join_new_keys, flatten_hierarchy, resolve_parent_key
 from tessera.operators.keys import max_key, number_in_order, unknown_member
-from tessera.operators.members import insert_new_members, merge_scd1
+from tessera.operators.members import kept, merge_scd1, number_new_members
 from tessera.plans.layout import LoadContext
 from tessera.plans.tables import schema_of, table_ddl
 from tessera.schema import CORE_SYSTEM, UNKNOWN_KEY, UNKNOWN_TEXT
@@ -39,17 +39,18 @@ def _publish_members(ctx: LoadContext, table: str, surr: str, src: str, members:
     """Inserts core members whose source id is not in the mart yet; returns how many."""
     changed = current is not None or ctx.previous is None
     current = current if current is not None else _start(ctx, table)
-    new, n = insert_new_members(current, members, [src], surr, [F.col(order_col)])
     cols = schema_of(table_ddl(table)).fieldNames()
     audit = {"source_system": F.lit(CORE_SYSTEM), "source_entity": F.lit(entity),
              "ta_insert_dt": _lit_date(ctx.load_date), "ta_update_dt": _lit_date(ctx.load_date)}
-    rows = new.select(*[audit[c].alias(c) if c in audit else F.col(c) for c in cols])
-    if n:
-        ctx.publish(table, current.select(*cols).unionByName(rows))
-    elif changed:
-        ctx.publish(table, current)
-    else:
-        ctx.keep(table)
+    with kept(anti_join_new_keys(members, current, [src])) as candidates:
+        new, n = number_new_members(candidates, current, surr, [F.col(order_col)])
+        rows = new.select(*[audit[c].alias(c) if c in audit else F.col(c) for c in cols])
+        if n:
+            ctx.publish(table, current.select(*cols).unionByName(rows))
+        elif changed:
+            ctx.publish(table, current)
+        else:
+            ctx.keep(table)
     return n
 
 def _with_address(df: DataFrame, ctx: LoadContext) -> DataFrame:
