@@ -123,14 +123,19 @@ def ranked_profiles(profiles: DataFrame) -> DataFrame:
     return number_in_order(split_profile_fields(profiles), [F.col("profile_id")], 0, "profile_rank")
 
 
-def attach_profiles(df: DataFrame, key: str, profiles: DataFrame, prefix: str) -> DataFrame:
-    """Adds the profile whose rank equals ``key`` as ``<prefix>_*`` columns (null when there is none)."""
-    p = ranked_profiles(profiles).select(
+def attach_profiles(df: DataFrame, key: str, profiles: DataFrame, prefix: str, max_rank: int) -> DataFrame:
+    """Adds the profile whose rank equals ``key`` as ``<prefix>_*`` columns (null when there is none).
+
+    Keys run from 1 to ``max_rank`` (a bin count or an id range), so at most that many profiles
+    can match: they are cut to that bound and broadcast, and a hot key (a store holding a large
+    share of the rows) never meets a shuffle.
+    """
+    p = ranked_profiles(profiles).filter(F.col("profile_rank") <= max_rank).select(
         F.col("profile_rank").alias("_rank"), F.col("first_name").alias(f"{prefix}_firstname"),
         F.col("surname").alias(f"{prefix}_surname"), F.col("gender").alias(f"{prefix}_gender"),
         F.col("birth").alias(f"{prefix}_birth"), F.col("email").alias(f"{prefix}_email"),
         F.col("street").alias(f"{prefix}_address"))
-    return df.join(p, F.col(key).cast("long") == F.col("_rank"), "left").drop("_rank")
+    return df.join(F.broadcast(p), F.col(key).cast("long") == F.col("_rank"), "left").drop("_rank")
 
 
 def dense_rank_encode(df: DataFrame, column: str, name: str) -> DataFrame:

@@ -65,7 +65,7 @@ def attach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row with the employee profile of its store's employee bin."""
     rows = prep.strip_id_prefix(cleaned(spark, data_dir))
     rows = prep.with_bin(rows, "store_num", 200, "employee_id")
-    out = prep.attach_profiles(rows, "employee_id", read_table(spark, data_dir, "person_profiles"), "employee")
+    out = prep.attach_profiles(rows, "employee_id", read_table(spark, data_dir, "person_profiles"), "employee", 200)
     return out.select("product_id", "store_id", "date", "employee_id", "employee_firstname", "employee_surname",
                       "employee_gender", "employee_birth", "employee_email", "employee_address")
 
@@ -109,8 +109,8 @@ def prepare_sales_feeds(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     rows = (rows.join(names, "product_num", "left")
             .withColumn("category_num", F.col("category_num").cast("long"))
             .join(categories, "category_num", "left"))
-    rows = prep.attach_profiles(rows, "employee_num", profiles, "employee")
-    rows = prep.attach_profiles(rows, "customer_id", profiles, "customer")
+    rows = prep.attach_profiles(rows, "employee_num", profiles, "employee", 200)
+    rows = prep.attach_profiles(rows, "customer_id", profiles, "customer", 5000)
     pay = F.create_map(*[x for k, v in PAYMENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
     city = F.concat(F.lit("City "), F.col("city_num").cast("string"))
     is_cash = F.col("payment_method_id") == 4
