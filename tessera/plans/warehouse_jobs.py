@@ -425,24 +425,43 @@ def _failures(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs every registered check in one action, appends the verdicts and returns them.
 
-    A check whose plan cannot be built is recorded as failed with a null failure count.
+    A check that cannot run is recorded as failed with a null failure count: if the combined
+    action fails, the checks are evaluated one by one so the others still get their verdicts.
     """
     w = open_warehouse(spark, data_dir)
-    rows = None
-    for name, build in _failures(spark, data_dir).items():
+
+    def verdict(name: str, build) -> DataFrame:
         try:
             one = build().select(F.coalesce(F.col("failures").cast("long"), F.lit(0)).alias("failures"))
         except Exception:
             one = spark.createDataFrame([(None,)], "failures bigint")
-        one = one.select(F.lit(name).alias("test_name"), F.lit(CHECK_DESCRIPTIONS[name]).alias("test_description"),
-                         F.coalesce(F.col("failures") == 0, F.lit(False)).alias("test_passed"), "failures",
-                         F.current_timestamp().alias("test_time"))
-        rows = one if rows is None else rows.unionByName(one)
-    results = spark.createDataFrame(rows.collect(), TEST_RESULTS)
+        return one.select(F.lit(name).alias("test_name"), F.lit(CHECK_DESCRIPTIONS[name]).alias("test_description"),
+                          F.coalesce(F.col("failures") == 0, F.lit(False)).alias("test_passed"), "failures",
+                          F.current_timestamp().alias("test_time"))
+
+    checks = _failures(spark, data_dir)
+    try:
+        rows = None
+        for name, build in checks.items():
+            one = verdict(name, build)
+            rows = one if rows is None else rows.unionByName(one)
+        collected = rows.collect()
+    except Exception:
+        collected = []
+        for name, build in checks.items():
+            try:
+                collected += verdict(name, build).collect()
+            except Exception:
+                collected += verdict(name, _cannot_run).collect()
+    results = spark.createDataFrame(collected, TEST_RESULTS)
     results.coalesce(1).write.mode("append").parquet(w.wh.path("control", "test_results"))
     return results
 
 
+def _cannot_run() -> DataFrame:
+    raise RuntimeError("the check could not run")
+
+
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension for 2016-2020 with the holidays of ``data_dir``, written once and reused."""
     from tessera.plans.calendar import build_calendar as generate

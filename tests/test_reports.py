@@ -115,3 +115,14 @@ def test_customer_summary_has_one_row_per_customer(spark, folder, core_rows):
 def test_revenue_reconciles_across_layers(spark, folder):
     rows = jobs.reconcile_revenue_layers(spark, folder).collect()
     assert rows and all(r.equal for r in rows)
+
+
+def test_quality_report_passes_on_a_clean_refresh(spark, folder):
+    rows = {r.test_name: r for r in jobs.quality_report(spark, folder).collect()}
+    assert set(rows) == set(jobs.CHECK_DESCRIPTIONS)
+    assert all(r.test_time is not None and r.test_description for r in rows.values())
+    assert rows["reconcile_layers"].test_passed and rows["check_foreign_keys"].test_passed
+    # Separate lines of one basket may share the mart's eight-column key; every other key is clean.
+    keys = jobs.check_unique_key(spark, folder).collect()
+    assert rows["check_unique_key"].failures == sum(k.duplicate_keys + k.null_keys for k in keys)
+    assert all(k.duplicate_keys == 0 and k.null_keys == 0 for k in keys if "sale_transaction_id" not in k.key_columns)
