@@ -65,11 +65,22 @@ def stage_micro_batch(spark: SparkSession, rows: DataFrame, staged_root: str, ep
     return spark.read.schema(spark.createDataFrame([], STAGED_DDL).schema).parquet(f"{staged_root}/epoch={epoch}")
 
 
+def log_epoch(spark: SparkSession, log_root: str, epoch: int, staged: DataFrame) -> int:
+    """Records the lines an epoch staged per feed (one folder per epoch, rewritten on replay)."""
+    counts = staged.groupBy("source_system").agg(F.count("*").cast("long").alias("staged_rows"))
+    (counts.withColumn("logged_at", F.current_timestamp()).coalesce(1)
+     .write.mode("overwrite").parquet(f"{log_root}/epoch={epoch}"))
+    return int(spark.read.parquet(f"{log_root}/epoch={epoch}").agg(F.sum("staged_rows")).first()[0] or 0)
+
+
 def start_stage_stream(spark: SparkSession, landing: dict[str, str], staged_root: str, checkpoint: str,
                        fmt: str = "parquet", log: EpochLog | None = None) -> StreamingQuery:
-    """Stages arriving feed files; processes what is available, then stops."""
+    """Stages arriving feed files; processes what is available, then stops.
+
+    Each epoch's staged rows per feed are logged under ``<staged_root>_log``.
+    """
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        n = stage_micro_batch(spark, batch_df, staged_root, epoch).count()
+        n = log_epoch(spark, f"{staged_root}_log", epoch, stage_micro_batch(spark, batch_df, staged_root, epoch))
         if log is not None:
             log(epoch, n)
 
@@ -113,8 +124,9 @@ def start_monthly_revenue_stream(spark: SparkSession, landing: dict[str, str], s
     def apply(batch_df: DataFrame, epoch: int) -> None:
         fresh = stage_micro_batch(spark, batch_df, staged_root, epoch)
         update_monthly_state(spark, fresh, state_root, epoch)
+        n = log_epoch(spark, f"{staged_root}_log", epoch, fresh)
         if log is not None:
-            log(epoch, fresh.count())
+            log(epoch, n)
 
     return (feed_stream(spark, landing, fmt).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

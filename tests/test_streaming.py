@@ -91,3 +91,17 @@ def test_refresh_stream_resumes_a_load_that_failed_midway(spark):
             sorted(map(tuple, batch_wh.read_snapshot(table, 3).collect()))
     assert sorted(map(tuple, stream_wh.read_facts("mart_sales").collect())) == \
         sorted(map(tuple, batch_wh.read_facts("mart_sales").collect()))
+
+
+def test_stage_stream_logs_each_micro_batch(spark):
+    from tessera.streaming.staging import start_stage_stream, staged_result
+
+    card_rows, cash_rows = _rows()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = {"card": f"{root}/card", "cash": f"{root}/cash"}
+    for batch in (1, 2, 3):
+        _land(spark, root, card_rows, cash_rows, batch)
+        start_stage_stream(spark, landing, f"{root}/staged", f"{root}/ckpt").awaitTermination()
+    logged = spark.read.parquet(f"{root}/staged_log")
+    assert logged.select("epoch").distinct().count() == 3
+    assert logged.agg({"staged_rows": "sum"}).first()[0] == staged_result(spark, f"{root}/staged").count()
