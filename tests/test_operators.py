@@ -59,3 +59,43 @@ def test_orphans_count_child_rows_and_let_nulls_and_unknown_pass(spark):
     parent = spark.createDataFrame([(-1,), (1,), (2,)], "id long")
     row = orphans(child, "ref", parent, "id", "child.ref->parent").first()
     assert (row.relation, row.orphans) == ("child.ref->parent", 3)
+
+
+def test_type1_merge_overwrites_in_place_and_counts_changes(spark):
+    import datetime as dt
+
+    from tessera.operators.members import merge_scd1
+
+    current = spark.createDataFrame([(1, "s", "14", "deal", dt.date(2017, 7, 1), dt.date(2017, 7, 1)),
+                                     (2, "s", "15", None, dt.date(2017, 7, 1), dt.date(2017, 7, 1))],
+                                    "promotion_id long, source_system string, promotion_src_id string, "
+                                    "promotion_name string, ta_insert_dt date, ta_update_dt date")
+    incoming = spark.createDataFrame([("s", "14", "deal v2"), ("s", "15", None), ("s", "16", "new")],
+                                     "source_system string, promotion_src_id string, promotion_name string")
+    merged, n = merge_scd1(current, incoming, ["source_system", "promotion_src_id"], ["promotion_name"],
+                           dt.date(2018, 1, 1))
+    assert n == 1
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == [(1, "s", "14", "deal v2", dt.date(2017, 7, 1), dt.date(2018, 1, 1)),
+                   (2, "s", "15", None, dt.date(2017, 7, 1), dt.date(2017, 7, 1))]
+
+
+def test_lookups_resolve_flatten_and_match_keys(spark):
+    from tessera.operators.lookups import flatten_hierarchy, resolve_parent_key, semi_join_known_keys
+
+    parent = spark.createDataFrame([(-1, "n. a.", "n. a."), (5, "s", "7")],
+                                   "category_id long, source_system string, category_src_id string")
+    rows = spark.createDataFrame([("s", "7"), ("s", "8"), ("s", None)], "source_system string, category_src_id string")
+    got = {r.category_src_id: r.category_id for r in resolve_parent_key(
+        rows, parent, {"source_system": "source_system", "category_src_id": "category_src_id"}, "category_id",
+        "category_id").collect()}
+    assert got == {None: -1, "7": 5, "8": -1}
+    names = spark.createDataFrame([(-1, "n. a."), (5, "kitchen")], "category_id long, category_name string")
+    kids = spark.createDataFrame([(1, 5), (2, 9), (3, -1)], "product_id long, category_id long")
+    flat = {r.product_id: r.category_name for r in flatten_hierarchy(
+        kids, names, "category_id", "category_id", {"category_name": ("category_name", "n. a.")}).collect()}
+    assert flat == {1: "kitchen", 2: "n. a.", 3: "n. a."}
+    known = spark.createDataFrame([("SA_CARD_SALES", "1")], "source_system string, id string")
+    incoming = spark.createDataFrame([("sa_card_sales", "1"), ("sa_card_sales", "2")], "source_system string, id string")
+    kept = semi_join_known_keys(incoming, known, ["source_system", "id"], case_insensitive=("source_system",))
+    assert [tuple(r) for r in kept.collect()] == [("sa_card_sales", "1")]
