@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.plans.tables import LOAD_LOG, STAGED_DDL, schema_of, table_ddl
 
 MANIFEST = "table_name string, snapshot_load int, load int"
-from tessera.session import read_parquet_or_none
+from tessera.session import path_exists, read_parquet_or_none
 
 def observed(observation: Observation) -> dict | None:
     """The metrics an observation collected while its query ran, or None when none arrived
@@ -149,6 +149,8 @@ class Warehouse:
         """(source_system, id) of every line staged by loads before ``before``."""
         name = self.staged_ids_table()
         if name is not None:
+            if not path_exists(self.spark, self.path("staged_ids")):
+                return None
             return self.spark.table(name).filter(F.col("batch_id") < before).select("source_system", "id")
         earlier = read_parquet_or_none(self.spark, self.path("staging"), schema_of(STAGED_DDL))
         return None if earlier is None else earlier.filter(F.col("batch_id") < before).select("source_system", "id")
