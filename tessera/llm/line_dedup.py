@@ -38,9 +38,9 @@ def shingles(line: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
 
-    # As the only element of an array, the words are split once for all shingles.
-    words = F.array(F.filter(F.split(F.lower(line), r"\s+"), lambda word: word != ""))
-    return F.array_distinct(F.flatten(F.transform(words, hashed)))
+    # As the only element of an array, the words are split and hashed once for all shingles.
+    words = F.transform(F.array_remove(F.split(F.lower(line), r"\s+"), ""), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.flatten(F.transform(F.array(words), hashed)))
 
 
 def _exploded(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -63,9 +63,10 @@ def _least_overlap(left: Column, right: Column) -> Column:
     return F.ceil((left + right) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
+def _candidates(placed: DataFrame) -> DataFrame:
     """Pairs of classes (``a``, ``b``) that pass the prefix, length and positional filters."""
-    index = classes.select("class", "size", F.posexplode("prefix").alias("place", "shingle")).distinct()
+    classes = placed.groupBy("class").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    index = classes.select("class", "size", F.posexplode("prefix").alias("place", "shingle"))
     x, y = index.alias("x"), index.alias("y")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     met = x.join(y, "shingle").filter(
