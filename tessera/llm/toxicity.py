@@ -22,9 +22,9 @@ from tessera.llm.ordinal import fit_ordinal
 
 # Labelled documents of each kind the model is fitted on, at most.
 FIT_DOCUMENTS = 2500
-# A toxic feature has at least so many different words before it, and so many times the rate of clean documents.
+# A toxic feature has at least so many different words before it, and so many times as many per document as in clean ones.
 LEAST_SURROUNDINGS = 8
-LEAST_RATIO = 20.0
+LEAST_RATIO = 10.0
 # Features kept at most, the most frequent first.
 FEATURES = 20_000
 # Bytes of a word's beginnings that count as features.
@@ -43,13 +43,13 @@ _INVERSES = np.cumprod(np.full(WINDOW + 1, pow(_BASE, -1, 1 << 64), np.uint64))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes with weights, the chain's potentials, and how strength becomes a score."""
+    """Sorted feature hashes with weights, the chain's potentials, and how a document's strength and length become a score."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
     moves: np.ndarray
-    slope: float
+    slopes: np.ndarray
     threshold: float
 
 
@@ -120,8 +120,9 @@ def _strength(probability: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray
     return np.bincount(row, -np.log1p(-np.minimum(probability, 1 - 1e-9)), rows)
 
 
-def _scale(strength: np.ndarray) -> np.ndarray:
-    return np.log(strength + 1e-2)
+def _document_features(strength: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A document's evidence and length, on log scales: the same evidence says less in a longer text."""
+    return np.stack((np.log(strength + 1e-2), np.log1p(words) / 4), axis=1)
 
 
 def _known(words: Words, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -161,8 +162,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
 
     seen = sample.mapInArrow(surroundings, "feature long, before long, toxic int").groupBy("feature", "before").agg(
         F.max("toxic").alias("toxic"), F.min("toxic").alias("only"))
+    per_clean = min(counts[1], per_label) / min(counts[0], per_label)
     told_apart = (seen.groupBy("feature").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("only")).alias("in_clean"))
-                  .filter((F.col("in_toxic") >= LEAST_SURROUNDINGS) & (F.col("in_toxic") >= LEAST_RATIO * F.col("in_clean")))
+                  .filter((F.col("in_toxic") >= LEAST_SURROUNDINGS) & (F.col("in_toxic") >= LEAST_RATIO * per_clean * F.col("in_clean")))
                   .orderBy(F.desc("in_toxic"), "feature").limit(FEATURES))
     features = np.sort(np.array([r["feature"] for r in told_apart.collect()], np.int64).view(np.uint64))
     if not len(features):
@@ -216,11 +218,11 @@ def _fit_chain(found: pa.Table, features: np.ndarray, counts: dict[int, int], st
         params = params - 0.2 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
     weights, bias, moves = params[:len(features)], float(params[len(features)]), params[-4:].reshape(2, 2)
     p, _ = _marginals(bias + np.bincount(token, weights[known], len(row)), chain, place, moves)
-    strength = _scale(_strength(p, row, len(words)))
-    fitted = fit_ordinal([np.zeros(1, np.int32)] * len(words), [np.array([s]) for s in strength], toxic.tolist(), 1, steps=600)
+    known_of = _document_features(_strength(p, row, len(words)), words)
+    fitted = fit_ordinal([np.arange(2)] * len(words), list(known_of), toxic.tolist(), 2, steps=1000)
     drawn = np.bincount(toxic, minlength=2) + 0.5
     shift = np.log(drawn[1] / drawn[0]) - np.log(counts[1] / counts[0])
-    return ToxicityModel(features, weights, bias, moves, float(fitted.weights[0]), (fitted.thresholds or [0.0])[0] + shift)
+    return ToxicityModel(features, weights, bias, moves, fitted.weights, (fitted.thresholds or [0.0])[0] + shift)
 
 
 def _spans(words: Words, toxic: np.ndarray, data: np.ndarray, offsets: np.ndarray, into: list[list]) -> None:
@@ -249,15 +251,16 @@ def toxicity(model: ToxicityModel | None, text: Column) -> Column:
         score = np.zeros(len(texts))
         if model is not None:
             data, offsets = text_buffer(texts)
-            strength = np.zeros(len(texts))
+            strength, count = np.zeros(len(texts)), np.zeros(len(texts))
             for words in _words(data, offsets):
                 emission = np.full(len(words.row), model.bias)
                 for some, at in _known(words, model.features):
                     np.add.at(emission, some, model.weights[at])
                 p, _ = _marginals(emission, *_chains(words.row), model.moves)
                 strength += _strength(p, words.row, len(texts))
+                count += np.bincount(words.row, minlength=len(texts))
                 _spans(words, p >= 0.5, data, offsets, found)
-            score = 1 / (1 + np.exp(model.threshold - model.slope * _scale(strength)))
+            score = 1 / (1 + np.exp(model.threshold - _document_features(strength, count) @ model.slopes))
         return pa.StructArray.from_arrays([pa.array(score), pa.array(found, spans)], ["score", "spans"])
 
     return judge(text)
