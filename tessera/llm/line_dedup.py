@@ -64,16 +64,37 @@ def _least_overlap(left: Column, right: Column) -> Column:
 
 
 def _candidates(placed: DataFrame) -> DataFrame:
-    """Pairs of classes (``a``, ``b``) that pass the prefix, length and positional filters."""
-    classes = placed.groupBy("class").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    index = classes.select("class", "size", F.posexplode("prefix").alias("place", "shingle"))
+    """Pairs of lines, ``a`` before ``b``, that pass the prefix, length and positional filters.
+
+    A class of equal sets is named by its first line's document and number."""
+    classes = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"),
+                                          F.first("prefix").alias("prefix"))
+    index = classes.select("first", "size", F.posexplode("prefix").alias("place", "shingle"))
     x, y = index.alias("x"), index.alias("y")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     met = x.join(y, "shingle").filter(
-        (F.col("x.class") < F.col("y.class"))
+        (F.col("x.first") < F.col("y.first"))
         & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * SIMILARITY - 1e-9)
         & (left >= _least_overlap(F.col("x.size"), F.col("y.size"))))
-    return met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+    return met.select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct()
+
+
+def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
+    """The full shingle ``set`` of each wanted line (``at``)."""
+    wanted = wanted.select("at", F.col("at.doc").alias("_doc"), F.col("at.line").alias("_line"))
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    bodies = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc").eqNullSafe(F.col("_doc")))
+    return bodies.select("at", shingles(F.get(_lines(F.col("text")), F.col("_line"))).alias("set")).dropDuplicates(["at"])
+
+
+def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The lines ``b`` of pairs whose full sets are similar enough."""
+    a = sets.select(F.col("at").alias("a"), F.col("set").alias("set_a"))
+    b = sets.select(F.col("at").alias("b"), F.col("set").alias("set_b"))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return (pairs.join(a, "a").join(b, "b").filter(shared >= _least_overlap(F.size("set_a"), F.size("set_b")))
+            .select("b").distinct())
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -92,20 +113,15 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
                       F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"))
               .checkpoint())
     pairs = _candidates(placed).checkpoint()
+    sets = _sets(documents, pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct().checkpoint(), key, text).checkpoint()
+    # One earlier match is enough to remove a line, and in a group of near copies the earliest line
+    # matches most others. So each line is first compared with that one, and only the rest with all.
+    soon = _matching(pairs.groupBy("b").agg(F.min("a").alias("a")), sets).checkpoint()
+    later = soon.union(_matching(pairs.join(soon, "b", "left_anti"), sets))
     first = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"))
-    asked = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(first, "class").select(
-        "class", "first", F.col("first.doc").alias("at"), F.col("first.line").alias("at_line")).checkpoint()
-    wanted = F.broadcast(asked) if asked.count() <= BROADCAST_LINES else asked
-    bodies = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc").eqNullSafe(F.col("at")))
-    sets = bodies.select("class", "first", shingles(F.get(_lines(F.col("text")), F.col("at_line"))).alias("set")).dropDuplicates(["class"])
-    a = sets.select(F.col("class").alias("a"), F.col("first").alias("first_a"), F.col("set").alias("set_a"))
-    b = sets.select(F.col("class").alias("b"), F.col("first").alias("first_b"), F.col("set").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    matches = pairs.join(a, "a").join(b, "b").filter(shared >= _least_overlap(F.size("set_a"), F.size("set_b")))
-    later = matches.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("class")).distinct()
-    fate = first.join(later.withColumn("later", F.lit(True)), "class", "left")
-    place = F.struct("doc", "line")
-    gone = placed.select("doc", "line", "class").join(fate, "class").filter(F.col("later").isNotNull() | (place != F.col("first")))
+    fate = first.join(later.select(F.col("b").alias("first"), F.lit(True).alias("later")), "first", "left")
+    gone = placed.select("doc", "line", "class").join(fate, "class").filter(
+        F.col("later").isNotNull() | (F.struct("doc", "line") != F.col("first")))
     return gone.groupBy("doc").agg(F.collect_set("line").alias("removed"))
 
 

@@ -15,7 +15,7 @@ from tessera.llm.grams import BITS, feature_vectors, linear_scores
 from tessera.llm.ordinal import OrdinalModel, fit_ordinal
 
 # Rated documents the model is fitted on, at most; their n-gram counts are gathered in one place.
-FIT_ROWS = 4000
+FIT_ROWS = 2000
 
 
 def fit_grades(documents: DataFrame, ratings: DataFrame, grade: str, key: str = "doc_id", text: str = "text",
