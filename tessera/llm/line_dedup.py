@@ -69,14 +69,15 @@ def _candidates(placed: DataFrame) -> DataFrame:
     A class of equal sets is named by its first line's document and number."""
     classes = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"),
                                           F.first("prefix").alias("prefix"))
-    index = classes.select("first", "size", F.posexplode("prefix").alias("place", "shingle"))
+    index = classes.select("first.doc", "first.line", "size", F.posexplode("prefix").alias("place", "shingle"))
     x, y = index.alias("x"), index.alias("y")
+    a, b = (F.struct(F.col(f"{side}.doc").alias("doc"), F.col(f"{side}.line").alias("line")) for side in "xy")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     met = x.join(y, "shingle").filter(
-        (F.col("x.first") < F.col("y.first"))
+        (a < b)
         & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * SIMILARITY - 1e-9)
         & (left >= _least_overlap(F.col("x.size"), F.col("y.size"))))
-    return met.select(F.col("x.first").alias("a"), F.col("y.first").alias("b")).distinct()
+    return met.select(a.alias("a"), b.alias("b")).distinct()
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
