@@ -25,8 +25,11 @@ TYPED_COLUMNS = (
 
 
 def _quantity(c: str) -> Column:
+    """The whole number nearest to a plain number, half away from zero: its first decimal decides."""
     t = F.trim(F.col(c))
-    return F.round(t.try_cast("decimal(38,6)"), 0).try_cast("int")
+    whole = F.regexp_extract(t, r"^-?([0-9]+)", 1).try_cast("decimal(38,0)")
+    up = F.when(F.regexp_extract(t, r"\.([0-9])", 1) >= "5", 1).otherwise(0)
+    return F.when(is_plain_number(c), (whole + up) * F.when(t.startswith("-"), -1).otherwise(1)).try_cast("int")
 
 
 def _money(c: str) -> Column:

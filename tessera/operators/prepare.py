@@ -99,11 +99,12 @@ def assign_labels(keys: DataFrame, key: str, vocabulary: DataFrame, label: str)
 def assign_random_keys(df: DataFrame, seed: int = 42,
                        ranges: tuple[tuple[str, int], ...] = (("promotion_id", 1500), ("customer_id", 5000),
                                                               ("payment_method_id", 4))) -> DataFrame:
-    """Independent uniform integer draws per row (1..n each) from seeded random streams."""
-    out = df
-    for i, (name, n) in enumerate(ranges):
-        out = out.withColumn(name, (F.floor(F.rand(seed + i) * n) + 1).cast("int"))
-    return out
+    """Uniform integers per row (1..n each), hashed from the seed, the column and the row.
+
+    The same seed and rows give the same draws however the rows are stored; equal rows draw alike."""
+    row = [F.col(c) for c in df.columns]
+    return df.withColumns({name: (F.pmod(F.xxhash64(F.lit(seed), F.lit(name), *row), F.lit(n)) + 1).cast("int")
+                           for name, n in ranges})
 
 
 def split_profile_fields(profiles: DataFrame) -> DataFrame:

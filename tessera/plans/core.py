@@ -305,4 +305,4 @@ def core_sales(ctx: LoadContext) -> int:
           ("product_id", "customer_id", "store_id", "employee_id", "promotion_id", "payment_method_id")],
         _lit_date(ctx.load_date).alias("ta_insert_dt"),
     )
-    return ctx.wh.write_facts("core_sales", out)
+    return ctx.wh.write_facts("core_sales", ctx.batch, out)

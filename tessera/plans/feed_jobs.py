@@ -20,8 +20,9 @@ from tessera.operators.conform import union_feeds
 from tessera.operators.keys import number_in_order
 from tessera.operators.quality import count_distinct_grain as distinct_grain
 from tessera.operators.staging import duplicate_deliveries as repeated_ids
-from tessera.operators.staging import first_deliveries
+from tessera.operators.staging import STAGED_COLUMNS, first_deliveries
 from tessera.operators.staging import pending_rows as unprocessed
+from tessera.plans.warehouse import open_warehouse
 from tessera.schema import CASH_SYSTEM, CONFORMED_TEXT, FEEDS, LOW_DATE
 from tessera.session import prepare
 from tessera.sources.tables import read_feed
@@ -49,8 +50,8 @@ def conform_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged lines of both feeds after every load (see ``tessera.plans.refresh.stage_feeds``)."""
-    return staged_lines(spark, data_dir)
+    """The warehouse's staging table after every load was staged (see ``tessera.plans.refresh.stage_feeds``)."""
+    return open_warehouse(spark, data_dir).staged().select(*STAGED_COLUMNS)
 
 
 def cast_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:

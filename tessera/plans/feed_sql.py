@@ -62,7 +62,7 @@ def _date(c: str) -> str:
 
 
 def _quantity(c: str) -> str:
-    return f"TRY_CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38,6)), 0) AS INTEGER)"
+    return f"TRY_CAST(round(TRY_CAST(trim({c}) AS DECIMAL(38,18)), 0) AS INTEGER)"
 
 
 def _money(c: str) -> str:

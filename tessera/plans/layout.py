@@ -4,9 +4,9 @@ Dimensions are written as one snapshot per load that changes them
 (``<table>/load=<n>``): a load reads the previous snapshot and writes the next, so no job
 overwrites its own input and a retried load simply rewrites its snapshot. A small manifest
 records, per table and load, which snapshot holds the table's state after that load, so an
-unchanged dimension is not copied. Facts are partitioned by (event_month,
-batch_id) and written with dynamic partition overwrite, so a retried load replaces only
-its own partitions and a late line lands in its sale month next to earlier rows.
+unchanged dimension is not copied. Facts have one folder per load with a folder per sale
+month in it. A retried load replaces its folder as a whole, so nothing of its first attempt
+stays, and readers see the loads that are processed.
 """
 
 from __future__ import annotations
@@ -75,20 +75,24 @@ class Warehouse:
         self.manifest().update({(t, load): h for t, h in rows})
 
     # Facts ------------------------------------------------------------------------------------
-    def read_facts(self, table: str) -> DataFrame:
-        df = read_parquet_or_none(self.spark, self.path(table), schema_of(table_ddl(table)))
+    def read_facts(self, table: str, loads: list[int] | None = None) -> DataFrame:
+        """The facts of all processed loads, or of the given loads whether or not they are finished."""
+        schema = schema_of(table_ddl(table))
+        df = read_parquet_or_none(self.spark, self.path(table), schema)
         if df is None:
-            return self.spark.createDataFrame([], schema_of(table_ddl(table)))
-        return df
-
-    def write_facts(self, table: str, df: DataFrame) -> int:
-        """Writes facts by (event_month, batch_id), replacing only the partitions written; returns rows."""
-        cols = schema_of(table_ddl(table)).fieldNames()
+            return self.spark.createDataFrame([], schema)
+        wanted = self.processed_loads() if loads is None else loads
+        columns = [c for c in schema.fieldNames() if c not in ("event_month", "batch_id")]
+        return df.filter(F.col("batch_id").isin(wanted)).select(*columns, "event_month", "batch_id")
+
+    def write_facts(self, table: str, load: int, df: DataFrame) -> int:
+        """Writes one load's facts by sale month in place of all it wrote before; returns rows."""
+        cols = [c for c in schema_of(table_ddl(table)).fieldNames() if c != "batch_id"]
         written = Observation()
         (df.select(*cols).observe(written, F.count(F.lit(1)).alias("rows"))
-         .hint("rebalance", "event_month", "batch_id").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_month", "batch_id").parquet(self.path(table)))
+         .hint("rebalance", "event_month").write
+         .mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("event_month").parquet(self.path(table, f"batch_id={load}")))
         got = observed(written)
         if got is None:
             return df.count()
@@ -114,55 +118,49 @@ class Warehouse:
         return df
 
     # Staged line ids, bucketed by id ------------------------------------------------------------
-    def staged_ids_table(self) -> str | None:
-        """A catalog table over ``<root>/staged_ids``: partitioned by (source_system, batch_id) and
+    def staged_ids_table(self) -> str:
+        """A catalog table over ``<root>/staged_ids``: partitioned by (batch_id, source_system) and
         bucketed by id, so the anti join of a new load against every earlier id shuffles only the
         new load. The bucket count is fixed when the table is first made and stored beside it.
-        Returns None when the session's catalog cannot hold the table (then staging is read instead).
         """
         if self._ids_table is not None:
-            return self._ids_table or None
+            return self._ids_table
         name = "tessera_staged_ids_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         meta = self.path("control", "staged_ids_buckets")
         stored = read_parquet_or_none(self.spark, meta, schema_of("buckets int"))
         row = None if stored is None else stored.first()
         buckets = row.buckets if row is not None else max(8, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        try:
-            if row is None:
-                self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(meta)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} (id STRING, source_system STRING, batch_id INT) USING parquet "
-                f"PARTITIONED BY (source_system, batch_id) CLUSTERED BY (id) INTO {buckets} BUCKETS "
-                f"LOCATION '{self.path('staged_ids')}'")
-            self._ids_table = name
-        except Exception:
-            self._ids_table = ""
-            return None
-        try:
-            # Catalogs that track partitions learn the folders written by earlier sessions.
+        if row is None:
+            self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(meta)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (id STRING, batch_id INT, source_system STRING) USING parquet "
+            f"PARTITIONED BY (batch_id, source_system) CLUSTERED BY (id) INTO {buckets} BUCKETS "
+            f"LOCATION '{self.path('staged_ids')}'")
+        if path_exists(self.spark, self.path("staged_ids")):
+            # The catalog learns the folders written by earlier sessions.
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        except Exception:
-            pass
+        self._ids_table = name
         return name
 
     def staged_ids(self, before: int) -> DataFrame | None:
         """(source_system, id) of every line staged by loads before ``before``."""
         name = self.staged_ids_table()
-        if name is not None:
-            if not path_exists(self.spark, self.path("staged_ids")):
-                return None
-            return self.spark.table(name).filter(F.col("batch_id") < before).select("source_system", "id")
-        earlier = read_parquet_or_none(self.spark, self.path("staging"), schema_of(STAGED_DDL))
-        return None if earlier is None else earlier.filter(F.col("batch_id") < before).select("source_system", "id")
+        if not path_exists(self.spark, self.path("staged_ids")):
+            return None
+        return self.spark.table(name).filter(F.col("batch_id") < before).select("source_system", "id")
 
     def add_staged_ids(self, batch: int) -> None:
-        """Adds one load's staged ids to the bucketed id table (replacing that load's partitions)."""
+        """Adds one load's staged ids to the bucketed id table, in place of all that load added before."""
         name = self.staged_ids_table()
-        if name is None:
-            return
         staged = read_parquet_or_none(self.spark, self.path("staging"), schema_of(STAGED_DDL))
-        (staged.filter(F.col("batch_id") == batch).select("id", "source_system", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+        staged.filter(F.col("batch_id") == batch).select("id", "source_system").createOrReplaceTempView(f"{name}_new")
+        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch_id = {int(batch)}, source_system) "
+                           f"SELECT id, source_system FROM {name}_new")
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
     # Control tables ---------------------------------------------------------------------------
     def processed_loads(self) -> list[int]:

@@ -152,7 +152,7 @@ def mart_sales(ctx: LoadContext) -> int:
     Each surrogate is the mart row whose source id is the line's core id; the customer is the
     mart version active after this load.
     """
-    facts = ctx.wh.read_facts("core_sales").filter(F.col("batch_id") == ctx.batch)
+    facts = ctx.wh.read_facts("core_sales", [ctx.batch])
     for table, core_col, surr, only_active in (
             ("mart_products", "product_id", "product_surr_id", False),
             ("mart_customers", "customer_id", "customer_surr_id", True),
@@ -177,4 +177,4 @@ def mart_sales(ctx: LoadContext) -> int:
         safe_divide(a, r).alias("sale_gross_margin"),
         F.col("ta_insert_dt"), F.col("ta_insert_dt").alias("ta_update_dt"),
     )
-    return ctx.wh.write_facts("mart_sales", out)
+    return ctx.wh.write_facts("mart_sales", ctx.batch, out)

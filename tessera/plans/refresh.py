@@ -2,8 +2,10 @@
 
 Loads run in batch-id order. A load that is already marked processed is a replay: its
 steps are logged with 0 affected rows and nothing is written. A load that stopped midway
-is simply run again: every step rewrites only its own outputs for that load (snapshots,
-partitions of that batch), and the load is marked processed as its last step. Each step
+is simply run again: every step rewrites all of its own outputs for that load, and the load
+is marked processed as its last step. A load older than a processed one is refused, because
+later loads build on the state it would change; ``again_from`` applies it and all later ones
+anew. Each step
 appends one row per load to the audit log with its row count, duration and outcome; a
 failing step is logged and stops the run.
 """
@@ -69,7 +71,7 @@ class _Run:
     def _record(self, batch: int, name: str, affected: int, message: str, t0: float, rejected: int,
                 detail: str | None) -> None:
         self.rows.append((batch, name, int(affected), message,
-                          _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+                          _dt.datetime.now(_dt.timezone.utc),
                           int((time.monotonic() - t0) * 1000), int(rejected), detail, self.run_id))
 
     def _attempt(self, batch: int, name: str, fn: Callable[[], tuple]) -> Exception | None:
@@ -161,16 +163,24 @@ def _loader(ctx: LoadContext, name: str) -> Callable[[], tuple]:
 
 def warehouse_refresh(spark: SparkSession, root: str, deliveries: Deliveries,
                       loads: list[tuple[int, _dt.date]] = RETAIL_LOADS,
-                      on_step: Callable[[int, str], None] | None = None) -> Warehouse:
-    """Refreshes the warehouse at ``root`` for each (load id, load date), in load order."""
+                      on_step: Callable[[int, str], None] | None = None, again_from: int | None = None) -> Warehouse:
+    """Refreshes the warehouse at ``root`` for each (load id, load date), in load order.
+
+    Loads from ``again_from`` on are applied anew; ``loads`` must then hold every processed one of them."""
     with ThreadPoolExecutor(max_workers=max(len(w) for w in WAVES)) as pool:
-        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool))
+        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool), again_from)
 
 
 def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads: list[tuple[int, _dt.date]],
-             run: _Run) -> Warehouse:
+             run: _Run, again_from: int | None) -> Warehouse:
     done = set(wh.processed_loads())
+    if again_from is not None:
+        if missing := {b for b in done if b >= again_from} - {b for b, _ in loads}:
+            raise ValueError(f"loads {sorted(missing)} build on load {again_from} and must be applied again with it")
+        done = {b for b in done if b < again_from}
     for batch, load_date in sorted(loads):
+        if batch not in done and done and batch < max(done):
+            raise ValueError(f"load {batch} is older than the processed load {max(done)}")
         if batch in done:
             for name in STEPS:
                 run.wave(batch, [(name, lambda: (0, 0))])

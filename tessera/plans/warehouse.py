@@ -19,9 +19,9 @@ from tessera.plans.calendar import build_calendar
 from tessera.plans.layout import Warehouse
 from tessera.plans.tables import CALENDAR, schema_of
 from tessera.plans.refresh import STAGED_DDL, TYPED_DDL, final_load, parquet_deliveries, warehouse_refresh
-from tessera.schema import RETAIL_LOADS
-from tessera.session import input_fingerprint, prepare, publish_once, read_parquet_or_none, stable_folder
-from tessera.sources.tables import read_table
+from tessera.schema import FEEDS, RETAIL_LOADS
+from tessera.session import input_fingerprint, prepare, publish_once, stable_folder
+from tessera.sources.tables import read_feed, read_table
 
 CALENDAR_START = _dt.date(2016, 1, 1)
 CALENDAR_END = _dt.date(2020, 12, 31)
@@ -35,14 +35,21 @@ class RetailWarehouse:
         self.spark = spark
         self.data_dir = data_dir
         if root is None:
-            root = publish_once(spark, warehouse_folder(spark, data_dir), lambda own: warehouse_refresh(
-                spark, own, parquet_deliveries(spark, data_dir), RETAIL_LOADS))
+            root = publish_once(spark, warehouse_folder(spark, data_dir), lambda own: self._build(own))
         self.root = root
         self.wh = Warehouse(spark, self.root)
         if not {b for b, _ in RETAIL_LOADS} <= set(self.wh.processed_loads()):
             warehouse_refresh(spark, self.root, parquet_deliveries(spark, data_dir), RETAIL_LOADS)
         self.load = final_load(self.wh)
 
+    def _build(self, own: str) -> None:
+        scheduled = [b for b, _ in RETAIL_LOADS]
+        for feed in FEEDS:
+            rows = read_feed(self.spark, self.data_dir, feed)
+            if (unknown := rows.filter(~F.col("batch_id").isin(scheduled)).select("batch_id").first()) is not None:
+                raise ValueError(f"the {feed} feed delivers load {unknown[0]}, which is not in the load schedule")
+        warehouse_refresh(self.spark, own, parquet_deliveries(self.spark, self.data_dir), RETAIL_LOADS)
+
     def table(self, name: str, load: int | None = None) -> DataFrame:
         """A dimension after the given load (the last one by default), or a fact table."""
         if name in ("core_sales", "mart_sales"):
@@ -62,13 +69,10 @@ class RetailWarehouse:
 
     def calendar(self) -> DataFrame:
         """The mart date dimension, written once and reused."""
-        path = self.wh.path("mart_dates")
-        existing = read_parquet_or_none(self.spark, path, schema_of(CALENDAR))
-        if existing is None:
-            holidays = read_table(self.spark, self.data_dir, "holidays")
-            build_calendar(self.spark, CALENDAR_START, CALENDAR_END, holidays).write.mode("overwrite").parquet(path)
-            existing = self.spark.read.schema(schema_of(CALENDAR)).parquet(path)
-        return existing
+        holidays = read_table(self.spark, self.data_dir, "holidays")
+        path = publish_once(self.spark, self.wh.path("mart_dates"), lambda own: build_calendar(
+            self.spark, CALENDAR_START, CALENDAR_END, holidays).write.parquet(own))
+        return self.spark.read.schema(schema_of(CALENDAR)).parquet(path)
 
 
 FEED_TABLES = ("card_feed", "cash_feed", "holidays")
@@ -96,7 +100,3 @@ def warehouse_folder(spark: SparkSession, data_dir: str, name: str = "warehouse"
 def open_warehouse(spark: SparkSession, data_dir: str) -> RetailWarehouse:
     """The retail warehouse refreshed over every load of ``data_dir``."""
     return RetailWarehouse(spark, data_dir)
-
-
-def not_unknown(df: DataFrame, key: str) -> DataFrame:
-    return df.filter(F.col(key) != -1)

@@ -16,7 +16,6 @@ from tessera.functions.text import numeric_order
 from tessera.operators.history import detect_changes as changed_members
 from tessera.operators.history import open_versions, version_as_of
 from tessera.operators.keys import number_in_order
-from tessera.operators.keys import seed_unknown_member as seed
 from tessera.operators import quality
 from tessera.operators.staging import with_processed_flag
 from tessera.plans import reports
@@ -177,12 +176,12 @@ def offset_rows(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame
 
 
 def seed_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown rows per dimension after seeding twice more: always exactly one."""
+    """Unknown rows stored in each dimension after its loads were applied and replayed: one each."""
     w = open_warehouse(spark, data_dir)
+    warehouse_refresh(spark, w.root, parquet_deliveries(spark, data_dir), RETAIL_LOADS)
     counts = None
     for table, key in DIMENSION_KEYS.items():
-        twice = seed(seed(w.table(table), key), key)
-        row = twice.agg(F.sum(F.when(F.col(key) == UNKNOWN_KEY, 1).otherwise(0)).cast("long").alias("unknown_rows"))
+        row = w.table(table).agg(F.sum(F.when(F.col(key) == UNKNOWN_KEY, 1).otherwise(0)).cast("long").alias("unknown_rows"))
         row = row.select(F.lit(table).alias("table_name"), "unknown_rows")
         counts = row if counts is None else counts.unionByName(row)
     return counts

@@ -48,6 +48,12 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def _require_local(spark: SparkSession) -> None:
+    """Without a configured folder only a local session may go on: executors elsewhere share no local disk."""
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one is set only when none is configured."""
     sc = spark.sparkContext
@@ -58,6 +64,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     else:
+        _require_local(spark)
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp")))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -68,6 +75,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            _require_local(spark)
         base = configured or os.path.join(os.environ.get("TMPDIR", tempfile.gettempdir()), "tessera-work")
         spark.sparkContext.setCheckpointDir(base)
         current = spark.sparkContext.getCheckpointDir()

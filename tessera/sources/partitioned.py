@@ -13,16 +13,17 @@ from tessera.functions.dates import month_start
 
 def monthly_partitioned_write(df: DataFrame, path: str, date_col: str = "event_dt",
                               load_col: str = "batch_id") -> None:
-    """Writes lines partitioned by (event_month, load) with dynamic overwrite.
+    """Writes each load's lines to its own folder, with a folder per sale month in it.
 
-    Rewriting a load replaces only that load's folders; a late line sits in its sale month
-    next to earlier loads. ``rebalance`` lets adaptive execution split a hot month into
-    several files instead of one huge task.
+    Rewriting a load replaces all its folders, also those of months that it no longer has, and
+    no other load's. ``rebalance`` lets adaptive execution split a hot month into several files
+    instead of one huge task.
     """
     if "event_month" not in df.columns:
         df = df.withColumn("event_month", month_start(date_col))
-    (df.hint("rebalance", "event_month", load_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_month", load_col).parquet(path))
+    for load in sorted(r[0] for r in df.select(load_col).distinct().collect()):
+        (df.filter(F.col(load_col) == load).drop(load_col).hint("rebalance", "event_month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("event_month").parquet(f"{path}/{load_col}={load}"))
 
 
 def partition_scan(spark: SparkSession, path: str, month: _dt.date, schema: StructType | None = None) -> DataFrame:

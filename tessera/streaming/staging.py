@@ -4,8 +4,9 @@ Feed files land in one folder per feed. File-source streams pick up only new fil
 two feeds are aligned and unioned into one stream, and ``foreachBatch`` applies each
 micro-batch once, by its epoch id:
 
-* staging keeps one row per feed and trimmed id for ever (an anti join against the whole
-  staged table, not a watermark window), the first delivery winning inside a batch;
+* staging keeps one row per feed and trimmed id for ever: each epoch stores its own first
+  deliveries, and of all epochs' rows the first by load and content wins, so the result does
+  not depend on how arrivals are grouped into micro-batches;
 * each epoch writes its own folder (``epoch=<id>``) with overwrite and reads only folders of
   earlier epochs, so re-running an epoch after a restart gives the same rows;
 * the checkpoint remembers which files were consumed.
@@ -23,10 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.casting import cast_staged_columns
 from tessera.operators.conform import conform_feed, feed_shape, union_feeds
-from tessera.operators.staging import STAGED_COLUMNS, stage_new_rows
+from tessera.operators.staging import STAGED_COLUMNS, first_deliveries
 from tessera.schema import FEEDS
 from tessera.session import read_parquet_or_none
-from tessera.sources.csv import text_schema
+from tessera.sources.csv import READ_OPTIONS, text_schema
 
 STAGED_DDL = ", ".join(f"{c} {'int' if c == 'batch_id' else 'string'}" for c in STAGED_COLUMNS)
 EPOCH_DDL = STAGED_DDL + ", epoch bigint"
@@ -42,8 +43,7 @@ def feed_stream(spark: SparkSession, landing: dict[str, str], fmt: str = "parque
     for feed, folder in landing.items():
         _, _, columns = FEEDS[feed]
         reader = spark.readStream.schema(text_schema(columns).add("batch_id", T.IntegerType()))
-        raw = reader.option("header", "true").option("escape", '"').csv(folder) if fmt == "csv" \
-            else reader.parquet(folder)
+        raw = reader.options(**READ_OPTIONS).csv(folder) if fmt == "csv" else reader.parquet(folder)
         parts.append(conform_feed(raw, feed))
     return union_feeds(*parts)
 
@@ -53,16 +53,25 @@ def read_staged(spark: SparkSession, staged_root: str) -> DataFrame | None:
     return read_parquet_or_none(spark, staged_root, spark.createDataFrame([], EPOCH_DDL).schema)
 
 
-def stage_micro_batch(spark: SparkSession, rows: DataFrame, staged_root: str, epoch: int) -> DataFrame:
-    """Stages one micro-batch of aligned rows idempotently; returns the lines this epoch staged."""
-    staged = read_staged(spark, staged_root)
-    earlier = None if staged is None else staged.filter(F.col("epoch") < epoch).select("source_system", "id")
-    fresh = None
-    for feed, (system, _, _) in FEEDS.items():
-        part = stage_new_rows(feed_shape(rows.filter(F.col("source_system") == system), feed), feed, earlier)
-        fresh = part if fresh is None else fresh.unionByName(part)
-    fresh.write.mode("overwrite").parquet(f"{staged_root}/epoch={epoch}")
-    return spark.read.schema(spark.createDataFrame([], STAGED_DDL).schema).parquet(f"{staged_root}/epoch={epoch}")
+def first_of_all(rows: DataFrame) -> DataFrame:
+    """One staged line per feed and id of aligned rows: the first delivery by load, then by content."""
+    parts = [first_deliveries(feed_shape(rows.filter(F.col("source_system") == system), feed), feed)
+             for feed, (system, _, _) in FEEDS.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def stage_micro_batch(spark: SparkSession, rows: DataFrame, staged_root: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """Stores one micro-batch of aligned rows idempotently; returns its lines, and earlier ones with the same ids."""
+    path = f"{staged_root}/epoch={epoch}"
+    first_of_all(rows).write.mode("overwrite").parquet(path)
+    own = spark.read.schema(spark.createDataFrame([], STAGED_DDL).schema).parquet(path)
+    earlier = read_staged(spark, staged_root).filter(F.col("epoch") < epoch).select(*STAGED_COLUMNS)
+    return own, earlier.join(own.select("source_system", "id"), ["source_system", "id"], "left_semi").select(*STAGED_COLUMNS)
+
+
+def new_lines(own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The lines of a micro-batch whose ids no earlier one had."""
+    return own.join(earlier.select("source_system", "id"), ["source_system", "id"], "left_anti")
 
 
 def log_epoch(spark: SparkSession, log_root: str, epoch: int, staged: DataFrame) -> int:
@@ -80,7 +89,7 @@ def start_stage_stream(spark: SparkSession, landing: dict[str, str], staged_root
     Each epoch's staged rows per feed are logged under ``<staged_root>_log``.
     """
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        n = log_epoch(spark, f"{staged_root}_log", epoch, stage_micro_batch(spark, batch_df, staged_root, epoch))
+        n = log_epoch(spark, f"{staged_root}_log", epoch, new_lines(*stage_micro_batch(spark, batch_df, staged_root, epoch)))
         if log is not None:
             log(epoch, n)
 
@@ -90,7 +99,7 @@ def start_stage_stream(spark: SparkSession, landing: dict[str, str], staged_root
 
 def staged_result(spark: SparkSession, staged_root: str) -> DataFrame:
     """The staged lines of the stream, in the staged column shape."""
-    return read_staged(spark, staged_root).select(*STAGED_COLUMNS)
+    return first_of_all(read_staged(spark, staged_root).select(*STAGED_COLUMNS)).select(*STAGED_COLUMNS)
 
 
 def monthly_revenue(typed: DataFrame) -> DataFrame:
@@ -99,14 +108,17 @@ def monthly_revenue(typed: DataFrame) -> DataFrame:
         F.count("*").cast("long").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
-def update_monthly_state(spark: SparkSession, new_lines: DataFrame, state_root: str, epoch: int) -> None:
-    """Adds an epoch's newly staged lines to the per-month totals, written as a new state version.
+def update_monthly_state(spark: SparkSession, own: DataFrame, earlier: DataFrame, state_root: str, epoch: int) -> None:
+    """Brings the per-month totals up to date with an epoch's lines, written as a new state version.
 
-    The state holds one row per month; each epoch combines the latest earlier version with its
-    own lines, so a replayed epoch rewrites the same version and never counts twice.
+    For the ids that arrived, what they counted before is taken off and what they count now is
+    added. Each epoch builds on the latest earlier version, so a replayed epoch rewrites the
+    same version and never counts twice.
     """
     versions = read_parquet_or_none(spark, state_root, spark.createDataFrame([], MONTHLY_DDL).schema)
-    delta = monthly_revenue(cast_staged_columns(new_lines))
+    before = monthly_revenue(cast_staged_columns(first_of_all(earlier)))
+    delta = monthly_revenue(cast_staged_columns(first_of_all(earlier.unionByName(own)))).unionByName(
+        before.select("event_month", (-F.col("lines")).alias("lines"), (-F.col("revenue")).cast("decimal(38,2)").alias("revenue")))
     if versions is not None:
         prior = versions.filter(F.col("epoch") < epoch)
         last = prior.agg(F.max("epoch")).first()[0]
@@ -114,7 +126,7 @@ def update_monthly_state(spark: SparkSession, new_lines: DataFrame, state_root:
             delta = delta.unionByName(prior.filter(F.col("epoch") == last).drop("epoch"))
     merged = delta.groupBy("event_month").agg(
         F.sum("lines").cast("long").alias("lines"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue")).filter("lines > 0")
     merged.write.mode("overwrite").parquet(f"{state_root}/epoch={epoch}")
 
 
@@ -122,9 +134,9 @@ def start_monthly_revenue_stream(spark: SparkSession, landing: dict[str, str], s
                                  checkpoint: str, fmt: str = "parquet", log: EpochLog | None = None) -> StreamingQuery:
     """Stages arriving lines (ids remembered for ever) and keeps monthly totals current."""
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        fresh = stage_micro_batch(spark, batch_df, staged_root, epoch)
-        update_monthly_state(spark, fresh, state_root, epoch)
-        n = log_epoch(spark, f"{staged_root}_log", epoch, fresh)
+        own, earlier = stage_micro_batch(spark, batch_df, staged_root, epoch)
+        update_monthly_state(spark, own, earlier, state_root, epoch)
+        n = log_epoch(spark, f"{staged_root}_log", epoch, new_lines(own, earlier))
         if log is not None:
             log(epoch, n)
 
@@ -144,24 +156,27 @@ def start_refresh_stream(spark: SparkSession, landing: dict[str, str], warehouse
                          on_step: Callable[[int, str], None] | None = None) -> StreamingQuery:
     """Runs the warehouse refresh for each load arriving in a micro-batch.
 
-    A load already processed is skipped by the refresh itself, so a replayed micro-batch
-    changes nothing; each load is applied exactly once by its id.
+    Arrived rows are kept under ``<warehouse_root>/arrivals``. When more files of a load come in a
+    later micro-batch, that load and those after it are applied again with all their rows, so
+    the warehouse equals one refreshed from complete loads. A replayed micro-batch does the same.
     """
     from tessera.plans.refresh import warehouse_refresh
 
     def apply(batch_df: DataFrame, epoch: int) -> None:
-        arrived = batch_df.persist()
-        loads = sorted(r[0] for r in arrived.select("batch_id").distinct().collect())
+        kept = f"{warehouse_root}/arrivals"
+        batch_df.write.mode("overwrite").parquet(f"{kept}/epoch={epoch}")
+        arrived = spark.read.schema(batch_df.schema.add("epoch", T.LongType())).parquet(kept).filter(F.col("epoch") <= epoch)
+        first = arrived.filter(F.col("epoch") == epoch).agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        loads = sorted(r[0] for r in arrived.filter(F.col("batch_id") >= first).select("batch_id").distinct().collect())
 
         def deliveries(batch: int) -> dict[str, DataFrame]:
             rows = arrived.filter(F.col("batch_id") == batch)
             return {feed: feed_shape(rows.filter(F.col("source_system") == system), feed)
                     for feed, (system, _, _) in FEEDS.items()}
 
-        try:
-            warehouse_refresh(spark, warehouse_root, deliveries, [(b, load_dates[b]) for b in loads], on_step)
-        finally:
-            arrived.unpersist()
+        warehouse_refresh(spark, warehouse_root, deliveries, [(b, load_dates[b]) for b in loads], on_step, again_from=first)
 
     return (feed_stream(spark, landing, fmt).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feed_rows import card, cash, deliveries
+from tessera.operators import casting
 from tessera.operators.casting import row_contract_violations
 from tessera.plans.layout import Warehouse
 from tessera.plans.refresh import STAGED_DDL, StepFailed, warehouse_refresh
@@ -204,3 +205,37 @@ def test_rerun_after_a_failed_step_equals_a_clean_run(spark, clean_history, fail
     assert [(r.batch_id, r.procedure_name) for r in failed] == [(2, failing_step)]
     wh = _refresh(spark, _history_rows(), [cash("9", 2)], RETAIL_LOADS[:3], root=root)
     assert _state(wh, 3) == clean
+
+
+def test_a_retried_load_leaves_nothing_of_its_first_attempt(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    rows = [card("1", 1), card("2", 2, date="2017-08-01"), card("3", 2, date="2017-09-01")]
+
+    def fail(batch, step):
+        if batch == 2 and step == "mart_sales":
+            raise RuntimeError("injected failure")
+
+    with pytest.raises(StepFailed):
+        _refresh(spark, rows, [cash("9", 2, day="2017-08-01")], RETAIL_LOADS[:2], root=root, on_step=fail)
+    # Readers see only the finished load until the retry, which comes without one line and without the cash feed's.
+    assert [r.source_row_id for r in Warehouse(spark, root).read_facts("core_sales").collect()] == ["1"]
+    wh = _refresh(spark, rows[:2], [], RETAIL_LOADS[:2], root=root)
+    for table in ("core_sales", "mart_sales"):
+        assert sorted(r.source_row_id for r in wh.read_facts(table).collect()) == ["1", "2"]
+    # The withdrawn cash line is unknown again, so a later load may deliver it.
+    wh = _refresh(spark, rows[:2], [cash("9", 3, day="2018-02-01")], RETAIL_LOADS[:3], root=root)
+    assert sorted(r.source_row_id for r in wh.read_facts("mart_sales").collect()) == ["1", "2", "9"]
+
+
+def test_a_load_older_than_a_processed_one_is_refused(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    rows = [card("1", 1), card("2", 2, product_id="50"), card("3", 3, product_id="60")]
+    _refresh(spark, rows, [], [RETAIL_LOADS[0], RETAIL_LOADS[2]], root=root)
+    with pytest.raises(ValueError, match="older"):
+        _refresh(spark, rows, [], [RETAIL_LOADS[1]], root=root)
+
+
+def test_quantities_round_once_and_half_away_from_zero(spark):
+    values = {"2.4999999": 2, "2.5": 3, "-2.5": -3, "-0.4": 0, " 7 ": 7, "0.49999999999999999999999": 0, "99999999999": None, "1e3": None}
+    frame = spark.createDataFrame([(v,) for v in values], "quantity string")
+    assert {r[0]: r[1] for r in frame.select("quantity", casting._quantity("quantity")).collect()} == values

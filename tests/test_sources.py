@@ -25,8 +25,8 @@ def test_rewriting_a_load_replaces_only_its_partitions(spark):
     redo = spark.createDataFrame([("2", dt.date(2017, 3, 2), Decimal("5.00"), 2)], ddl)
     monthly_partitioned_write(redo, path)
     got = sorted((r.source_row_id, r.batch_id, r.sale_revenue) for r in spark.read.parquet(path).collect())
-    # Load 1 keeps its March row; load 2's March folder is replaced; load 2's April folder was not rewritten.
-    assert got == [("1", 1, Decimal("1.00")), ("2", 2, Decimal("5.00")), ("3", 2, Decimal("3.00"))]
+    # Load 1 keeps its March row; load 2 is replaced as a whole, with the April row it no longer has.
+    assert got == [("1", 1, Decimal("1.00")), ("2", 2, Decimal("5.00"))]
     march = partition_scan(spark, path, dt.date(2017, 3, 1))
     assert "PartitionFilters" in march._jdf.queryExecution().executedPlan().toString()
     assert march.count() == 2

@@ -105,3 +105,43 @@ def test_stage_stream_logs_each_micro_batch(spark):
     logged = spark.read.parquet(f"{root}/staged_log")
     assert logged.select("epoch").distinct().count() == 3
     assert logged.agg({"staged_rows": "sum"}).first()[0] == staged_result(spark, f"{root}/staged").count()
+
+
+def test_results_do_not_depend_on_how_arrivals_are_grouped(spark):
+    from tessera.plans.layout import Warehouse
+    from tessera.schema import RETAIL_LOADS
+    from tessera.streaming.staging import start_refresh_stream, staged_result
+
+    # One id comes twice in load 1 with different revenue, and load 1 arrives in two micro-batches.
+    files = [[card("1", 1, revenue="9.00"), card("2", 1)], [card("1", 1, revenue="2.00"), card("3", 1)], [card("4", 2, date="2017-08-01")],
+             [card("5", 1, date="2017-05-01")]]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = {"card": f"{root}/card", "cash": f"{root}/cash"}
+    for rows in files:
+        frame(spark, rows, "card").write.mode("append").parquet(landing["card"])
+        frame(spark, [], "cash").write.mode("append").parquet(landing["cash"])
+        start_monthly_revenue_stream(spark, landing, f"{root}/staged", f"{root}/state", f"{root}/ckpt").awaitTermination()
+        start_refresh_stream(spark, landing, f"{root}/wh", dict(RETAIL_LOADS), f"{root}/ckpt-wh").awaitTermination()
+    want = first_deliveries(frame(spark, [r for rows in files for r in rows], "card"), "card")
+    assert sorted(map(str, staged_result(spark, f"{root}/staged").collect())) == sorted(map(str, want.collect()))
+    assert sorted(latest_monthly_state(spark, f"{root}/state").collect()) == sorted(monthly_revenue(cast_staged_columns(want)).collect())
+    mart = Warehouse(spark, f"{root}/wh").read_facts("mart_sales").collect()
+    assert {(r.source_row_id, r.batch_id, str(r.sale_revenue)) for r in mart} == {
+        ("1", 1, "2.00"), ("2", 1, "20.00"), ("3", 1, "20.00"), ("4", 2, "20.00"), ("5", 1, "20.00")}
+
+
+def test_csv_stream_keeps_empty_strings_and_newlines(spark):
+    from tessera.sources.csv import write_text_csv
+    from tessera.streaming.staging import feed_stream
+
+    # A made-up address with a newline, and an empty e-mail.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [card("1", 1, customer_address="1 Road\nFlat 2", customer_email="", store_name=None)]
+    write_text_csv(frame(spark, rows, "card"), f"{root}/card")
+    write_text_csv(frame(spark, [cash("2", 1)], "cash"), f"{root}/cash")
+    query = (feed_stream(spark, {"card": f"{root}/card", "cash": f"{root}/cash"}, "csv").writeStream.format("memory")
+             .queryName("csv_lines").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {r.id: r for r in spark.table("csv_lines").collect()}
+    assert set(got) == {"1", "2"}
+    assert (got["1"].customer_address, got["1"].customer_email, got["1"].store_name) == ("1 Road\nFlat 2", "", None)
