@@ -32,15 +32,24 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _words(line: Column) -> Column:
+    """The hashes of a line's words, without regard to case."""
+    return F.transform(F.array_remove(F.split(F.lower(line), r"\s+"), ""), lambda word: F.xxhash64(word))
+
+
+def _starts(words: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
+
+
+def _shingle(words: Column, start: Column) -> Column:
+    return F.xxhash64(*[F.get(words, start + k) for k in range(SHINGLE_WORDS)])
+
+
 def shingles(line: Column) -> Column:
     """The distinct hashes of a line's shingles. Case and spacing don't count."""
-    def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
-
     # As the only element of an array, the words are split and hashed once for all shingles.
-    words = F.transform(F.array_remove(F.split(F.lower(line), r"\s+"), ""), lambda word: F.xxhash64(word))
-    return F.array_distinct(F.flatten(F.transform(F.array(words), hashed)))
+    found = F.transform(F.array(_words(line)), lambda words: F.transform(_starts(words), lambda i: _shingle(words, i)))
+    return F.array_distinct(F.flatten(found))
 
 
 def _exploded(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -51,7 +60,10 @@ def _exploded(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 def _rarity(lines: DataFrame) -> Column:
     """An array from a shingle's counter to its rarity class: the bit length of the count."""
-    counts = lines.select(F.explode(shingles(F.col("body"))).alias("s")).groupBy(F.pmod("s", F.lit(COUNTERS)).alias("counter")).count()
+    words = lines.select(_words(F.col("body")).alias("words"))
+    places = words.select("words", F.explode(_starts(F.col("words"))).alias("start"))
+    counter = F.pmod(_shingle(F.col("words"), F.col("start")), F.lit(COUNTERS))
+    counts = places.groupBy(counter.alias("counter")).count()
     classes = [0] * COUNTERS
     for counter, count in counts.collect():
         classes[counter] = count.bit_length()
