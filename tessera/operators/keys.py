@@ -1,11 +1,9 @@
 """Surrogate keys and unknown members.
 
 New members are numbered after the highest existing key, in natural-key order, so keys
-never move. Numbering does not funnel an unbounded set through one task: above
-``ROWS_PER_PARTITION`` members are range-partitioned and sorted by the natural key,
-checkpointed so the partition bounds stay fixed, counted per partition (one number per
-partition reaches the driver), and each row adds its partition's offset to its position
-inside the partition. Up to that bound a single sorted partition is used.
+never move. They are range-partitioned and sorted by the natural key, checkpointed so the
+partition bounds stay fixed, counted per partition (one number per partition reaches the
+driver), and each row adds its partition's offset to its position inside the partition.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from tessera.schema import LOW_DATE, MANUAL_SOURCE, OPEN_END, UNKNOWN_KEY, UNKNO
 from tessera.session import checkpoint_root
 
 # Members per range partition when numbering.
-ROWS_PER_PARTITION = 2_000_000
+ROWS_PER_PARTITION = 200_000
 
 
 def number_in_order(df: DataFrame, order: list[Column], start: int, name: str,
@@ -30,14 +28,11 @@ def number_in_order(df: DataFrame, order: list[Column], start: int, name: str,
     spark = df.sparkSession
     n = df.count() if rows is None else rows
     parts = max(1, -(-n // ROWS_PER_PARTITION))
-    if parts == 1:
-        ordered = df.repartition(1).sortWithinPartitions(*order)
-        return ordered.withColumn(name, F.lit(start).cast("long") + F.monotonically_increasing_id() + 1)
     checkpoint_root(spark)
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = dict(tagged.groupBy("_pid").count().collect())
-    offsets = [0] + list(itertools.accumulate(counts.get(p, 0) for p in range(max(counts) + 1)))
+    offsets = [0] + list(itertools.accumulate(counts.get(p, 0) for p in range(max(counts, default=-1) + 1)))
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return tagged.withColumn(name, F.lit(start).cast("long") + offset + local + 1).drop("_pid", "_mid")

@@ -8,14 +8,16 @@ line-level fact and a hot key (a house account) is combined before any shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import numeric_order
+from tessera.functions.dates import strict_date
+from tessera.functions.text import numeric_order, or_unknown
 from tessera.operators.history import version_as_of
 from tessera.operators.ranking import top_k_per_group
-from tessera.schema import MANUAL_SOURCE, UNKNOWN_KEY, UNKNOWN_TEXT
+from tessera.schema import CASH_SYSTEM, LOW_DATE, MANUAL_SOURCE, UNKNOWN_KEY, UNKNOWN_TEXT
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -172,3 +174,97 @@ def sales_as_of_customer_version(core_sales: DataFrame, core_customers: DataFram
                     F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
                     F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"),
                     F.coalesce("profit", F.lit(0)).cast(MONEY_SUM).alias("profit")))
+
+
+def returning_customers_by_load(typed: DataFrame) -> DataFrame:
+    """Customers, lines and revenue per load and feed, in total and of customers that an earlier load
+    of the same feed had brought.
+
+    Lines are first combined per customer and load, so the window sees at most one row per load of a customer."""
+    per_load = typed.filter(F.col("customer_id").isNotNull()).groupBy("source_system", "customer_id", "batch_id").agg(
+        F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
+    first = F.min("batch_id").over(Window.partitionBy("source_system", "customer_id"))
+    known = F.col("batch_id") > F.col("_first")
+
+    def revenue(value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM)
+
+    return (per_load.withColumn("_first", first).groupBy("batch_id", "source_system")
+            .agg(F.count("*").alias("customers"), F.count_if(known).alias("known_customers"),
+                 F.sum("lines").alias("lines"), F.sum(F.when(known, F.col("lines")).otherwise(0)).alias("known_lines"),
+                 revenue(F.col("revenue")).alias("revenue"), revenue(F.when(known, F.col("revenue"))).alias("known_revenue")))
+
+
+def unified_customers(typed: DataFrame) -> DataFrame:
+    """One row per customer id over both feeds, with the newest known value of each detail and all purchases.
+
+    The newest value is that of the latest line by date and id, card before cash."""
+    card = F.col("source_system") != CASH_SYSTEM
+    latest = F.struct("event_dt", "id", card.alias("card"))
+
+    def newest(value: F.Column) -> F.Column:
+        return F.max_by(value, F.when(value.isNotNull(), latest))
+
+    details = {"first_name": "customer_firstname", "last_name": "customer_surname", "gender": "customer_gender",
+               "email": "customer_email"}
+    merged = typed.filter(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("customer_src_id")).agg(
+        *[newest(F.col(column)).alias(name) for name, column in details.items()],
+        newest(strict_date("customer_birth")).alias("birth_date"),
+        F.count_if(card).alias("card_lines"), F.count_if(~card).alias("cash_lines"),
+        F.min("event_dt").alias("first_sale"), F.max("event_dt").alias("last_sale"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+    return merged.select(
+        "customer_src_id", or_unknown("first_name").alias("first_name"), or_unknown("last_name").alias("last_name"),
+        F.coalesce("birth_date", F.lit(LOW_DATE).cast("date")).alias("birth_date"), or_unknown("gender").alias("gender"),
+        or_unknown("email").alias("email"), "card_lines", "cash_lines", "first_sale", "last_sale", "revenue")
+
+
+def products_bought_together(core_sales: DataFrame, core_products: DataFrame) -> DataFrame:
+    """Every pair of products that shares a basket, with the number of such baskets and its lift.
+
+    A lift above 1 means that the products meet more often than if they were bought independently.
+    A basket's repeated products are combined before any are paired."""
+    basket = ["source_system", "sale_transaction_id"]
+    names = core_products.filter(F.col("product_id") != UNKNOWN_KEY).select("product_id", "product_src_id")
+    held = (core_sales.filter(F.col("sale_transaction_id").isNotNull() & (F.col("product_id") != UNKNOWN_KEY))
+            .select(*basket, "product_id").distinct().join(names, "product_id").select(*basket, "product_src_id"))
+    a = held.withColumnRenamed("product_src_id", "product_a")
+    b = held.withColumnRenamed("product_src_id", "product_b")
+    pairs = a.join(b, basket).filter(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
+        F.count("*").alias("baskets"))
+    single = held.groupBy("product_src_id").agg(F.count("*").cast("double").alias("n"))
+    baskets = held.agg(F.count_distinct(*basket).cast("double")).scalar()
+    return (pairs.join(single.select(F.col("product_src_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+            .join(single.select(F.col("product_src_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+            .select("product_a", "product_b", "baskets",
+                    (F.col("baskets") * baskets / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
+def flat_sales_table(table: Callable[[str], DataFrame]) -> DataFrame:
+    """The star schema as one wide table: every mart line with readable dimension and calendar attributes.
+
+    ``table`` gives a warehouse table by name. A date outside the calendar has null attributes."""
+    core_ids = table("core_customers").select(F.col("customer_id").cast("string").alias("_core_id"),
+                                              F.col("customer_src_id").alias("_feed_id")).distinct()
+    customers = table("mart_customers").join(core_ids, F.col("customer_src_id") == F.col("_core_id"), "left").select(
+        "customer_surr_id", or_unknown("_feed_id").alias("customer_src_id"), F.col("last_name").alias("customer_last_name"),
+        F.col("city_name").alias("customer_city"))
+    dimensions = {
+        "product_surr_id": table("mart_products").select("product_surr_id", "product_name", "category_name"),
+        "store_surr_id": table("mart_stores").select("store_surr_id", "store_name", F.col("address.city_name").alias("store_city")),
+        "employee_surr_id": table("mart_employees").select("employee_surr_id", F.col("last_name").alias("employee_last_name")),
+        "customer_surr_id": customers,
+        "promotion_surr_id": table("mart_promotions").select("promotion_surr_id", "promotion_name"),
+        "payment_method_surr_id": table("mart_payment_methods").select("payment_method_surr_id", "payment_method"),
+        "event_dt": table("calendar").select(
+            F.col("date_id").alias("event_dt"), F.col("date_date").alias("sale_date"),
+            F.col("date_day_of_week").alias("day_of_week"), F.col("date_year_month").alias("year_month"),
+            F.col("date_is_holiday").alias("is_holiday")),
+    }
+    lines = table("mart_sales").select("source_system", "source_row_id", *dimensions, "sale_quantity", "sale_revenue", "sale_amount")
+    for key, dimension in dimensions.items():
+        lines = lines.join(dimension, key, "left")
+    return lines.select(
+        "source_system", "source_row_id", "sale_date", "day_of_week", "year_month", "is_holiday", "product_name",
+        "category_name", "store_name", "store_city", "employee_last_name", "customer_src_id", "customer_last_name",
+        "customer_city", "promotion_name", "payment_method", "sale_quantity", "sale_revenue", "sale_amount")

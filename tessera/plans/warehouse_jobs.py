@@ -18,7 +18,7 @@ from tessera.operators.history import open_versions, version_as_of
 from tessera.operators.keys import number_in_order
 from tessera.operators import quality
 from tessera.operators.staging import with_processed_flag
-from tessera.plans import reports
+from tessera.plans import reports, user_checks
 from tessera.plans.core import CUSTOMER_TRACKED, customer_values, resolve_city
 from tessera.plans.layout import Warehouse
 from tessera.plans.refresh import STAGED_DDL, parquet_deliveries, stage_feeds, warehouse_refresh
@@ -288,8 +288,49 @@ def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return reports.approx_basket_value_quantiles(open_warehouse(spark, data_dir).table("core_sales"))
 
 
+def returning_customers_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load and feed: how many customers the warehouse already knew, and what they bought."""
+    return reports.returning_customers_by_load(open_warehouse(spark, data_dir).typed())
+
+
+def unified_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers of both feeds as one list of persons with their newest details and total purchases."""
+    return reports.unified_customers(open_warehouse(spark, data_dir).typed())
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of products that shares a basket, with its frequency and lift."""
+    w = open_warehouse(spark, data_dir)
+    return reports.products_bought_together(w.table("core_sales"), w.table("core_products"))
+
+
+def flat_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the star schema as one wide table for reporting tools, and returns it."""
+    w = open_warehouse(spark, data_dir)
+    path = scratch_folder(spark, "flat-sales")
+    flat = reports.flat_sales_table(w.table)
+    flat.write.parquet(path)
+    return spark.read.schema(flat.schema).parquet(path)
+
+
 # Checks ------------------------------------------------------------------------------------------
 
+SALES_CHECKS = [
+    ("negative_revenue", "No core line has a revenue below 0.", "SELECT * FROM {core_sales} WHERE sale_revenue < 0"),
+    ("unknown_product", "Every mart line names a known product.", "SELECT * FROM {mart_sales} WHERE product_surr_id = -1"),
+    ("profit_mismatch", "The profit is the revenue less the cost of all units.",
+     "SELECT * FROM {core_sales} WHERE sale_amount <> sale_revenue - sale_cost * sale_quantity"),
+    ("missing_table", "A check of a table that is not there yet.", "SELECT * FROM {no_such_table}"),
+]
+
+
+def run_user_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers four checks of the sale lines, runs all registered checks and returns their verdicts."""
+    w = open_warehouse(spark, data_dir)
+    user_checks.register_checks(w.wh, SALES_CHECKS)
+    return user_checks.run_checks(w.wh, w.table)
+
+
 MART_GRAIN = ["product_surr_id", "customer_surr_id", "store_surr_id", "employee_surr_id", "promotion_surr_id",
               "payment_method_surr_id", "event_dt"]
 MART_UNIQUE = MART_GRAIN + ["sale_transaction_id"]
