@@ -11,6 +11,7 @@ place from its number among the pieces of its length.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -113,6 +114,12 @@ def plan_sequences(histogram: np.ndarray, window: int = WINDOW) -> list[tuple[li
         if repeats > 0:
             patterns.append((pattern, repeats))
             np.subtract.at(left, pattern, repeats)
+    return patterns + fill_greedily(left, window)
+
+
+def fill_greedily(histogram: np.ndarray, window: int) -> list[tuple[list[int], int]]:
+    """Patterns for all pieces of a histogram: always the longest piece that still fits."""
+    left, patterns = histogram.astype(np.int64).copy(), []
     while left.any():
         pattern, free, room = [], left.copy(), window
         while len(fitting := np.flatnonzero(free[:room + 1])):
@@ -140,17 +147,19 @@ def _places(patterns: list[tuple[list[int], int]], histogram: np.ndarray, window
     return first, place
 
 
-def pack_pieces(pieces: DataFrame, order: list[str], window: int = WINDOW) -> DataFrame:
+def pack_pieces(pieces: DataFrame, order: list[str], window: int = WINDOW,
+                plan: Callable[[np.ndarray, int], list[tuple[list[int], int]]] = plan_sequences) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``window``.
 
-    ``order`` names columns that tell pieces apart; equal ones are interchangeable. Pieces are
-    stored once and pass a shuffle with all their columns."""
+    ``order`` names columns that tell pieces apart; equal ones are interchangeable. ``plan`` turns
+    the histogram of lengths into patterns. Pieces are stored once and pass a shuffle with all their
+    columns."""
     checkpoint_root(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset").checkpoint()
     histogram = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         histogram[row["length"]] = row["count"]
-    first, place = _places(plan_sequences(histogram, window), histogram, window)
+    first, place = _places(plan(histogram, window), histogram, window)
     lower = np.concatenate(([0], np.cumsum(histogram)[:-1]))
 
     @F.arrow_udf("long")

@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, mixing, neighbours, packing, quality, sharding, simhash, toxicity
+from tessera.llm import best_fit, digests, line_dedup, mixing, neighbours, packing, prefix_tree, quality, repetition, sharding, simhash, toxicity
 from tessera.sources.tables import read_table
 
 SHARDS = 24
 NEIGHBOURS = 5
 TOXIC_SCORE = 0.7
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def vocabulary_path() -> str:
@@ -77,3 +78,32 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its group of near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_in_fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, whole if it fits, with its place in as few sequences of at most 4096 tokens as possible."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), encoding="utf-8") as f:
+        pieces = best_fit.cut_long_documents(read_table(spark, data_dir, "documents"), f.read())
+    digests_of = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return best_fit.pack_best_fit(digests_of, order=digests_of.columns).select(*digests_of.columns, "sequence_id", "offset")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, and a digest of the ids of those that end there."""
+    blocks = prefix_tree.conversation_blocks(turns, conversations)
+    ends = digests.list_digests(prefix_tree.last_nodes(blocks), "node", "conv")
+    return prefix_tree.prefix_tree(blocks).join(ends, "node", "left").select(
+        F.col("first").alias("conv_id"), "depth", F.col("parent_first").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("digest", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
+def repetitive_documents(documents: DataFrame) -> DataFrame:
+    """How often every document repeats itself, its longest run, and digests of all runs and of the text without them."""
+    found = repetition.find_repetition(documents)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("n"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumn("longest", longest)
+    length = -F.col("longest.n")
+    return best.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), "longest.period",
+                       F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
