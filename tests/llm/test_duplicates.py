@@ -14,7 +14,7 @@ from tessera.llm.components import connected_components
 
 def _set(line: str) -> frozenset:
     words = line.lower().split()
-    return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
+    return frozenset((word, words[:i].count(word)) for i, word in enumerate(words))
 
 
 def _repeated(rows) -> dict:
