@@ -8,7 +8,7 @@ paired with each other. Between classes:
 * words are ordered by rarity, from counts over all lines;
 * matching sets share one of their rarest words (prefix filter), have similar sizes (length
   filter), and few words before the shared one (positional filter);
-* a 64-bit sketch of each set says at least how many words two sets differ in;
+* a sketch of each set, of 64 or 128 bits, says at least how many words two sets differ in;
 * the pairs that remain are verified on their full sets.
 
 A line is first held against the earliest one with which it shares a word. Only where that pair
@@ -21,28 +21,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import scratch_folder
 
 SIMILARITY = 0.8
 # A word's lower bits, below its rarity class.
 WORD_BITS = 56
 # Counters for the words of a corpus: about one per document, as long as tasks can hold them.
 LEAST_COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 20
+# What the index knows of a line.
+ENTRY = ["doc", "line", "size", "place", "sketch", "half"]
+# Lines with more words have a sketch of 128 bits.
+LONG_LINE = 96
 BLANKS = "\t\x0b\x0c\r"
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared folder: smaller than a checkpoint, and of known size to the planner."""
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _words(text: Column) -> Column:
+def _words(text: Column, blanks: str = BLANKS) -> Column:
     """A text's words, among them empty ones."""
-    return F.split(F.lower(F.translate(text, BLANKS, " " * len(BLANKS))), " ")
+    for blank in blanks:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(F.lower(text), " ")
 
 
 def _rarity(texts: DataFrame, counters: int) -> Column:
     """An array from a word's counter to its rarity class: the bit length of the count."""
-    words = texts.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word")).filter("word != ''")
+    words = texts.select(F.explode(_words(F.col("text"), BLANKS + "\n")).alias("word")).filter("word != ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(counters - 1)).alias("counter")).count()
     classes = [0] * counters
     for counter, count in counts.collect():
@@ -59,24 +72,41 @@ def _ranked(line: Column, rarity: Column, counters: int) -> Column:
     return F.sort_array(F.transform(F.array_remove(_words(line), ""), rank))
 
 
-def _sketch(ranked: Column) -> Column:
-    """64 bits, of which each word turns over one."""
-    return F.aggregate(ranked, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+def _sketch(ranked: Column, half: int | None) -> Column:
+    """64 bits, of which each word turns over one; only words of one ``half``, unless it is None."""
+    words = ranked if half is None else F.filter(ranked, lambda word: word.bitwiseAND(F.lit(64)) == 64 * half)
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def _prefix(ranked: Column, size: Column) -> Column:
+    """The rare words of which matching lines share one, as numbers; 0 for those that occur once in all lines."""
+    rare = F.array_distinct(F.slice(ranked, F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1))
+    return F.transform(rare, lambda word: F.when(F.shiftright(word, WORD_BITS) > 1, word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).otherwise(0))
+
+
 def _least_overlap(left: Column, right: Column) -> Column:
     """Words that sets of these sizes share if they match."""
     return F.ceil((left + right) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
+def _differing(x: str, y: str) -> Column:
+    """How many bits of two sketches differ. Long lines have two halves, whose sum is what a short line's sketch shows."""
+    first = F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch"))
+    second = F.col(f"{x}.half").bitwiseXOR(F.col(f"{y}.half"))
+    both = (F.col(f"{x}.size") > LONG_LINE) & (F.col(f"{y}.size") > LONG_LINE)
+    return F.when(both, F.bit_count(first) + F.bit_count(second)).otherwise(F.bit_count(first.bitwiseXOR(second)))
+
+
 def _may_match(x: str, y: str) -> Column:
-    """Whether two index entries of one word pass the length, positional and sketch filters."""
+    """Whether two index entries of one word pass the length, positional and sketch filters.
+
+    Of matching sets, the smaller has four fifths of the larger one's size at least, and all words in
+    which they differ are a ninth of both at most."""
     left, right = F.col(f"{x}.size"), F.col(f"{y}.size")
-    unshared = left + right - 2 * _least_overlap(left, right)
-    return ((F.least(left, right) >= F.greatest(left, right) * SIMILARITY - 1e-9)
-            & (F.col(f"{x}.place") + F.col(f"{y}.place") <= unshared)
-            & (F.bit_count(F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch"))) <= unshared))
+    return ((5 * F.least(left, right) >= 4 * F.greatest(left, right))
+            & (9 * (F.col(f"{x}.place") + F.col(f"{y}.place")) <= left + right)
+            & (9 * _differing(x, y) <= left + right))
 
 
 def _at(side: str) -> Column:
@@ -84,32 +114,32 @@ def _at(side: str) -> Column:
 
 
 def _index(classes: DataFrame) -> DataFrame:
-    """One entry per line class and rare word. Words that occur once in all lines can't be shared."""
-    entries = classes.select("doc", "line", "size", "sketch", F.posexplode("prefix").alias("place", "word"))
-    return entries.filter(F.shiftright("word", WORD_BITS) > 1).withColumn("word", F.col("word").bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    """One entry per line class and rare word."""
+    # Joins add these conditions to one side only, which then could not share the other's shuffle.
+    classes = classes.filter("size IS NOT NULL AND sketch IS NOT NULL AND half IS NOT NULL")
+    return classes.select("doc", "line", "size", "sketch", "half", F.posexplode("prefix").alias("place", "word")).filter("word != 0")
 
 
 def _first_pairs(classes: DataFrame) -> DataFrame:
     """Pairs of lines, ``a`` before ``b``, that pass all filters.
 
     Where ``b`` passes them with the earliest line that has the word, later ones are left out (``only`` is set)."""
-    entry = ["doc", "line", "size", "place", "sketch"]
     index = _index(classes)
-    earliest = F.first(F.struct(*entry)).over(Window.partitionBy("word").orderBy("doc", "line"))
-    led = index.select("word", F.struct(*entry).alias("y"), earliest.alias("x"))
-    led = led.filter(_at("x") != _at("y")).withColumn("meets", _may_match("x", "y"))
-    near = led.filter("meets").select(_at("x").alias("a"), _at("y").alias("b"), F.lit(True).alias("only"))
-    others = index.select("word", F.struct(*entry).alias("x"))
-    rest = led.filter(~F.col("meets")).select("word", "y").join(others, "word").filter((_at("x") < _at("y")) & _may_match("x", "y"))
+    # Both sides of the join keep the index as it is, so that it is shuffled once.
+    whole = Window.partitionBy("word").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    led = index.withColumns({f"first_{c}": F.first(c).over(whole) for c in ENTRY}).select(
+        "word", F.struct(*ENTRY).alias("y"), F.struct(*[F.col(f"first_{c}").alias(c) for c in ENTRY]).alias("x"))
+    led = led.filter(_at("x") != _at("y"))
+    near = led.filter(_may_match("x", "y")).select(_at("x").alias("a"), _at("y").alias("b"), F.lit(True).alias("only"))
+    rest = led.filter(~_may_match("x", "y")).select("word", "y").join(index.alias("x"), "word").filter(_may_match("x", "y") & (_at("x") < _at("y")))
     pairs = near.union(rest.select(_at("x").alias("a"), _at("y").alias("b"), F.lit(False).alias("only")))
     return pairs.groupBy("a", "b").agg(F.max("only").alias("only"))
 
 
 def _later_pairs(classes: DataFrame, lines: DataFrame) -> DataFrame:
     """All pairs that pass the filters, for the given lines ``b``."""
-    index = _index(classes)
-    asked = index.join(lines.select("b.doc", "b.line"), ["doc", "line"], "left_semi")
-    return (index.alias("x").join(asked.alias("y"), "word").filter((_at("x") < _at("y")) & _may_match("x", "y"))
+    asked = _stored(_index(classes.join(lines.select("b.doc", "b.line"), ["doc", "line"], "left_semi")), "asked-lines")
+    return (_index(classes).alias("x").join(asked.alias("y"), "word").filter(_may_match("x", "y") & (_at("x") < _at("y")))
             .select(_at("x").alias("a"), _at("y").alias("b")).distinct())
 
 
@@ -130,7 +160,7 @@ def _matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     by_doc = wanted.groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_set("at.line").alias("_lines"))
     held = documents.join(by_doc, F.col("doc").eqNullSafe(F.col("_doc"))).select("doc", _lines(F.col("text")).alias("body"), F.explode("_lines").alias("line"))
     words = held.select(F.struct("doc", "line").alias("at"), F.sort_array(F.array_remove(_words(F.get("body", F.col("line"))), "")).alias("words"))
-    sets = words.select("at", _numbered(F.col("words")).alias("set")).dropDuplicates(["at"]).checkpoint()
+    sets = words.select("at", _numbered(F.col("words")).alias("set")).dropDuplicates(["at"])
     a = sets.select(F.col("at").alias("a"), F.col("set").alias("set_a"))
     b = sets.select(F.col("at").alias("b"), F.col("set").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -143,7 +173,6 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Blank lines never match. Rows that agree in key and text count as one document; different texts
     under one key are refused."""
-    checkpoint_root(documents.sparkSession)
     documents = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     held = documents.groupBy("doc").agg(F.min(F.xxhash64("text")).alias("least"), F.max(F.xxhash64("text")).alias("most"))
     count, clash = held.agg(F.count("*"), F.count(F.when(F.col("least") != F.col("most"), 1))).first()
@@ -154,21 +183,23 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     ranked = (documents.select("doc", F.posexplode(_lines(F.col("text"))).alias("line", "body"))
               .select("doc", "line", _ranked(F.col("body"), rarity, counters).alias("ranked")))
     size = F.size("ranked")
-    placed = ranked.filter(size > 0).select(
-        "doc", "line", F.xxhash64("ranked").alias("class"), size.alias("size"), _sketch(F.col("ranked")).alias("sketch"),
-        F.array_distinct(F.slice("ranked", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1)).alias("prefix")).checkpoint()
-    classes = (placed.groupBy("class").agg(F.min(F.struct("doc", "line", "size", "sketch", "prefix")).alias("first"))
-               .select("class", "first.*").checkpoint())
-    pairs = _first_pairs(classes).checkpoint()
-    matched = _matching(pairs, documents).checkpoint()
+    placed = _stored(ranked.select(
+        "doc", "line", F.xxhash64("ranked").alias("class"), size.alias("size"),
+        F.when(size > LONG_LINE, _sketch(F.col("ranked"), 0)).otherwise(_sketch(F.col("ranked"), None)).alias("sketch"),
+        F.when(size > LONG_LINE, _sketch(F.col("ranked"), 1)).otherwise(F.lit(0).cast("long")).alias("half"),
+        _prefix(F.col("ranked"), size).alias("prefix")), "lines").filter("size > 0")
+    classes = _stored(placed.groupBy("class").agg(F.min(F.struct("doc", "line", "size", "sketch", "half", "prefix")).alias("first"))
+                      .select("class", "first.*"), "line-classes")
+    pairs = _stored(_first_pairs(classes), "line-pairs")
+    matched = _stored(_matching(pairs, documents), "matched-lines")
     # A line whose earliest candidate failed may match one that was left out for it.
-    unsure = pairs.filter("only").select("b").distinct().join(matched, "b", "left_anti").checkpoint()
-    later = matched.union(_matching(_later_pairs(classes, unsure), documents))
+    unsure = _stored(pairs.filter("only").select("b").distinct().join(matched, "b", "left_anti"), "unsure-lines")
+    later = matched.union(_matching(_stored(_later_pairs(classes, unsure), "later-pairs"), documents))
     fate = classes.select("class", F.struct("doc", "line").alias("first")).join(
         later.select(F.col("b").alias("first"), F.lit(True).alias("later")).distinct(), "first", "left")
     gone = placed.select("doc", "line", "class").join(fate, "class").filter(
         F.col("later").isNotNull() | (F.struct("doc", "line") != F.col("first")))
-    return gone.groupBy("doc").agg(F.collect_set("line").alias("removed"))
+    return _stored(gone.groupBy("doc").agg(F.collect_set("line").alias("removed")), "removed-lines")
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
