@@ -10,7 +10,8 @@ place from its number among the pieces of its length.
 
 from __future__ import annotations
 
-import base64
+import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -19,8 +20,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.numbering import number_within
+from tessera.llm.word_tokens import byte_letters
 from tessera.session import checkpoint_root
 
 WINDOW = 1024
@@ -30,33 +33,49 @@ COPIES = 8
 END = 0
 # How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of white space overflow that pattern's memory. Texts with one take the slower library.
+LONG_BLANK = re.compile(r"\s{100000}")
 # Pieces handed back to Spark at once.
 BATCH_PIECES = 4096
 PIECES = "start long, length long, doc_tokens long, ids binary"
 
 
+class _ByteTokens:
+    """Tokenises texts with the byte-level vocabulary of a ``tokenizers`` file, given as text."""
+
+    def __init__(self, vocabulary: str):
+        self.library = Tokenizer.from_str(vocabulary)
+        letters, special = byte_letters(), {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in self.library.get_vocab(with_added_tokens=False).items() if token not in special}
+        self.quick = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) >= 100_000 and LONG_BLANK.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.quick.encode_to_numpy(text, allowed_special="all")
+
+
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={"<|endoftext|>": len(merges)})
+def _byte_tokens(vocabulary: str) -> _ByteTokens:
+    return _ByteTokens(vocabulary)
 
 
-def cut_documents(documents: DataFrame, ranks_path: str, window: int = WINDOW, key: str = "doc_id",
+def cut_documents(documents: DataFrame, vocabulary_path: str, window: int = WINDOW, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Tokenises documents and cuts them: the key, ``start``, ``length``, ``doc_tokens`` and ``ids`` per piece.
 
-    ``ranks_path`` is a byte-level vocabulary's rank file, read once and sent along. ``ids`` holds
+    ``vocabulary_path`` is a ``tokenizers`` file of a byte-level vocabulary, read once and sent along. ``ids`` holds
     little-endian unsigned 32-bit numbers. Every document ends with one ``END``, so an empty or null
     text is one piece of one id."""
-    with open(ranks_path, "rb") as f:
-        ranks = f.read()
+    with open(vocabulary_path, encoding="utf-8") as f:
+        vocabulary = f.read()
 
     def pieces(batches):
-        encode = _encoding(ranks).encode_to_numpy
+        encode = _byte_tokens(vocabulary).encode
         for batch in batches:
             rows: list[tuple] = []
             for doc, body in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(body.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(body.as_py() or ""), END).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append((doc.as_py(), start, len(piece), len(ids), piece.tobytes()))

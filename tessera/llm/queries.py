@@ -13,12 +13,12 @@ from tessera.sources.tables import read_table
 SHARDS = 24
 NEIGHBOURS = 5
 TOXIC_SCORE = 0.7
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def vocabulary_path() -> str:
-    """The rank file of the byte-level vocabulary, in the folder that TOKENIZER_DIR names."""
+    """The file of the byte-level vocabulary, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 

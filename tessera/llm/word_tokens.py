@@ -26,7 +26,7 @@ LATIN = "^[\x00-\x7fÀ-ÖØ-öø-įĲ-ňŊ-ž]*$"
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^\t-\r a-z0-9ß-öø-ž]+| ")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one after U+0100."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     hidden = [b for b in range(256) if b not in shown]
@@ -41,7 +41,7 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.exact = Tokenizer.from_str(vocabulary)
         self.special = [t["content"] for t in json.loads(vocabulary)["added_tokens"]]
-        letters = _byte_letters()
+        letters = byte_letters()
         # Ids follow the order of merges, so they serve as ranks. A line end closes a word: no word holds one.
         ranks = {bytes(letters[c] for c in token.removesuffix(WORD_END)) + b"\n" * token.endswith(WORD_END): i
                  for token, i in self.exact.get_vocab(with_added_tokens=False).items() if token not in self.special}

@@ -63,6 +63,7 @@ def test_mixing_odd_tables(documents, nothing):
 
 def test_packed_tokens_give_back_every_text(spark, texts, nothing):
     rows = [r for r in texts if r[0] is not None][:-1] + [(48, "with <|endoftext|> inside\t \n  and    spaces", "s", 1)]
+    rows += [(49, " " * 1_200_000 + "x" + "\n" * 1_100_000, "s", 1), (50, "a" * 1_000_000, "s", 1)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     packed = packing.pack_pieces(packing.cut_documents(documents, vocabulary_path()), order=["doc_id", "start"])
     found = packing.sequences(packed).collect()
