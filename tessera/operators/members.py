@@ -43,13 +43,21 @@ def kept(df: DataFrame):
         df.unpersist()
 
 
-def number_new_members(new: DataFrame, current: DataFrame | None, id_col: str,
-                       order: list[Column]) -> tuple[DataFrame, int]:
-    """New members numbered after the highest id of ``current``; returns them and their count."""
+def number_new_members(new: DataFrame, current: DataFrame | None, id_col: str, order: list[Column],
+                       before: DataFrame | None = None, keys: list[str] | None = None) -> tuple[DataFrame, int]:
+    """New members numbered after the highest id of ``current``; returns them and their count.
+
+    ``before`` is an earlier numbering: members that it holds, by ``keys``, get the same ids again,
+    and no other member gets one of its ids."""
     n = new.count()
     if n == 0:
         return new.withColumn(id_col, F.lit(None).cast("long")).limit(0), 0
-    return number_in_order(new, order, max_key(current, id_col), id_col, rows=n), n
+    if before is None:
+        return number_in_order(new, order, max_key(current, id_col), id_col, rows=n), n
+    same = new.join(before.select(*keys, id_col).distinct(), keys, "left")
+    others = number_in_order(same.filter(F.col(id_col).isNull()).drop(id_col), order,
+                             max(max_key(current, id_col), max_key(before, id_col)), id_col)
+    return same.filter(F.col(id_col).isNotNull()).unionByName(others), n
 
 
 def insert_new_members(current: DataFrame | None, incoming: DataFrame, keys: list[str], id_col: str,

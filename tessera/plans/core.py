@@ -57,7 +57,7 @@ def _insert_only(ctx: LoadContext, table: str, id_col: str, src_col: str, incomi
     # The new members feed both the count and the write, so they are computed once.
     with kept(anti_join_new_keys(incoming, current, keys)) as candidates:
         new, n = number_new_members(candidates, current, id_col,
-                                    order or natural_order("source_system", src_col))
+                                    order or natural_order("source_system", src_col), ctx.numbered_before(table), keys)
         rows = new.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in cols])
         if n:
             ctx.publish(table, current.select(*cols).unionByName(rows))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import date_key
 from tessera.functions.ratios import safe_divide
 from tessera.operators.lookups import address_struct, anti_join_new_keys, flatten_hierarchy, resolve_parent_key
-from tessera.operators.keys import max_key, number_in_order, unknown_member
+from tessera.operators.keys import unknown_member
 from tessera.operators.members import kept, merge_scd1, number_new_members
 from tessera.plans.layout import LoadContext
 from tessera.plans.tables import schema_of, table_ddl
@@ -43,7 +43,7 @@ def _publish_members(ctx: LoadContext, table: str, surr: str, src: str, members:
     audit = {"source_system": F.lit(CORE_SYSTEM), "source_entity": F.lit(entity),
              "ta_insert_dt": _lit_date(ctx.load_date), "ta_update_dt": _lit_date(ctx.load_date)}
     with kept(anti_join_new_keys(members, current, [src])) as candidates:
-        new, n = number_new_members(candidates, current, surr, [F.col(order_col)])
+        new, n = number_new_members(candidates, current, surr, [F.col(order_col)], ctx.numbered_before(table), [src])
         rows = new.select(*[audit[c].alias(c) if c in audit else F.col(c) for c in cols])
         if n:
             ctx.publish(table, current.select(*cols).unionByName(rows))
@@ -137,8 +137,8 @@ def mart_customers(ctx: LoadContext) -> int:
         state = previous.filter(F.col("customer_surr_id") == UNKNOWN_KEY).select(*cols).unionByName(
             joined.filter(~is_new).select(*cols))
         if n:
-            new = number_in_order(joined.filter(is_new), [F.col("_core_id"), F.col("start_dt")],
-                                  max_key(previous, "customer_surr_id"), "customer_surr_id", rows=n)
+            new, _ = number_new_members(joined.filter(is_new).drop("customer_surr_id"), previous, "customer_surr_id",
+                                        [F.col("_core_id"), F.col("start_dt")], ctx.numbered_before(table), keys)
             state = state.unionByName(new.select(*cols))
         ctx.publish(table, state)
     finally:

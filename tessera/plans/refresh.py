@@ -1,13 +1,13 @@
 """The warehouse refresh: stage, type, load the core, publish the mart, mark, load by load.
 
-Loads run in batch-id order. A load that is already marked processed is a replay: its
-steps are logged with 0 affected rows and nothing is written. A load that stopped midway
-is simply run again: every step rewrites all of its own outputs for that load, and the load
-is marked processed as its last step. A load older than a processed one is refused, because
-later loads build on the state it would change; ``again_from`` applies it and all later ones
-anew. Each step
-appends one row per load to the audit log with its row count, duration and outcome; a
-failing step is logged and stops the run.
+Loads run in batch-id order. A load that is already processed is a replay: its steps are logged
+with 0 affected rows and nothing is written. A load that stopped midway is simply run again:
+every step rewrites all of its own outputs for that load, and the load is marked processed as
+its last step. A load older than a processed one is refused, because later loads build on the
+state it would change; ``again_from`` applies it and all later ones anew. Readers keep the old
+state until all of them are done. If such a replacement stops midway, the next refresh goes on
+with it. Each step appends one row per load to the audit log with its row count, duration and
+outcome; a failing step is logged and stops the run.
 """
 
 from __future__ import annotations
@@ -163,21 +163,29 @@ def _loader(ctx: LoadContext, name: str) -> Callable[[], tuple]:
 
 def warehouse_refresh(spark: SparkSession, root: str, deliveries: Deliveries,
                       loads: list[tuple[int, _dt.date]] = RETAIL_LOADS,
-                      on_step: Callable[[int, str], None] | None = None, again_from: int | None = None) -> Warehouse:
+                      on_step: Callable[[int, str], None] | None = None, again_from: int | None = None,
+                      keep_keys: bool = True) -> Warehouse:
     """Refreshes the warehouse at ``root`` for each (load id, load date), in load order.
 
-    Loads from ``again_from`` on are applied anew; ``loads`` must then hold every processed one of them."""
+    Loads from ``again_from`` on are applied anew; ``loads`` must then hold every processed one of them.
+    Their members keep the surrogate keys they had, unless ``keep_keys`` is off: then keys are those of
+    a warehouse that only saw the new deliveries."""
     with ThreadPoolExecutor(max_workers=max(len(w) for w in WAVES)) as pool:
-        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool), again_from)
+        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool), again_from, keep_keys)
 
 
 def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads: list[tuple[int, _dt.date]],
-             run: _Run, again_from: int | None) -> Warehouse:
+             run: _Run, again_from: int | None, keep_keys: bool) -> Warehouse:
+    if again_from is None:
+        again_from = wh.open_replacement()
+    # Loads that are to be applied anew before readers see any of them.
+    withdrawn = {b for b in wh.processed_loads() if again_from is not None and b >= again_from}
+    if missing := withdrawn - {b for b, _ in loads}:
+        raise ValueError(f"loads {sorted(missing)} build on load {again_from} and must be applied again with it")
+    replaced = Warehouse(spark, wh.root) if withdrawn and keep_keys else None
+    if withdrawn:
+        wh.start_replacement(again_from)
     done = set(wh.processed_loads())
-    if again_from is not None:
-        if missing := {b for b in done if b >= again_from} - {b for b, _ in loads}:
-            raise ValueError(f"loads {sorted(missing)} build on load {again_from} and must be applied again with it")
-        done = {b for b in done if b < again_from}
     for batch, load_date in sorted(loads):
         if batch not in done and done and batch < max(done):
             raise ValueError(f"load {batch} is older than the processed load {max(done)}")
@@ -189,7 +197,7 @@ def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads:
         # The state a load builds on is the latest processed load before it, whether or not
         # that load is part of this run.
         earlier = [b for b in done if b < batch]
-        ctx = LoadContext(wh, batch, load_date, max(earlier) if earlier else None)
+        ctx = LoadContext(wh, batch, load_date, max(earlier) if earlier else None, replaced=replaced)
 
         staged_rows = []
 
@@ -202,9 +210,10 @@ def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads:
             return staged, n_refused + n_rejected, f"{detail},refused={n_refused},rejected={n_rejected}"
 
         def mark():
-            wh.record_snapshots(batch, ctx.held)
-            wh.mark_processed(batch, load_date)
-            return staged_rows[0], 0
+            wh.finish_load(batch, load_date, ctx.held)
+            if withdrawn <= set(wh.processed_loads()):
+                wh.publish_state()
+            return staged_rows[0], 0, f"replaces load {batch}" if batch in withdrawn else None
 
         run.wave(batch, [("stage_feeds", staging)])
         for wave in WAVES:

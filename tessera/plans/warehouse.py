@@ -39,7 +39,7 @@ class RetailWarehouse:
         self.root = root
         self.wh = Warehouse(spark, self.root)
         if not {b for b, _ in RETAIL_LOADS} <= set(self.wh.processed_loads()):
-            warehouse_refresh(spark, self.root, parquet_deliveries(spark, data_dir), RETAIL_LOADS)
+            self.wh = warehouse_refresh(spark, self.root, parquet_deliveries(spark, data_dir), RETAIL_LOADS)
         self.load = final_load(self.wh)
 
     def _build(self, own: str) -> None:

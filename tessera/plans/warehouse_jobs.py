@@ -27,7 +27,6 @@ from tessera.plans.warehouse import open_warehouse
 from tessera.schema import OPEN_END, RETAIL_LOADS, UNKNOWN_KEY, UNKNOWN_TEXT
 from tessera.session import prepare, scratch_folder
 from tessera.sources.partitioned import monthly_partitioned_write as write_by_month
-from tessera.sources.partitioned import partition_scan as scan_month
 from tessera.sources.partitioned import partitions_written
 
 
@@ -215,7 +214,7 @@ def monthly_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_scan(spark: SparkSession, data_dir: str, month: _dt.date = _dt.date(2018, 3, 1)) -> DataFrame:
     """The core lines of one month, read from the month-partitioned fact."""
     w = open_warehouse(spark, data_dir)
-    return scan_month(spark, w.wh.path("core_sales"), month, schema_of(CORE_SALES)).select(
+    return w.wh.read_facts("core_sales").filter(F.col("event_month") == F.lit(month)).select(
         "source_system", "source_row_id", "batch_id", "event_dt", "sale_revenue")
 
 

@@ -176,7 +176,8 @@ def start_refresh_stream(spark: SparkSession, landing: dict[str, str], warehouse
             return {feed: feed_shape(rows.filter(F.col("source_system") == system), feed)
                     for feed, (system, _, _) in FEEDS.items()}
 
-        warehouse_refresh(spark, warehouse_root, deliveries, [(b, load_dates[b]) for b in loads], on_step, again_from=first)
+        warehouse_refresh(spark, warehouse_root, deliveries, [(b, load_dates[b]) for b in loads], on_step,
+                          again_from=first, keep_keys=False)
 
     return (feed_stream(spark, landing, fmt).writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -239,3 +239,34 @@ def test_quantities_round_once_and_half_away_from_zero(spark):
     values = {"2.4999999": 2, "2.5": 3, "-2.5": -3, "-0.4": 0, " 7 ": 7, "0.49999999999999999999999": 0, "99999999999": None, "1e3": None}
     frame = spark.createDataFrame([(v,) for v in values], "quantity string")
     assert {r[0]: r[1] for r in frame.select("quantity", casting._quantity("quantity")).collect()} == values
+
+
+def test_a_replacement_shows_as_a_whole_and_is_finished_by_a_plain_restart(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
+    rows = [card("1", 1), card("2", 2, date="2017-08-01", product_id="50"), card("3", 2, date="2017-08-02", product_id="60", customer_id="11"),
+            card("4", 3, date="2018-02-01", product_id="60")]
+    old = _refresh(spark, rows, [], RETAIL_LOADS[:3], root=root)
+    before = _state(old, 3)
+    keys = {r.product_src_id: r.product_id for r in old.read_snapshot("core_products", 3).collect()}
+    surrogates = {r.product_src_id: r.product_surr_id for r in old.read_snapshot("mart_products", 3).collect()}
+    corrected = [rows[0], rows[2], rows[3], card("5", 2, date="2017-08-03", product_id="70")]
+
+    def fail(batch, step):
+        if (batch, step) == (3, "mart_sales"):
+            raise RuntimeError("injected failure")
+
+    with pytest.raises(StepFailed):
+        warehouse_refresh(spark, root, deliveries(spark, corrected, []), RETAIL_LOADS[:3], fail, again_from=2)
+    assert _state(Warehouse(spark, root), 3) == before
+    _refresh(spark, corrected, [], RETAIL_LOADS[:3], root=root)
+    wh = Warehouse(spark, root)
+    for table in ("core_sales", "mart_sales"):
+        assert sorted(r.source_row_id for r in wh.read_facts(table).collect()) == ["1", "3", "4", "5"]
+    assert {r.id for r in wh.read_lines("staging", STAGED_DDL).collect()} == {"1", "3", "4", "5"}
+    # Members seen before keep their keys; the withdrawn product's key isn't given away.
+    now = {r.product_src_id: r.product_id for r in wh.read_snapshot("core_products", 3).collect()}
+    assert now == {k: v for k, v in keys.items() if k != "50"} | {"70": max(keys.values()) + 1}
+    marts = {r.product_src_id: r.product_surr_id for r in wh.read_snapshot("mart_products", 3).collect()}
+    assert all(surrogates.get(k, v) == v for k, v in marts.items())
+    named = wh.read_log().filter(F.col("detail").startswith("replaces")).select("batch_id").distinct().collect()
+    assert sorted(r.batch_id for r in named) == [2, 3]
