@@ -157,7 +157,8 @@ def _numbered(words: Column) -> Column:
 def _matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The lines ``b`` of pairs whose full sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("at")).union(pairs.select(F.col("b").alias("at"))).distinct()
-    by_doc = wanted.groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_set("at.line").alias("_lines"))
+    # Once stored, the line numbers are sent to the texts as long as they are few, and not the other way round.
+    by_doc = _stored(wanted.groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_set("at.line").alias("_lines")), "wanted-lines")
     held = documents.join(by_doc, F.col("doc").eqNullSafe(F.col("_doc"))).select("doc", _lines(F.col("text")).alias("body"), F.explode("_lines").alias("line"))
     words = held.select(F.struct("doc", "line").alias("at"), F.sort_array(F.array_remove(_words(F.get("body", F.col("line"))), "")).alias("words"))
     sets = words.select("at", _numbered(F.col("words")).alias("set")).dropDuplicates(["at"])
