@@ -57,7 +57,7 @@ def semi_join_known_keys(incoming: DataFrame, target: DataFrame, keys: list[str]
     def norm(df: DataFrame, prefix: str) -> list[Column]:
         return [(F.lower(F.col(k)) if k in case_insensitive else F.col(k)).alias(f"{prefix}{k}") for k in keys]
     left = incoming.select("*", *norm(incoming, "_sj_l_"))
-    right = target.select(*norm(target, "_sj_r_")).distinct()
+    right = target.select(*norm(target, "_sj_r_"))
     cond = [F.col(f"_sj_l_{k}") == F.col(f"_sj_r_{k}") for k in keys]
     return left.join(right, cond, "left_semi").drop(*[f"_sj_l_{k}" for k in keys])
 

@@ -25,6 +25,8 @@ from tessera.session import path_exists, read_parquet_or_none
 
 STATE = "load int, version int, load_date date, marked_at timestamp, snapshots map<string,string>"
 REPLACEMENT = "first_load int"
+# Lines that a load changed, with the load that first brought them and how often they changed.
+CORRECTIONS = "source_system string, id string, first_batch_id int, corrections int, batch_id int"
 
 
 def observed(observation: Observation) -> dict | None:
@@ -131,7 +133,8 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         wanted = self.processed_loads() if loads is None else loads
         columns = [c for c in schema.fieldNames() if c not in ("event_month", "batch_id")]
-        return df.filter(self._current() & F.col("batch_id").isin(wanted)).select(*columns, "event_month", "batch_id")
+        facts = df.filter(self._current() & F.col("batch_id").isin(wanted)).select(*columns, "event_month", "batch_id")
+        return self.without_corrected(facts, "source_row_id")
 
     def write_facts(self, table: str, load: int, df: DataFrame) -> int:
         """Writes one load's facts by sale month in place of all it wrote before; returns rows."""
@@ -166,6 +169,19 @@ class Warehouse:
         df = df.filter(self._current()).drop("version")
         return df if batches is None else df.filter(F.col("batch_id").isin(list(batches)))
 
+    def without_corrected(self, lines: DataFrame, id_col: str) -> DataFrame:
+        """The lines without values that a later load has corrected.
+
+        Corrections are few and stored by themselves, so the planner sends them to the lines."""
+        corrections = self.read_lines("corrections", CORRECTIONS)
+        if corrections is None:
+            return lines
+        # What an unfinished load corrects doesn't count yet.
+        corrections = corrections.filter(F.col("batch_id").isin(self.processed_loads()))
+        newest = corrections.groupBy(F.col("source_system").alias("_system"), F.col("id").alias("_id")).agg(F.max("batch_id").alias("_newest"))
+        joined = lines.join(newest, (F.col("source_system") == F.col("_system")) & (F.col(id_col) == F.col("_id")), "left")
+        return joined.filter(F.col("_newest").isNull() | (F.col("batch_id") >= F.col("_newest"))).drop("_system", "_id", "_newest")
+
     # Staged line ids, bucketed by id ------------------------------------------------------------
     def staged_ids_table(self) -> str:
         """A catalog table over ``<root>/staged_ids``: partitioned by (version, batch_id,

@@ -17,14 +17,16 @@ import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.casting import TYPED_COLUMNS, rejected_lines, typed_lines, with_cast_reasons
-from tessera.operators.staging import STAGED_COLUMNS, stage_new_rows
+from tessera.operators.lookups import semi_join_known_keys
+from tessera.operators.staging import STAGED_COLUMNS, first_deliveries, stage_new_rows
 from tessera.plans import core, mart
-from tessera.plans.layout import LoadContext, Warehouse, observed
+from tessera.plans.layout import CORRECTIONS, LoadContext, Warehouse, observed
 from tessera.plans.tables import STAGED_DDL
 from tessera.schema import FEEDS, RETAIL_LOADS
 from tessera.sources.tables import read_feed
@@ -132,11 +134,46 @@ def stage_feeds(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> t
     return int(counts["rows"]), n_refused, {k: int(v or 0) for k, v in counts.items() if k != "rows"}
 
 
-def type_lines(wh: Warehouse, batch: int) -> tuple[DataFrame, int]:
-    """Types the load's staged lines and quarantines the ones that cannot be cast; returns (typed, rejected)."""
+def find_corrections(wh: Warehouse, batch: int, delivered: dict[str, DataFrame]) -> DataFrame | None:
+    """Lines of earlier loads that come again with other values; None if there are no earlier loads.
+
+    Stores the repeated deliveries (``redelivered``), and which of them change a line or bring the
+    first usable values of one (``corrections``); returns all repeated ones, with their cast reasons.
+    Only these few are compared: their ids are sent to the history, which is not shuffled."""
+    staged, typed = wh.staged_ids(batch), wh.read_lines("typed", TYPED_DDL)
+    if staged is None or typed is None:
+        return None
+    keys = ["source_system", "id"]
+    offered = reduce(DataFrame.unionByName, [first_deliveries(rows, feed) for feed, rows in delivered.items()])
+    wh.write_lines("redelivered", batch, semi_join_known_keys(offered, staged, keys))
+    again = with_cast_reasons(wh.read_lines("redelivered", STAGED_DDL, [batch]))
+    known = wh.without_corrected(typed.filter(F.col("batch_id") < batch), "id").join(again.select(*keys), keys, "left_semi")
+    values = [c for c in TYPED_COLUMNS if c not in (*keys, "batch_id")]
+    old = known.select(*keys, F.struct(*values).alias("_old"), F.col("batch_id").alias("_since"))
+    earlier = wh.read_lines("corrections", CORRECTIONS)
+    if earlier is not None:
+        old = old.join(earlier.withColumnRenamed("batch_id", "_since"), [*keys, "_since"], "left")
+    else:
+        old = old.withColumns({"first_batch_id": F.lit(None).cast("int"), "corrections": F.lit(None).cast("int")})
+    changed = typed_lines(again).join(old, keys, "left").filter(F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old")))
+    wh.write_lines("corrections", batch, changed.select(
+        *keys, F.coalesce("first_batch_id", "_since", F.lit(batch)).alias("first_batch_id"),
+        F.when(F.col("_old").isNull(), 0).otherwise(F.coalesce("corrections", F.lit(0)) + 1).alias("corrections")))
+    return again
+
+
+def type_lines(wh: Warehouse, batch: int, again: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Types the load's staged lines and quarantines the ones that cannot be cast; returns (typed, rejected).
+
+    Of lines delivered ``again``, the corrected ones are added."""
     checked = with_cast_reasons(wh.read_lines("staging", STAGED_DDL, [batch]))
-    wh.write_lines("typed", batch, typed_lines(checked))
-    rejected = wh.write_lines("quarantine", batch, rejected_lines(checked))
+    typed, rejects = typed_lines(checked), rejected_lines(checked)
+    if again is not None:
+        changed = wh.read_lines("corrections", CORRECTIONS, [batch])
+        typed = typed.unionByName(semi_join_known_keys(typed_lines(again), changed, ["source_system", "id"]))
+        rejects = rejects.unionByName(rejected_lines(again))
+    wh.write_lines("typed", batch, typed)
+    rejected = wh.write_lines("quarantine", batch, rejects)
     return wh.read_lines("typed", TYPED_DDL, [batch]), int(rejected["rows"])
 
 
@@ -164,18 +201,22 @@ def _loader(ctx: LoadContext, name: str) -> Callable[[], tuple]:
 def warehouse_refresh(spark: SparkSession, root: str, deliveries: Deliveries,
                       loads: list[tuple[int, _dt.date]] = RETAIL_LOADS,
                       on_step: Callable[[int, str], None] | None = None, again_from: int | None = None,
-                      keep_keys: bool = True) -> Warehouse:
+                      keep_keys: bool = True, corrections: bool = False) -> Warehouse:
     """Refreshes the warehouse at ``root`` for each (load id, load date), in load order.
 
     Loads from ``again_from`` on are applied anew; ``loads`` must then hold every processed one of them.
     Their members keep the surrogate keys they had, unless ``keep_keys`` is off: then keys are those of
-    a warehouse that only saw the new deliveries."""
+    a warehouse that only saw the new deliveries.
+
+    A line that comes again in a later load is ignored, or with ``corrections`` replaces the earlier one
+    if its values differ. A warehouse is refreshed either way from its first load on."""
     with ThreadPoolExecutor(max_workers=max(len(w) for w in WAVES)) as pool:
-        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool), again_from, keep_keys)
+        return _refresh(spark, Warehouse(spark, root), deliveries, loads, _Run(Warehouse(spark, root), on_step, pool), again_from, keep_keys,
+                        corrections)
 
 
 def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads: list[tuple[int, _dt.date]],
-             run: _Run, again_from: int | None, keep_keys: bool) -> Warehouse:
+             run: _Run, again_from: int | None, keep_keys: bool, corrections: bool) -> Warehouse:
     if again_from is None:
         again_from = wh.open_replacement()
     # Loads that are to be applied anew before readers see any of them.
@@ -202,11 +243,17 @@ def _refresh(spark: SparkSession, wh: Warehouse, deliveries: Deliveries, loads:
         staged_rows = []
 
         def staging():
-            staged, n_refused, per_feed = stage_feeds(wh, batch, deliveries(batch))
+            delivered = deliveries(batch)
+            staged, n_refused, per_feed = stage_feeds(wh, batch, delivered)
             staged_rows.append(staged)
-            ctx.typed, n_rejected = type_lines(wh, batch)
+            again = find_corrections(wh, batch, delivered) if corrections else None
+            ctx.typed, n_rejected = type_lines(wh, batch, again)
             core.build_city_crosswalk(ctx)
             detail = ",".join(f"{k}={v}" for k, v in sorted(per_feed.items()))
+            if again is not None:
+                changed = F.col("corrections") > 0
+                counts = wh.read_lines("corrections", CORRECTIONS, [batch]).agg(F.count(F.when(changed, 1)), F.count(F.when(~changed, 1))).first()
+                detail += f",corrected={counts[0]},completed={counts[1]}"
             return staged, n_refused + n_rejected, f"{detail},refused={n_refused},rejected={n_rejected}"
 
         def mark():

@@ -20,7 +20,7 @@ from tessera.operators import quality
 from tessera.operators.staging import with_processed_flag
 from tessera.plans import reports, user_checks
 from tessera.plans.core import CUSTOMER_TRACKED, customer_values, resolve_city
-from tessera.plans.layout import Warehouse
+from tessera.plans.layout import CORRECTIONS, Warehouse
 from tessera.plans.refresh import STAGED_DDL, parquet_deliveries, stage_feeds, warehouse_refresh
 from tessera.plans.tables import CORE_SALES, DIMENSION_KEYS, TEST_RESULTS, schema_of, table_ddl
 from tessera.plans.warehouse import open_warehouse
@@ -235,6 +235,26 @@ def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_processed_flag(wh.read_lines("staging", STAGED_DDL), wh.processed_loads())
 
 
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale lines of a warehouse in which edited deliveries replace earlier ones, with their number of corrections."""
+    from tessera.plans.warehouse import warehouse_folder
+    from tessera.session import publish_once
+
+    prepare(spark)
+    root = publish_once(spark, warehouse_folder(spark, data_dir, "warehouse-corrected"), lambda own: warehouse_refresh(
+        spark, own, parquet_deliveries(spark, data_dir), RETAIL_LOADS, corrections=True))
+    return corrected_sales(Warehouse(spark, root))
+
+
+def corrected_sales(wh: Warehouse) -> DataFrame:
+    """Each core sale line as last corrected, with the load that first brought it."""
+    changes = wh.read_lines("corrections", CORRECTIONS).withColumnRenamed("id", "source_row_id")
+    return (wh.read_facts("core_sales").join(changes, ["source_system", "source_row_id", "batch_id"], "left")
+            .select("source_system", "source_row_id", F.coalesce("first_batch_id", "batch_id").alias("first_batch_id"), "batch_id",
+                    F.coalesce("corrections", F.lit(0)).alias("corrections"), "event_dt", "sale_transaction_id", "sale_quantity",
+                    "sale_revenue", "sale_regular_price", "sale_cost", "sale_amount"))
+
+
 # Reports -----------------------------------------------------------------------------------------
 
 def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
