@@ -1,167 +1,108 @@
 """Repeated lines, removed by an exact set-similarity join.
 
-A line is the set of its words, in which a repeated word counts as often as it occurs. Case and
-spacing don't count. Two lines match when the Jaccard similarity of their sets is at least
-``SIMILARITY``. Lines with equal sets form a class, found by grouping, so copies are never
-paired with each other. Between classes:
-
-* words are ordered by rarity, from counts over all lines;
-* matching sets share one of their rarest words (prefix filter), have similar sizes (length
-  filter), and few words before the shared one (positional filter);
-* a sketch of each set, of 64 or 128 bits, says at least how many words two sets differ in;
+A line is the set of its five-word shingles (or of its whole, if shorter). Two lines match when
+the Jaccard similarity of their sets is at least ``SIMILARITY``. Lines with equal sets form a
+class, found by grouping, so copies are never paired with each other. Between classes:
+
+* shingles are ordered by rarity, from counts over all lines in ``COUNTERS`` counters;
+* matching sets share one of their rarest shingles (prefix filter), have similar sizes (length
+  filter), and enough shingles left after the shared one (positional filter);
 * the pairs that remain are verified on their full sets.
 
-A line is first held against the earliest one with which it shares a word. Only where that pair
-can't match are the others looked at, so a large group of near copies makes few pairs. Of
-matching lines the first in (document, line) order stays.
+Of matching lines the first in (document, line) order stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import scratch_folder
+from tessera.session import checkpoint_root, scratch_folder
 
+SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# A word's lower bits, below its rarity class.
-WORD_BITS = 56
-# Counters for the words of a corpus: about one per document, as long as tasks can hold them.
-LEAST_COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 20
-# What the index knows of a line.
-ENTRY = ["doc", "line", "size", "place", "sketch", "half"]
-# Lines with more words have a sketch of 128 bits.
-LONG_LINE = 96
-BLANKS = "\t\x0b\x0c\r"
-
-
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows as a table in the shared folder: smaller than a checkpoint, and of known size to the planner."""
-    path = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+COUNTERS = 1 << 16
+# Lines to verify whose places are sent to every task; with more of them, they are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
+# A shingle's lower bits, below its rarity class.
+SHINGLE_BITS = 56
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _words(text: Column, blanks: str = BLANKS) -> Column:
-    """A text's words, among them empty ones."""
-    for blank in blanks:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.split(F.lower(text), " ")
+def _words(line: Column) -> Column:
+    """The hashes of a line's words, without regard to case."""
+    return F.transform(F.array_remove(F.split(F.lower(line), r"\s+"), ""), lambda word: F.xxhash64(word))
 
 
-def _rarity(texts: DataFrame, counters: int) -> Column:
-    """An array from a word's counter to its rarity class: the bit length of the count."""
-    words = texts.select(F.explode(_words(F.col("text"), BLANKS + "\n")).alias("word")).filter("word != ''")
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(counters - 1)).alias("counter")).count()
-    classes = [0] * counters
-    for counter, count in counts.collect():
-        classes[counter] = count.bit_length()
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
+def _starts(words: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0)))
 
 
-def _ranked(line: Column, rarity: Column, counters: int) -> Column:
-    """The hashes of a line's words, rarest first, with repeats."""
-    def rank(word: Column) -> Column:
-        return (F.shiftleft(F.get(rarity, F.xxhash64(word).bitwiseAND(F.lit(counters - 1)).cast("int")), WORD_BITS)
-                + F.xxhash64(word).bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
+def _shingle(words: Column, start: Column) -> Column:
+    return F.xxhash64(*[F.get(words, start + k) for k in range(SHINGLE_WORDS)])
 
-    return F.sort_array(F.transform(F.array_remove(_words(line), ""), rank))
 
+def shingles(line: Column) -> Column:
+    """The distinct hashes of a line's shingles. Case and spacing don't count."""
+    # As the only element of an array, the words are split and hashed once for all shingles.
+    found = F.transform(F.array(_words(line)), lambda words: F.transform(_starts(words), lambda i: _shingle(words, i)))
+    return F.array_distinct(F.flatten(found))
 
-def _sketch(ranked: Column, half: int | None) -> Column:
-    """64 bits, of which each word turns over one; only words of one ``half``, unless it is None."""
-    words = ranked if half is None else F.filter(ranked, lambda word: word.bitwiseAND(F.lit(64)) == 64 * half)
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))))
 
+def _exploded(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc``, ``line`` and ``body`` of every line that isn't blank."""
+    lines = documents.select(F.col(key).alias("doc"), F.posexplode(_lines(F.col(text))).alias("line", "body"))
+    return lines.filter(F.col("body").rlike(r"\S"))
 
-def _prefix(ranked: Column, size: Column) -> Column:
-    """The rare words of which matching lines share one, as numbers; 0 for those that occur once in all lines."""
-    rare = F.array_distinct(F.slice(ranked, F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1))
-    return F.transform(rare, lambda word: F.when(F.shiftright(word, WORD_BITS) > 1, word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).otherwise(0))
+
+def _rarity(lines: DataFrame) -> Column:
+    """An array from a shingle's counter to its rarity class: the bit length of the count."""
+    words = lines.select(_words(F.col("body")).alias("words"))
+    places = words.select("words", F.explode(_starts(F.col("words"))).alias("start"))
+    counter = F.pmod(_shingle(F.col("words"), F.col("start")), F.lit(COUNTERS))
+    counts = places.groupBy(counter.alias("counter")).count()
+    classes = [0] * COUNTERS
+    for counter, count in counts.collect():
+        classes[counter] = count.bit_length()
+    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
 
 
 def _least_overlap(left: Column, right: Column) -> Column:
-    """Words that sets of these sizes share if they match."""
+    """Shingles that sets of these sizes share if they match."""
     return F.ceil((left + right) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
 
 
-def _differing(x: str, y: str) -> Column:
-    """How many bits of two sketches differ. Long lines have two halves, whose sum is what a short line's sketch shows."""
-    first = F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch"))
-    second = F.col(f"{x}.half").bitwiseXOR(F.col(f"{y}.half"))
-    both = (F.col(f"{x}.size") > LONG_LINE) & (F.col(f"{y}.size") > LONG_LINE)
-    return F.when(both, F.bit_count(first) + F.bit_count(second)).otherwise(F.bit_count(first.bitwiseXOR(second)))
-
-
-def _may_match(x: str, y: str) -> Column:
-    """Whether two index entries of one word pass the length, positional and sketch filters.
-
-    Of matching sets, the smaller has four fifths of the larger one's size at least, and all words in
-    which they differ are a ninth of both at most."""
-    left, right = F.col(f"{x}.size"), F.col(f"{y}.size")
-    return ((5 * F.least(left, right) >= 4 * F.greatest(left, right))
-            & (9 * (F.col(f"{x}.place") + F.col(f"{y}.place")) <= left + right)
-            & (9 * _differing(x, y) <= left + right))
-
-
-def _at(side: str) -> Column:
-    return F.struct(F.col(f"{side}.doc").alias("doc"), F.col(f"{side}.line").alias("line"))
-
-
-def _index(classes: DataFrame) -> DataFrame:
-    """One entry per line class and rare word."""
-    # Joins add these conditions to one side only, which then could not share the other's shuffle.
-    classes = classes.filter("size IS NOT NULL AND sketch IS NOT NULL AND half IS NOT NULL")
-    return classes.select("doc", "line", "size", "sketch", "half", F.posexplode("prefix").alias("place", "word")).filter("word != 0")
-
-
-def _first_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of lines, ``a`` before ``b``, that pass all filters.
-
-    Where ``b`` passes them with the earliest line that has the word, later ones are left out (``only`` is set)."""
-    index = _index(classes)
-    # Both sides of the join keep the index as it is, so that it is shuffled once.
-    whole = Window.partitionBy("word").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    led = index.withColumns({f"first_{c}": F.first(c).over(whole) for c in ENTRY}).select(
-        "word", F.struct(*ENTRY).alias("y"), F.struct(*[F.col(f"first_{c}").alias(c) for c in ENTRY]).alias("x"))
-    led = led.filter(_at("x") != _at("y"))
-    near = led.filter(_may_match("x", "y")).select(_at("x").alias("a"), _at("y").alias("b"), F.lit(True).alias("only"))
-    rest = led.filter(~_may_match("x", "y")).select("word", "y").join(index.alias("x"), "word").filter(_may_match("x", "y") & (_at("x") < _at("y")))
-    pairs = near.union(rest.select(_at("x").alias("a"), _at("y").alias("b"), F.lit(False).alias("only")))
-    return pairs.groupBy("a", "b").agg(F.max("only").alias("only"))
-
-
-def _later_pairs(classes: DataFrame, lines: DataFrame) -> DataFrame:
-    """All pairs that pass the filters, for the given lines ``b``."""
-    asked = _stored(_index(classes.join(lines.select("b.doc", "b.line"), ["doc", "line"], "left_semi")), "asked-lines")
-    return (_index(classes).alias("x").join(asked.alias("y"), "word").filter(_may_match("x", "y") & (_at("x") < _at("y")))
-            .select(_at("x").alias("a"), _at("y").alias("b")).distinct())
-
+def _candidates(placed: DataFrame) -> DataFrame:
+    """Pairs of lines, ``a`` before ``b``, that pass the prefix, length and positional filters.
 
-def _numbered(words: Column) -> Column:
-    """Sorted words as a set: each repeat of a word gets its number among them."""
-    steps = F.array(*[F.lit(1 << n) for n in range(30, -1, -1)])
+    A class of equal sets is named by its first line's document and number."""
+    classes = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("size").alias("size"),
+                                          F.first("prefix").alias("prefix"))
+    index = classes.select("first.doc", "first.line", "size", F.posexplode("prefix").alias("place", "shingle"))
+    x, y = index.alias("x"), index.alias("y")
+    a, b = (F.struct(F.col(f"{side}.doc").alias("doc"), F.col(f"{side}.line").alias("line")) for side in "xy")
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    met = x.join(y, "shingle").filter(
+        (a < b)
+        & (F.least("x.size", "y.size") >= F.greatest("x.size", "y.size") * SIMILARITY - 1e-9)
+        & (left >= _least_overlap(F.col("x.size"), F.col("y.size"))))
+    return met.select(a.alias("a"), b.alias("b")).distinct()
 
-    def repeats(word: Column, i: Column) -> Column:
-        back = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(words, i - n - step) == word, n + step).otherwise(n))
-        return F.xxhash64(word, F.when(F.get(words, i - 1) == word, back).otherwise(0))
 
-    return F.transform(words, repeats)
+def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
+    """The full shingle ``set`` of each wanted line (``at``)."""
+    wanted = wanted.select("at", F.col("at.doc").alias("_doc"), F.col("at.line").alias("_line"))
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    bodies = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc").eqNullSafe(F.col("_doc")))
+    return bodies.select("at", shingles(F.get(_lines(F.col("text")), F.col("_line"))).alias("set")).dropDuplicates(["at"])
 
 
-def _matching(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The lines ``b`` of pairs whose full sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("at")).union(pairs.select(F.col("b").alias("at"))).distinct()
-    # Once stored, the line numbers are sent to the texts as long as they are few, and not the other way round.
-    by_doc = _stored(wanted.groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_set("at.line").alias("_lines")), "wanted-lines")
-    held = documents.join(by_doc, F.col("doc").eqNullSafe(F.col("_doc"))).select("doc", _lines(F.col("text")).alias("body"), F.explode("_lines").alias("line"))
-    words = held.select(F.struct("doc", "line").alias("at"), F.sort_array(F.array_remove(_words(F.get("body", F.col("line"))), "")).alias("words"))
-    sets = words.select("at", _numbered(F.col("words")).alias("set")).dropDuplicates(["at"])
     a = sets.select(F.col("at").alias("a"), F.col("set").alias("set_a"))
     b = sets.select(F.col("at").alias("b"), F.col("set").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -174,33 +115,35 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Blank lines never match. Rows that agree in key and text count as one document; different texts
     under one key are refused."""
-    documents = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    held = documents.groupBy("doc").agg(F.min(F.xxhash64("text")).alias("least"), F.max(F.xxhash64("text")).alias("most"))
-    count, clash = held.agg(F.count("*"), F.count(F.when(F.col("least") != F.col("most"), 1))).first()
-    if clash:
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    hashed = documents.groupBy(key).agg(F.min(F.xxhash64(text)).alias("least"), F.max(F.xxhash64(text)).alias("most"))
+    if clash := hashed.filter("least != most").count():
         raise ValueError(f"{clash} keys stand for several texts each, so their lines can't be told apart")
-    counters = min(max(1 << count.bit_length(), LEAST_COUNTERS), MOST_COUNTERS)
-    rarity = _rarity(documents, counters)
-    ranked = (documents.select("doc", F.posexplode(_lines(F.col("text"))).alias("line", "body"))
-              .select("doc", "line", _ranked(F.col("body"), rarity, counters).alias("ranked")))
-    size = F.size("ranked")
-    placed = _stored(ranked.select(
-        "doc", "line", F.xxhash64("ranked").alias("class"), size.alias("size"),
-        F.when(size > LONG_LINE, _sketch(F.col("ranked"), 0)).otherwise(_sketch(F.col("ranked"), None)).alias("sketch"),
-        F.when(size > LONG_LINE, _sketch(F.col("ranked"), 1)).otherwise(F.lit(0).cast("long")).alias("half"),
-        _prefix(F.col("ranked"), size).alias("prefix")), "lines").filter("size > 0")
-    classes = _stored(placed.groupBy("class").agg(F.min(F.struct("doc", "line", "size", "sketch", "half", "prefix")).alias("first"))
-                      .select("class", "first.*"), "line-classes")
-    pairs = _stored(_first_pairs(classes), "line-pairs")
-    matched = _stored(_matching(pairs, documents), "matched-lines")
-    # A line whose earliest candidate failed may match one that was left out for it.
-    unsure = _stored(pairs.filter("only").select("b").distinct().join(matched, "b", "left_anti"), "unsure-lines")
-    later = matched.union(_matching(_stored(_later_pairs(classes, unsure), "later-pairs"), documents))
-    fate = classes.select("class", F.struct("doc", "line").alias("first")).join(
-        later.select(F.col("b").alias("first"), F.lit(True).alias("later")).distinct(), "first", "left")
+    lines = _exploded(documents, key, text)
+    rarity = _rarity(lines)
+    ordered = F.sort_array(F.transform("shingles", lambda s: F.shiftleft(F.get(rarity, F.pmod(s, F.lit(COUNTERS)).cast("int")), SHINGLE_BITS)
+                                       + s.bitwiseAND(F.lit((1 << SHINGLE_BITS) - 1))))
+    size = F.size("ordered")
+    placed = (lines.select("doc", "line", shingles(F.col("body")).alias("shingles"))
+              .select("doc", "line", ordered.alias("ordered"))
+              .select("doc", "line", F.xxhash64("ordered").alias("class"), size.alias("size"),
+                      F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"))
+              .checkpoint())
+    pairs = _candidates(placed).checkpoint()
+    sets = _sets(documents, pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct().checkpoint(), key, text).checkpoint()
+    # One earlier match is enough to remove a line, and in a group of near copies the earliest line
+    # matches most others. So each line is first compared with that one, and only the rest with all.
+    soon = _matching(pairs.groupBy("b").agg(F.min("a").alias("a")), sets).checkpoint()
+    later = soon.union(_matching(pairs.join(soon, "b", "left_anti"), sets))
+    first = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"))
+    fate = first.join(later.select(F.col("b").alias("first"), F.lit(True).alias("later")), "first", "left")
     gone = placed.select("doc", "line", "class").join(fate, "class").filter(
         F.col("later").isNotNull() | (F.struct("doc", "line") != F.col("first")))
-    return _stored(gone.groupBy("doc").agg(F.collect_set("line").alias("removed")), "removed-lines")
+    # Once stored, line numbers are sent to the texts as long as they are few, so the texts aren't shuffled.
+    path = scratch_folder(spark, "removed-lines")
+    gone.groupBy("doc").agg(F.collect_set("line").alias("removed")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,8 +152,7 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     All documents stay, though a text may become empty. A null text stays null. A column already
     named ``removed_lines`` is replaced."""
     removed = repeated_lines(documents, key, text).select(F.col("doc").alias("_doc"), F.array_sort("removed").alias("_removed"))
-    lines = _lines(F.col(text))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_removed", i)), "\n")
+    kept = F.array_join(F.filter(_lines(F.col(text)), lambda line, i: ~F.array_contains("_removed", i)), "\n")
     joined = documents.drop("removed_lines").join(removed, F.col(key).eqNullSafe(F.col("_doc")), "left")
     return (joined.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept))
             .withColumn("removed_lines", F.coalesce("_removed", F.array().cast("array<int>")))

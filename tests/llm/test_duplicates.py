@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tessera.llm.components import connected_components
 
 def _set(line: str) -> frozenset:
     words = line.lower().split()
-    return frozenset((word, words[:i].count(word)) for i, word in enumerate(words))
+    return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
 def _repeated(rows) -> dict:
@@ -38,7 +39,8 @@ def test_repeated_lines_match_brute_force(spark, texts):
         changed = [w if draw.random() > 0.04 else "other" for w in words[:draw.randint(14, 22)]]
         rows.append((i, " ".join(changed) + "\n" + " ".join(words[:3]), "s0", 1))
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
-    cleaned = line_dedup.remove_repeated_lines(documents.withColumn("removed_lines", F.lit("old"))).collect()
+    cleaned = line_dedup.remove_repeated_lines(
+        documents.withColumns({"removed_lines": F.lit("old"), "removed": F.lit("clash"), "line": F.lit(1)})).collect()
     expected = _repeated(rows)
     assert len(cleaned) == len(rows)
     assert {r["doc_id"]: set(r["removed_lines"]) for r in cleaned if r["removed_lines"]} == expected
@@ -49,6 +51,12 @@ def test_repeated_lines_match_brute_force(spark, texts):
         assert r["text"] == kept
 
 
+def test_texts_under_one_key_are_refused(spark):
+    rows = spark.createDataFrame([(1, "one text"), (1, "another text")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="several texts"):
+        line_dedup.remove_repeated_lines(rows)
+
+
 def test_no_lines(nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
