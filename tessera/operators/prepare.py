@@ -19,6 +19,9 @@ from tessera.operators.keys import number_in_order
 UNUSED_RAW = ["stock", "promo_type_1", "promo_bin_1", "promo_type_2", "promo_bin_2", "promo_discount_2",
               "promo_discount_type_2"]
 
+# Equal rows written out from one array.
+ROWS_AT_ONCE = 10_000
+
 
 def clean_raw_sales(raw: DataFrame, before: str = "2019-01-03") -> DataFrame:
     """Drops zero sales, then unused columns, then incomplete rows; keeps dates before the cutoff; renames."""
@@ -29,6 +32,20 @@ def clean_raw_sales(raw: DataFrame, before: str = "2019-01-03") -> DataFrame:
             .select("product_id", "store_id", "date", "quantity", "revenue", "regular_price"))
 
 
+def identify_rows(df: DataFrame, name: str = "id") -> DataFrame:
+    """Adds a line id made of a row's content and its number among equal rows.
+
+    The same rows get the same ids in whatever files, order or company they come. Equal rows are
+    counted and written out again, so they are never sorted or gathered."""
+    columns = df.columns
+    last = F.col("_rows") - 1
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(ROWS_AT_ONCE).cast("long"))))
+    rows = blocks.withColumn("_n", F.explode(F.sequence(F.col("_first"), F.least(F.col("_first") + ROWS_AT_ONCE - 1, last))))
+    content = F.md5(F.to_json(F.struct(*columns)).cast("binary"))
+    return rows.select(F.concat_ws("-", content, F.col("_n").cast("string")).alias(name), *columns)
+
+
 def derive_cost_profit(df: DataFrame, seed: int = 42) -> DataFrame:
     """Unit cost k% of the price (k in 55..64, drawn per row from the seed), and profit, in decimal.
 

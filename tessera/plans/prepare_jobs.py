@@ -6,13 +6,18 @@ Each job takes (spark, data_dir) and reads ``raw_sales``, ``person_profiles`` or
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import prepare as prep
-from tessera.operators.conform import feed_shape
-from tessera.schema import CARD_SYSTEM, CASH_SYSTEM, CONFORMED_TEXT
-from tessera.session import prepare
+from tessera.operators.conform import conform_feed, feed_shape, union_feeds
+from tessera.plans.refresh import csv_deliveries, warehouse_refresh
+from tessera.plans.reports import monthly_sales_by_source_category
+from tessera.schema import CARD_SYSTEM, CASH_SYSTEM, CONFORMED_TEXT, FEEDS, RETAIL_LOADS
+from tessera.session import prepare, scratch_folder
+from tessera.sources.csv import csv_feed_export
 from tessera.sources.tables import read_table
 
 
@@ -82,19 +87,20 @@ def dense_rank_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.dense_rank_encode(read_table(spark, data_dir, "raw_sales"), "store_id", "store_rank")
 
 
-PAYMENT_NAMES = {1: "Visa", 2: "Mastercard", 3: "UnionPay", 4: "Cash"}
+PAYMENT_METHODS = {1: "Credit", 2: "Debit", 3: "Gift card", 4: "Cash"}
 
 
-def prepare_sales_feeds(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def prepared_lines(spark: SparkSession, data_dir: str, seed: int = 42,
+                   payment_methods: dict[int, str] = PAYMENT_METHODS) -> DataFrame:
     """Builds card and cash sale lines from the raw extract, profiles and a vocabulary.
 
-    Products get vocabulary names and 32 category bins; stores get 20 city bins and 200
-    employee bins; promotions, customers and payment methods are seeded draws; people come
-    from the profile table (employees by bin, customers by drawn id). The result has the
-    aligned feed columns with ``source_system`` telling the card feed from the cash feed
-    (payment method 4); ``tessera.operators.conform.feed_shape`` gives each feed's own columns.
+    Each cleaned row becomes one line, with an id made of its content. Products get vocabulary names
+    and 32 category bins; stores get 20 city bins and 200 employee bins; promotions, customers and
+    payment methods are seeded draws; people come from the profile table (employees by bin, customers
+    by drawn id). The result has the aligned feed columns with ``source_system`` telling the card feed
+    from the cash feed (payment method 4).
     """
-    rows = prep.derive_cost_profit(cleaned(spark, data_dir), seed)
+    rows = prep.derive_cost_profit(prep.identify_rows(cleaned(spark, data_dir)), seed)
     rows = prep.strip_id_prefix(rows)
     rows = prep.with_bin(rows, "product_num", 32, "category_num")
     lo, hi = prep.observed_range(rows, "store_num")
@@ -111,7 +117,7 @@ def prepare_sales_feeds(spark: SparkSession, data_dir: str, seed: int = 42) -> D
             .join(categories, "category_num", "left"))
     rows = prep.attach_profiles(rows, "employee_num", profiles, "employee", 200)
     rows = prep.attach_profiles(rows, "customer_id", profiles, "customer", 5000)
-    pay = F.create_map(*[x for k, v in PAYMENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    pay = F.create_map(*[x for k, v in payment_methods.items() for x in (F.lit(k), F.lit(v))])
     city = F.concat(F.lit("City "), F.col("city_num").cast("string"))
     is_cash = F.col("payment_method_id") == 4
     txn = prep.compose_key([F.col("customer_id").cast("string"), F.col("employee_num").cast("string"),
@@ -146,31 +152,36 @@ def prepare_sales_feeds(spark: SparkSession, data_dir: str, seed: int = 42) -> D
         "store_city_id": F.when(is_cash, F.col("city_num").cast("string")),
         "employee_firstname": F.when(is_cash, F.col("employee_firstname")),
     }
-    lines = rows.select(
-        F.when(is_cash, F.lit(CASH_SYSTEM)).otherwise(F.lit(CARD_SYSTEM)).alias("source_system"),
+    return rows.select(
+        F.when(is_cash, F.lit(CASH_SYSTEM)).otherwise(F.lit(CARD_SYSTEM)).alias("source_system"), "id",
         *[text[c].alias(c) for c in CONFORMED_TEXT])
-    return lines
 
 
-def numbered_deliveries(lines: DataFrame, loads: list[tuple[int, object]]):
-    """Gives prepared lines line ids and loads, and serves them as refresh deliveries.
+def write_sales_feeds(lines: DataFrame, root: str, loads: list[tuple[int, _dt.date]]) -> dict[str, dict[int, str]]:
+    """Writes prepared lines as CSV files with a header, id first; returns each feed's folder per load.
 
-    Line ids number the lines 1.. in (date, product, store, customer) order across both feeds;
-    a line belongs to the first load whose date is after its sale date.
-    """
-    from tessera.operators.keys import number_in_order
-
-    order = [F.col("date"), F.col("product_id").cast("long"), F.col("store_id").cast("long"),
-             F.col("customer_id").cast("long"), F.col("source_system"), F.col("quantity"), F.col("revenue")]
-    numbered = number_in_order(lines, order, 0, "_n").withColumn("id", F.col("_n").cast("string")).drop("_n")
-    batch = None
-    for b, load_date in sorted(loads, reverse=True):
-        batch = F.when(F.col("date") < F.lit(str(load_date)), F.lit(b)).otherwise(
-            batch if batch is not None else F.lit(None).cast("int"))
-    numbered = numbered.withColumn("batch_id", batch.cast("int"))
-
-    def load(b: int) -> dict[str, DataFrame]:
-        rows = numbered.filter(F.col("batch_id") == b)
-        return {"card": feed_shape(rows.filter(F.col("source_system") == CARD_SYSTEM), "card"),
-                "cash": feed_shape(rows.filter(F.col("source_system") == CASH_SYSTEM), "cash")}
-    return load
+    A line belongs to the first load whose date is after its sale date, or else to the last one."""
+    spark = lines.sparkSession
+    batch = F.lit(max(loads)[0])
+    for number, load_date in sorted(loads, reverse=True):
+        batch = F.when(F.col("date") < F.lit(str(load_date)), F.lit(number)).otherwise(batch)
+    # Stored once, as each feed reads all lines.
+    lines.withColumn("batch_id", batch.cast("int")).write.parquet(f"{root}/lines")
+    stored = spark.read.parquet(f"{root}/lines")
+    return {feed: csv_feed_export(feed_shape(stored.filter(F.col("source_system") == system), feed), feed, root)
+            for feed, (system, _, _) in FEEDS.items()}
+
+
+def prepare_sales_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the card and cash feed files of the raw extract, one folder per feed and scheduled load, and returns their lines."""
+    deliver = csv_deliveries(spark, write_sales_feeds(prepared_lines(spark, data_dir), scratch_folder(spark, "sales-feeds"), RETAIL_LOADS))
+    return union_feeds(*[conform_feed(rows, feed) for load, _ in RETAIL_LOADS for feed, rows in deliver(load).items()])
+
+
+def warehouse_from_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes the raw extract all the way: feed files, a new warehouse loaded from them in one load, and its sales by month and category."""
+    root, load = scratch_folder(spark, "raw-sales"), RETAIL_LOADS[-1]
+    folders = write_sales_feeds(prepared_lines(spark, data_dir), root, [load])
+    wh = warehouse_refresh(spark, f"{root}/warehouse", csv_deliveries(spark, folders), [load])
+    return monthly_sales_by_source_category(
+        wh.read_facts("mart_sales"), wh.read_snapshot("mart_products", load[0]), wh.read_snapshot("core_categories", load[0]))

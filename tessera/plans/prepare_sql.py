@@ -42,6 +42,18 @@ WHERE value IS NOT NULL"""
 EQUAL_WIDTH_BINS_SQL = " UNION ALL ".join([
     _bins("category", "product_num", 32), _bins("city", "store_num", 20), _bins("employee", "store_num", 200)])
 
+MONTHLY_RAW_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', TRY_CAST(date AS DATE)) AS DATE) AS event_month,
+  coalesce(CAST(bin AS VARCHAR), 'n. a.') AS category_src_id, count(*) AS lines,
+  CAST(sum(round(quantity)) AS BIGINT) AS quantity,
+  CAST(sum(CAST(revenue AS DECIMAL(18, 2))) AS DECIMAL(38, 2)) AS revenue
+FROM (SELECT *, CASE WHEN regexp_full_match(substr(product_id, 2), '[0-9]+')
+                     THEN TRY_CAST(substr(product_id, 2) AS BIGINT) END AS value FROM ({CLEANED_RAW_SALES_SQL}))
+LEFT JOIN ({_bins("category", "product_num", 32)}) USING (value)
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+GROUP BY ALL
+"""
+
 VOCABULARY_SQL = r"""
 SELECT DISTINCT lower(w) AS word
 FROM (SELECT unnest(regexp_extract_all(text, '\p{L}+')) AS w FROM documents)
@@ -99,4 +111,5 @@ QUERIES = {
     "split_profile_fields": SPLIT_PROFILE_FIELDS_SQL,
     "dense_rank_encode": DENSE_RANK_ENCODE_SQL,
     "build_calendar": CALENDAR_SQL,
+    "warehouse_from_raw_sales": MONTHLY_RAW_SALES_SQL,
 }

@@ -29,6 +29,7 @@ from tessera.plans import core, mart
 from tessera.plans.layout import CORRECTIONS, LoadContext, Warehouse, observed
 from tessera.plans.tables import STAGED_DDL
 from tessera.schema import FEEDS, RETAIL_LOADS
+from tessera.sources.csv import csv_feed_scan, text_schema
 from tessera.sources.tables import read_feed
 
 _TYPED_TYPES = {"batch_id": "int", "event_dt": "date", "quantity": "int", "revenue": "decimal(18,2)",
@@ -56,6 +57,15 @@ def parquet_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return load
 
 
+def csv_deliveries(spark: SparkSession, folders: dict[str, dict[int, str]]) -> Deliveries:
+    """Deliveries read from CSV files, given each feed's folder per load; a feed without one delivers no lines."""
+    def load(batch: int) -> dict[str, DataFrame]:
+        return {feed: csv_feed_scan(spark, {batch: folders[feed][batch]}, feed) if batch in folders[feed]
+                else spark.createDataFrame([], text_schema(columns).add("batch_id", "int"))
+                for feed, (_, _, columns) in FEEDS.items()}
+    return load
+
+
 class StepFailed(RuntimeError):
     """A refresh step failed; the step and load are in the audit log."""
 

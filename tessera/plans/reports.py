@@ -38,6 +38,18 @@ def monthly_sales_by_category(mart_sales: DataFrame, mart_products: DataFrame) -
                  _money("profit").alias("profit")))
 
 
+def monthly_sales_by_source_category(mart_sales: DataFrame, mart_products: DataFrame, core_categories: DataFrame) -> DataFrame:
+    """Lines, quantity and revenue by sale month and the category's id in the source system."""
+    per_product = mart_sales.groupBy("event_month", "product_surr_id").agg(
+        F.count("*").alias("lines"), F.sum("sale_quantity").alias("quantity"), F.sum("sale_revenue").alias("revenue"))
+    categories = core_categories.filter(F.col("category_id") != UNKNOWN_KEY).select("category_id", "category_src_id")
+    products = mart_products.select("product_surr_id", "category_id").join(categories, "category_id", "left")
+    return (per_product.join(products, "product_surr_id", "left")
+            .groupBy("event_month", F.coalesce("category_src_id", F.lit(UNKNOWN_TEXT)).alias("category_src_id"))
+            .agg(F.sum("lines").cast("long").alias("lines"), F.sum("quantity").cast("long").alias("quantity"),
+                 _money("revenue").alias("revenue")))
+
+
 def sales_by_city_month(mart_sales: DataFrame, mart_customers: DataFrame) -> DataFrame:
     """Lines, revenue and distinct customers by the customer version's city and sale month."""
     per_version = mart_sales.groupBy("event_month", "customer_surr_id").agg(

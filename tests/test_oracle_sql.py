@@ -34,6 +34,7 @@ JOBS = {
     "assign_labels": (prepare_jobs.assign_labels, prepare_sql.ASSIGN_LABELS_SQL),
     "split_profile_fields": (prepare_jobs.split_profile_fields, prepare_sql.SPLIT_PROFILE_FIELDS_SQL),
     "dense_rank_encode": (prepare_jobs.dense_rank_encode, prepare_sql.DENSE_RANK_ENCODE_SQL),
+    "warehouse_from_raw_sales": (prepare_jobs.warehouse_from_raw_sales, prepare_sql.MONTHLY_RAW_SALES_SQL),
     "build_calendar": (warehouse_jobs.build_calendar, prepare_sql.CALENDAR_SQL),
 }
 
