@@ -94,7 +94,7 @@ LENGTH_LIMITS = {
 
 
 def row_contract_violations(staged: DataFrame) -> DataFrame:
-    """Staged lines the typed warehouse would refuse, with every reason, sorted.
+    """Staged lines the typed warehouse would refuse, with every reason, sorted, as ``reasons``.
 
     Reasons are 'column:cast' for values that cannot be typed and 'column:length' for text
     longer than its column allows; nulls never violate a length.
@@ -103,7 +103,4 @@ def row_contract_violations(staged: DataFrame) -> DataFrame:
         F.when(F.char_length(F.col(c)) > n, F.lit(f"{c}:length")) for c, n in LENGTH_LIMITS.items()
     ]
     reasons = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    return (
-        staged.select("source_system", "id", reasons.alias("reasons"))
-        .filter(F.size("reasons") > 0)
-    )
+    return staged.withColumn("reasons", reasons).filter(F.size("reasons") > 0)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import strict_date
 from tessera.functions.ratios import sale_ratio_columns
 from tessera.functions.text import numeric_order, or_unknown
+from tessera.operators.casting import TYPED_COLUMNS
 from tessera.operators.casting import cast_staged_columns as cast_lines
-from tessera.operators.casting import row_contract_violations
 from tessera.operators.conform import conform_feed as align_feed
 from tessera.operators.conform import union_feeds
 from tessera.operators.keys import number_in_order
@@ -55,8 +55,8 @@ def stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed staged lines; lines whose text cannot be cast are left out (and quarantined by the refresh)."""
-    return typed(spark, data_dir)
+    """The warehouse's typed lines. Lines whose text cannot be cast are in its quarantine, with every failing column."""
+    return open_warehouse(spark, data_dir).typed().select(*TYPED_COLUMNS)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +145,6 @@ def split_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("loads") > 1))
 
 
-def check_row_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged lines the typed warehouse would refuse, with every reason."""
-    return row_contract_violations(staged_lines(spark, data_dir))
-
-
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer keys as the load-by-load refresh gives them: members of each load numbered after
     the highest existing key in natural order, so numbering by (first load, natural key) is the same."""

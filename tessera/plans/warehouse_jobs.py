@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import numeric_order
+from tessera.operators.casting import row_contract_violations
 from tessera.operators.history import detect_changes as changed_members
 from tessera.operators.history import open_versions, version_as_of
 from tessera.operators.keys import number_in_order
@@ -21,11 +22,11 @@ from tessera.operators.staging import with_processed_flag
 from tessera.plans import reports, user_checks
 from tessera.plans.core import CUSTOMER_TRACKED, customer_values, resolve_city
 from tessera.plans.layout import CORRECTIONS, Warehouse
-from tessera.plans.refresh import STAGED_DDL, parquet_deliveries, stage_feeds, warehouse_refresh
+from tessera.plans.refresh import QUARANTINE_DDL, STAGED_DDL, parquet_deliveries, stage_feeds, warehouse_refresh
 from tessera.plans.tables import CORE_SALES, DIMENSION_KEYS, TEST_RESULTS, schema_of, table_ddl
 from tessera.plans.warehouse import open_warehouse
 from tessera.schema import OPEN_END, RETAIL_LOADS, UNKNOWN_KEY, UNKNOWN_TEXT
-from tessera.session import prepare, scratch_folder
+from tessera.session import prepare, publish_once, scratch_folder
 from tessera.sources.partitioned import monthly_partitioned_write as write_by_month
 from tessera.sources.partitioned import partitions_written
 
@@ -403,6 +404,9 @@ FOREIGN_KEYS = [
 ]
 
 
+REFUSED_LINES = "refused_lines"
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphaned references per relation; null passes and -1 matches the unknown member."""
     w = open_warehouse(spark, data_dir)
@@ -415,9 +419,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged lines the typed warehouse would refuse, with every reason."""
-    from tessera.operators.casting import row_contract_violations
-    return row_contract_violations(open_warehouse(spark, data_dir).staged())
+    """Staged lines the typed warehouse would refuse, with every reason.
+
+    The whole lines are kept in the warehouse's table ``refused_lines``, written once."""
+    w = open_warehouse(spark, data_dir)
+    refused = publish_once(spark, w.wh.path(REFUSED_LINES), lambda own: row_contract_violations(w.staged()).write.parquet(own))
+    return spark.read.schema(QUARANTINE_DDL).parquet(refused).select("source_system", "id", "reasons")
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str, cutoff: _dt.date = _dt.date(2018, 12, 31)) -> DataFrame:
@@ -558,7 +565,6 @@ def check_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines quarantined by the refresh, per load, feed and failing column."""
-    from tessera.plans.refresh import QUARANTINE_DDL
 
     w = open_warehouse(spark, data_dir)
     bad = w.wh.read_lines("quarantine", QUARANTINE_DDL)

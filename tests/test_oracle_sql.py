@@ -23,7 +23,7 @@ JOBS = {
     "first_row_per_key": (feed_jobs.first_row_per_key, feed_sql.FIRST_ROW_PER_KEY_SQL),
     "stack_role_columns": (feed_jobs.stack_role_columns, feed_sql.STACK_ROLE_COLUMNS_SQL),
     "split_baskets": (feed_jobs.split_baskets, feed_sql.SPLIT_BASKETS_SQL),
-    "check_row_contract": (feed_jobs.check_row_contract, feed_sql.CHECK_ROW_CONTRACT_SQL),
+    "check_row_contract": (warehouse_jobs.check_row_contract, feed_sql.CHECK_ROW_CONTRACT_SQL),
     "assign_surrogate_keys": (feed_jobs.assign_surrogate_keys, feed_sql.ASSIGN_SURROGATE_KEYS_SQL),
     "last_activity_date": (warehouse_jobs.last_activity_date, feed_sql.LAST_ACTIVITY_DATE_SQL),
     "csv_feed_export": (feed_jobs.csv_feed_export, feed_sql.CSV_FEED_EXPORT_SQL),

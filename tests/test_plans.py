@@ -21,7 +21,7 @@ def test_load_filter_reaches_the_feed_scan(spark, data_root):
 
 def test_jobs_stay_in_the_jvm(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    for job in (feed_jobs.cast_staged_columns, feed_jobs.check_row_contract, warehouse_jobs.monthly_sales_by_category,
+    for job in (feed_jobs.cast_staged_columns, warehouse_jobs.check_row_contract, warehouse_jobs.monthly_sales_by_category,
                 warehouse_jobs.top_products_per_category, warehouse_jobs.sales_as_of_customer_version):
         plan = _plan(job(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__

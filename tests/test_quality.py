@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
+from tessera.plans import feed_jobs, warehouse_jobs
+from tessera.plans.refresh import QUARANTINE_DDL
+from tessera.plans.warehouse import open_warehouse
 
 
 def _facts(spark):
@@ -53,3 +56,15 @@ def test_reconcile_flags_months_that_disagree(spark):
 def test_count_distinct_grain_counts_tuples_with_nulls(spark):
     row = quality.count_distinct_grain(_facts(spark).select("c", "month"), ["c", "month"]).first()
     assert (row.distinct_tuples, row.lines) == (3, 4)
+
+
+def test_refused_and_rejected_lines_are_kept_with_their_reasons(spark, data_root):
+    folder = f"{data_root}/odd"
+    reported = warehouse_jobs.check_row_contract(spark, folder).collect()
+    typed = feed_jobs.cast_staged_columns(spark, folder).count()
+    w = open_warehouse(spark, folder)
+    kept = spark.read.parquet(w.wh.path(warehouse_jobs.REFUSED_LINES))
+    assert sorted(map(tuple, kept.select("source_system", "id", "reasons").collect())) == sorted(map(tuple, reported)) != []
+    assert {"revenue", "product_name"} <= set(kept.columns)
+    rejected = w.wh.read_lines("quarantine", QUARANTINE_DDL)
+    assert typed + rejected.count() == w.staged().count() and rejected.filter("size(reasons) = 0").count() == 0
