@@ -84,7 +84,9 @@ def assign_shards(records: DataFrame, shards: int, size: str, group: str, key: s
     while True:
         pool = keyed if overfull is None else ranged.filter(F.col("_range").isin(overfull))
         wanted = int(SAMPLES_PER_RANGE * load / fair) + 1
-        sample = sorted(tuple(r) for r in pool.orderBy(draw, "_row").limit(wanted).select("_group", "_row").collect())
+        # Only draws this low can be among the wanted ones, so tasks send few others, however many tasks there are.
+        low = pool.select(draw.alias("draw"), "_group", "_row").filter(F.col("draw") <= 4 * wanted / load).distinct()
+        sample = sorted((r["_group"], r["_row"]) for r in low.orderBy("draw", "_row").limit(wanted).collect())
         step = max(1, round(len(sample) * fair / load))
         cut = sorted(_splitters(sample, step) | set(splitters))
         ranged = keyed.withColumn("_range", _range_of(cut))
