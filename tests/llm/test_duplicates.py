@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 from itertools import combinations
 
 import pytest
@@ -107,10 +108,9 @@ def test_merkle_roots_and_edits(spark):
     old = "Title\n\nFirst line\nSecond line\n\nLast part"
     pairs = [(old, old), (old, old.replace("Second", "Third")), ("a\n\nb", "a\nb"), (None, ""), ("", "x"), ("\n", "\n\n"), (old, old + "\n\nNew")]
     frame = spark.createDataFrame(pairs, "l string, r string").select(
-        "l", "r", merkle.section_tree(F.col("l")).alias("x"), merkle.section_tree(F.col("r")).alias("y"),
-        merkle.pieces(F.col("l")).alias("p"), merkle.pieces(F.col("r")).alias("q"))
+        "l", "r", merkle.section_tree(F.col("l")).alias("x"), merkle.section_tree(F.col("r")).alias("y"))
     rows = frame.select("l", "r", (merkle.root(F.col("x")) == merkle.root(F.col("y"))).alias("same"),
-                        merkle.edited_branches(F.col("x"), F.col("y")).alias("edits"), merkle.likeness(F.col("p"), F.col("q")).alias("near")).collect()
+                        merkle.edited_branches(F.col("x"), F.col("y")).alias("edits"), merkle.likeness(merkle.leaves(F.col("x")), merkle.leaves(F.col("y"))).alias("near")).collect()
     assert [r["same"] for r in rows] == [(left or "") == (right or "") for left, right in pairs]
     assert [[tuple(e) for e in r["edits"]] for r in rows[:2]] == [[], [(1, 1)]]
     assert [tuple(e) for e in rows[6]["edits"]] == [(3, 0)]
@@ -121,6 +121,19 @@ def test_likeness_follows_the_shared_part_of_one_long_paragraph(spark):
     draw = random.Random(4)
     old, new = ("".join(draw.choices("abcdefgh ", k=40_000)) for _ in range(2))
     frame = spark.createDataFrame([(old, old[:30_000] + new[30_000:], new)], "a string, b string, c string")
-    near, far = frame.select(merkle.likeness(merkle.pieces(F.col("a")), merkle.pieces(F.col("b"))),
-                             merkle.likeness(merkle.pieces(F.col("a")), merkle.pieces(F.col("c")))).first()
+    near, far = frame.select(merkle.likeness(*(merkle.leaves(merkle.section_tree(F.col(c))) for c in "ab")),
+                             merkle.likeness(*(merkle.leaves(merkle.section_tree(F.col(c))) for c in "ac"))).first()
     assert abs(near - 0.75) < 0.01 and far == 0
+
+
+def test_merkle_trees_equal_those_made_in_plain_python(spark, texts):
+    def over(hashes):
+        return sha256(",".join(hashes).encode()).hexdigest()
+
+    def root(text):
+        return over(over(over(sha256(p[i:i + 32].encode()).hexdigest() for i in range(0, len(p), 32)) for p in section.split("\n"))
+                    for section in text.split("\n\n"))
+
+    made = [(t or "",) for _, t, *_ in texts] + [("\n\n\n a\r\n" + "x" * 64 + "\n\n",), ("\u2028" * 40,)]
+    rows = spark.createDataFrame(made, "text string").select("text", merkle.root(merkle.section_tree(F.col("text"))).alias("root")).collect()
+    assert [r["root"] for r in rows] == [root(r["text"]) for r in rows]
