@@ -92,13 +92,15 @@ def _candidates(placed: DataFrame) -> DataFrame:
     return met.select(a.alias("a"), b.alias("b")).distinct()
 
 
-def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """The full shingle ``set`` of each wanted line (``at``)."""
+def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str, copies: bool) -> DataFrame:
+    """The full shingle ``set`` of each wanted line (``at``). Sets are large, so they are only
+    shuffled to drop repeated ones if there are ``copies`` of documents."""
     wanted = wanted.select("at", F.col("at.doc").alias("_doc"), F.col("at.line").alias("_line"))
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
     bodies = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc").eqNullSafe(F.col("_doc")))
-    return bodies.select("at", shingles(F.get(_lines(F.col("text")), F.col("_line"))).alias("set")).dropDuplicates(["at"])
+    sets = bodies.select("at", shingles(F.get(_lines(F.col("text")), F.col("_line"))).alias("set"))
+    return sets.dropDuplicates(["at"]) if copies else sets
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,8 +119,10 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     under one key are refused."""
     spark = documents.sparkSession
     checkpoint_root(spark)
-    hashed = documents.groupBy(key).agg(F.min(F.xxhash64(text)).alias("least"), F.max(F.xxhash64(text)).alias("most"))
-    if clash := hashed.filter("least != most").count():
+    hashed = documents.groupBy(key).agg(F.min(F.xxhash64(text)).alias("least"), F.max(F.xxhash64(text)).alias("most"),
+                                        F.count("*").alias("rows"))
+    clash, rows = hashed.agg(F.count_if(F.col("least") != F.col("most")), F.max("rows")).first()
+    if clash:
         raise ValueError(f"{clash} keys stand for several texts each, so their lines can't be told apart")
     lines = _exploded(documents, key, text)
     rarity = _rarity(lines)
@@ -131,7 +135,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
                       F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"))
               .checkpoint())
     pairs = _candidates(placed).checkpoint()
-    sets = _sets(documents, pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct().checkpoint(), key, text).checkpoint()
+    sets = _sets(documents, pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct().checkpoint(), key, text,
+                 copies=(rows or 0) > 1).checkpoint()
     # One earlier match is enough to remove a line, and in a group of near copies the earliest line
     # matches most others. So each line is first compared with that one, and only the rest with all.
     soon = _matching(pairs.groupBy("b").agg(F.min("a").alias("a")), sets).checkpoint()

@@ -137,3 +137,12 @@ def test_merkle_trees_equal_those_made_in_plain_python(spark, texts):
     made = [(t or "",) for _, t, *_ in texts] + [("\n\n\n a\r\n" + "x" * 64 + "\n\n",), ("\u2028" * 40,)]
     rows = spark.createDataFrame(made, "text string").select("text", merkle.root(merkle.section_tree(F.col("text"))).alias("root")).collect()
     assert [r["root"] for r in rows] == [root(r["text"]) for r in rows]
+
+
+def test_line_sets_are_shuffled_only_if_documents_repeat(spark):
+    documents = spark.createDataFrame([(1, "one two\nthree four"), (1, "one two\nthree four")], "doc_id long, text string")
+    wanted = spark.createDataFrame([((1, 1),)], "at struct<doc:bigint,line:int>")
+    for copies, rows in ((False, 2), (True, 1)):
+        sets = line_dedup._sets(documents, wanted, "doc_id", "text", copies)
+        assert sets.count() == rows
+        assert ("Exchange hashpartitioning" in sets._jdf.queryExecution().executedPlan().toString()) == copies
