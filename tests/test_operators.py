@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import numeric_order
 from tessera.operators import keys as key_ops
+from tessera.operators.lookups import resolve_parent_key
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.staging import first_deliveries
+from tessera.session import BROADCAST_LIMIT, SPARK_BROADCAST_LIMIT, prepare
 
 
 @pytest.mark.parametrize("rows_per_partition", [3, 1000])
@@ -99,3 +102,19 @@ def test_lookups_resolve_flatten_and_match_keys(spark):
     incoming = spark.createDataFrame([("sa_card_sales", "1"), ("sa_card_sales", "2")], "source_system string, id string")
     kept = semi_join_known_keys(incoming, known, ["source_system", "id"], case_insensitive=("source_system",))
     assert [tuple(r) for r in kept.collect()] == [("sa_card_sales", "1")]
+
+
+def test_tables_with_many_keys_are_not_broadcast(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/members"
+    ids = F.col("id").cast("string")
+    spark.range(600_000).select(F.lit("a").alias("system"), ids.alias("src"), F.col("id").alias("key")).write.parquet(path)
+    limit = spark.conf.get(BROADCAST_LIMIT)
+    try:
+        for given, join in ((str(SPARK_BROADCAST_LIMIT), "SortMergeJoin"), ("20000000", "BroadcastHashJoin")):
+            spark.conf.set(BROADCAST_LIMIT, given)
+            prepare(spark)
+            lines = spark.range(10).select(F.lit("a").alias("system"), ids.alias("src"))
+            found = resolve_parent_key(lines.repartition(2), spark.read.parquet(path), {"system": "system", "src": "src"}, "key", "key")
+            assert join in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(BROADCAST_LIMIT, limit)
