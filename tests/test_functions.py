@@ -21,6 +21,11 @@ def test_canonical_ids(spark):
     assert got == ["7", "7", "12", "0", "0", "-7", "0", None, None, None, "A7", "7.0"]
 
 
+def test_ids_that_start_with_a_zero_but_are_no_numbers_stay(spark):
+    got = _one(spark, ["0A7", "00.5", "-0A", "-00", "--07", "0-7", "+07"], canonical_id)
+    assert got == ["0A7", "00.5", "-0A", "0", "--07", "0-7", "+07"]
+
+
 def test_plain_numbers(spark):
     got = _one(spark, ["12.50", " 3", "-4", "abc", "n/a", "12,50", "", ".5", "5.", "1e3", None], is_plain_number)
     assert got == [True, True, True, False, False, False, False, False, False, False, False]
