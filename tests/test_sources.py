@@ -60,3 +60,12 @@ def test_feed_csv_round_trip_keeps_nulls_empty_strings_and_blanks(spark):
     assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(map(tuple, df.collect()))
     assert back.filter(F.col("customer_email") == "").count() == 1
     assert back.filter(F.col("store_name").isNull()).count() == 1
+
+
+def test_long_csv_tables_are_cut_into_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
+    csv_io.write_text_csv(spark.range(0, 35, 1, 1).select(F.col("id").cast("string")), path)
+    back = csv_io.read_text_csv(spark, path, ["id"])
+    assert len(back.inputFiles()) == 4
+    assert sorted(int(r.id) for r in back.collect()) == list(range(35))
