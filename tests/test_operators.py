@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import numeric_order
 from tessera.operators import keys as key_ops
+from tessera.operators import lookups as lookups_of
 from tessera.operators.lookups import resolve_parent_key
 from tessera.operators.ranking import top_k_per_group
 from tessera.operators.staging import first_deliveries
-from tessera.session import BROADCAST_LIMIT, SPARK_BROADCAST_LIMIT, prepare
+from tessera.session import BROADCAST_LIMIT, SPARK_BROADCAST_LIMIT, prepare, without_broadcasts
 
 
 @pytest.mark.parametrize("rows_per_partition", [3, 1000])
@@ -118,3 +119,22 @@ def test_tables_with_many_keys_are_not_broadcast(spark):
             assert join in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(BROADCAST_LIMIT, limit)
+
+
+def test_small_parents_are_broadcast_once(spark, monkeypatch):
+    lines = spark.createDataFrame([("a", "1", "1"), ("a", "2", None), ("b", "1", "9")], "sys string, x string, y string")
+    xs = spark.createDataFrame([("a", "1", 10), ("b", "1", 11), ("a", "2", -1)], "sys string, src string, id bigint")
+    ys = spark.createDataFrame([("a", "1", 20), ("b", "1", 21)], "sys string, src string, id bigint")
+    lookups = {"x_id": (xs, {"sys": "sys", "x": "src"}, "id"), "y_id": (ys, {"sys": "sys", "y": "src"}, "id")}
+    expected = [("a", "1", "1", 10, 20), ("a", "2", None, -1, -1), ("b", "1", "9", 11, -1)]
+    with without_broadcasts(spark):
+        found = lookups_of.resolve_parent_keys(lines, lookups)
+        assert sorted(map(tuple, found.collect())) == expected
+        plan = found._jdf.queryExecution().executedPlan()
+        plan = plan.toString().split("== Initial Plan ==")[0]
+        assert "ReusedExchange" in plan and "SortMergeJoin" not in plan
+        monkeypatch.setattr(lookups_of, "SENT_MEMBERS", 0)
+        found = lookups_of.resolve_parent_keys(lines, lookups)
+        assert sorted(map(tuple, found.collect())) == expected
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
