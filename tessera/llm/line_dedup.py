@@ -7,7 +7,8 @@ class, found by grouping, so copies are never paired with each other. Between cl
 * shingles are ordered by rarity, from counts over all lines in ``COUNTERS`` counters;
 * matching sets share one of their rarest shingles (prefix filter), have similar sizes (length
   filter), and enough shingles left after the shared one (positional filter);
-* the pairs that remain are verified on their full sets.
+* of the pairs that remain, those whose 128-bit sketches differ too much are dropped;
+* the others are verified on their full sets.
 
 Of matching lines the first in (document, line) order stays.
 """
@@ -92,19 +93,48 @@ def _candidates(placed: DataFrame) -> DataFrame:
     return met.select(a.alias("a"), b.alias("b")).distinct()
 
 
+def _lines_of(pairs: DataFrame) -> DataFrame:
+    """Each line (``at``) of some pair once."""
+    return pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct().checkpoint()
+
+
+def _sent(lines: DataFrame) -> DataFrame:
+    """A side of a join that is sent to every task if it has few lines."""
+    return F.broadcast(lines) if lines.count() <= BROADCAST_LINES else lines
+
+
+def _bits(half: int) -> Column:
+    """Half of a set's sketch: 64 bits, of which each shingle of this half sets one."""
+    def add(seen: Column, shingle: Column) -> Column:
+        place = F.shiftright(shingle, 1).bitwiseAND(F.lit(63)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return F.when(shingle.bitwiseAND(F.lit(1)) == half, seen.bitwiseOR(bit)).otherwise(seen)
+
+    return F.aggregate("set", F.lit(0).cast("long"), add)
+
+
 def _sets(documents: DataFrame, wanted: DataFrame, key: str, text: str, copies: bool) -> DataFrame:
-    """The full shingle ``set`` of each wanted line (``at``). Sets are large, so they are only
-    shuffled to drop repeated ones if there are ``copies`` of documents."""
-    wanted = wanted.select("at", F.col("at.doc").alias("_doc"), F.col("at.line").alias("_line"))
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    bodies = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, F.col("doc").eqNullSafe(F.col("_doc")))
-    sets = bodies.select("at", shingles(F.get(_lines(F.col("text")), F.col("_line"))).alias("set"))
-    return sets.dropDuplicates(["at"]) if copies else sets
+    """The full shingle ``set`` of each wanted line (``at``), with its ``size`` and sketch. Sets are large,
+    so they are only shuffled to drop repeated ones if there are ``copies`` of documents."""
+    bodies = documents.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(_sent(wanted), F.col("doc").eqNullSafe(F.col("at.doc")))
+    sets = bodies.select("at", shingles(F.get(_lines(F.col("text")), F.col("at.line"))).alias("set"))
+    sets = sets.dropDuplicates(["at"]) if copies else sets
+    return sets.select("at", "set", F.size("set").alias("size"), _bits(0).alias("low"), _bits(1).alias("high"))
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs without those whose sketches show that they don't match.
+
+    A bit in which two sketches differ stands for at least one shingle that only one of the lines has."""
+    a, b = (sets.select(F.col("at").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("size", "low", "high")]) for side in "ab")
+    unshared = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    sizes = F.col("size_a"), F.col("size_b")
+    return pairs.join(a, "a").join(b, "b").filter(unshared <= sizes[0] + sizes[1] - 2 * _least_overlap(*sizes)).select("a", "b")
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The lines ``b`` of pairs whose full sets are similar enough."""
+    sets = sets.join(_sent(_lines_of(pairs)), "at", "left_semi")
     a = sets.select(F.col("at").alias("a"), F.col("set").alias("set_a"))
     b = sets.select(F.col("at").alias("b"), F.col("set").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -135,16 +165,16 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
                       F.slice("ordered", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("prefix"))
               .checkpoint())
     pairs = _candidates(placed).checkpoint()
-    sets = _sets(documents, pairs.select(F.col("a").alias("at")).union(pairs.select("b")).distinct().checkpoint(), key, text,
-                 copies=(rows or 0) > 1).checkpoint()
+    sets = _sets(documents, _lines_of(pairs), key, text, copies=(rows or 0) > 1).checkpoint()
+    pairs = _plausible(pairs, sets).checkpoint()
     # One earlier match is enough to remove a line, and in a group of near copies the earliest line
     # matches most others. So each line is first compared with that one, and only the rest with all.
     soon = _matching(pairs.groupBy("b").agg(F.min("a").alias("a")), sets).checkpoint()
-    later = soon.union(_matching(pairs.join(soon, "b", "left_anti"), sets))
-    first = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"))
-    fate = first.join(later.select(F.col("b").alias("first"), F.lit(True).alias("later")), "first", "left")
-    gone = placed.select("doc", "line", "class").join(fate, "class").filter(
-        F.col("later").isNotNull() | (F.struct("doc", "line") != F.col("first")))
+    later = soon.union(_matching(pairs.join(soon, "b", "left_anti").checkpoint(), sets))
+    # A class is named by its first line, so only that one is among the matches. All others are copies.
+    copied = placed.groupBy("class").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    copies = placed.select("doc", "line", "class").join(copied, "class").filter(F.struct("doc", "line") != F.col("first"))
+    gone = copies.select("doc", "line").union(later.select("b.doc", "b.line"))
     # Once stored, line numbers are sent to the texts as long as they are few, so the texts aren't shuffled.
     path = scratch_folder(spark, "removed-lines")
     gone.groupBy("doc").agg(F.collect_set("line").alias("removed")).write.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import line_dedup, merkle, simhash
 from tessera.llm.components import connected_components
+from tessera.session import checkpoint_root
 
 
 def _set(line: str) -> frozenset:
@@ -52,6 +53,27 @@ def test_repeated_lines_match_brute_force(spark, texts):
         assert r["text"] == kept
 
 
+def test_sketches_drop_unlike_pairs_and_keep_all_matches(spark):
+    """Pairs that share few shingles are dropped by their sketches alone, whatever the length of the lines."""
+    draw = random.Random(5)
+    rows, like = [], set()
+    for i in range(60):
+        words = [f"w{draw.randrange(10_000)}" for _ in range(draw.randint(10, 60))]
+        other = words[:draw.randint(5, len(words))] + [f"w{draw.randrange(10_000)}" for _ in range(draw.choice([0, 1, 2, 40]))]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(other))]
+        x, y = _set(rows[-2][1]), _set(rows[-1][1])
+        if len(x & y) >= 0.8 * len(x | y) - 1e-9:
+            like.add(2 * i)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    at = [F.struct((F.col("id") * 2 + k).alias("doc"), F.lit(0).alias("line")).alias(name) for k, name in enumerate("ab")]
+    pairs = spark.range(60).select(*at)
+    checkpoint_root(spark)
+    sets = line_dedup._sets(documents, line_dedup._lines_of(pairs), "doc_id", "text", copies=False)
+    kept = {r["a"]["doc"] for r in line_dedup._plausible(pairs, sets).collect()}
+    assert like and like <= kept
+    assert len(kept - like) <= 10 < 60 - len(like)
+
+
 def test_texts_under_one_key_are_refused(spark):
     rows = spark.createDataFrame([(1, "one text"), (1, "another text")], "doc_id long, text string")
     with pytest.raises(ValueError, match="several texts"):
