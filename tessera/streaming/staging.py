@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.casting import cast_staged_columns
 from tessera.operators.conform import conform_feed, feed_shape, union_feeds
+from tessera.operators.members import kept
 from tessera.operators.staging import STAGED_COLUMNS, first_deliveries
 from tessera.schema import FEEDS
 from tessera.session import read_parquet_or_none
@@ -31,6 +32,7 @@ from tessera.sources.csv import READ_OPTIONS, text_schema
 
 STAGED_DDL = ", ".join(f"{c} {'int' if c == 'batch_id' else 'string'}" for c in STAGED_COLUMNS)
 EPOCH_DDL = STAGED_DDL + ", epoch bigint"
+KEYS = ["source_system", "id"]
 MONTHLY_DDL = "event_month date, lines bigint, revenue decimal(38,2), epoch bigint"
 
 # Called with (epoch, rows staged by the epoch) after each micro-batch.
@@ -61,17 +63,24 @@ def first_of_all(rows: DataFrame) -> DataFrame:
 
 
 def stage_micro_batch(spark: SparkSession, rows: DataFrame, staged_root: str, epoch: int) -> tuple[DataFrame, DataFrame]:
-    """Stores one micro-batch of aligned rows idempotently; returns its lines, and earlier ones with the same ids."""
-    path = f"{staged_root}/epoch={epoch}"
+    """Stores one micro-batch of aligned rows idempotently; returns its lines, and earlier ones with the same ids.
+
+    The history is long and few lines come again, so they are found by their ids alone, and their
+    earlier lines are stored under ``<staged_root>_again``."""
+    path, again_path = f"{staged_root}/epoch={epoch}", f"{staged_root}_again/epoch={epoch}"
     first_of_all(rows).write.mode("overwrite").parquet(path)
-    own = spark.read.schema(spark.createDataFrame([], STAGED_DDL).schema).parquet(path)
+    staged = spark.read.schema(spark.createDataFrame([], STAGED_DDL).schema)
+    own = staged.parquet(path)
     earlier = read_staged(spark, staged_root).filter(F.col("epoch") < epoch).select(*STAGED_COLUMNS)
-    return own, earlier.join(own.select("source_system", "id"), ["source_system", "id"], "left_semi").select(*STAGED_COLUMNS)
+    with kept(own.select(*KEYS).join(earlier.select(*KEYS), KEYS, "left_semi")) as again:
+        again.count()  # Once its size is known, a small table is sent to the history, which isn't shuffled then.
+        earlier.join(again, KEYS, "left_semi").select(*STAGED_COLUMNS).write.mode("overwrite").parquet(again_path)
+    return own, staged.parquet(again_path)
 
 
 def new_lines(own: DataFrame, earlier: DataFrame) -> DataFrame:
     """The lines of a micro-batch whose ids no earlier one had."""
-    return own.join(earlier.select("source_system", "id"), ["source_system", "id"], "left_anti")
+    return own.join(earlier.select(*KEYS), KEYS, "left_anti")
 
 
 def log_epoch(spark: SparkSession, log_root: str, epoch: int, staged: DataFrame) -> int:
@@ -111,13 +120,15 @@ def monthly_revenue(typed: DataFrame) -> DataFrame:
 def update_monthly_state(spark: SparkSession, own: DataFrame, earlier: DataFrame, state_root: str, epoch: int) -> None:
     """Brings the per-month totals up to date with an epoch's lines, written as a new state version.
 
-    For the ids that arrived, what they counted before is taken off and what they count now is
-    added. Each epoch builds on the latest earlier version, so a replayed epoch rewrites the
+    New lines are added. For ids that came again, what they counted before is taken off and what
+    they count now is added. Each epoch builds on the latest earlier version, so a replayed epoch rewrites the
     same version and never counts twice.
     """
     versions = read_parquet_or_none(spark, state_root, spark.createDataFrame([], MONTHLY_DDL).schema)
     before = monthly_revenue(cast_staged_columns(first_of_all(earlier)))
-    delta = monthly_revenue(cast_staged_columns(first_of_all(earlier.unionByName(own)))).unionByName(
+    again = earlier.unionByName(own.join(earlier.select(*KEYS), KEYS, "left_semi"))
+    now = monthly_revenue(cast_staged_columns(first_of_all(again)))
+    delta = monthly_revenue(cast_staged_columns(new_lines(own, earlier))).unionByName(now).unionByName(
         before.select("event_month", (-F.col("lines")).alias("lines"), (-F.col("revenue")).cast("decimal(38,2)").alias("revenue")))
     if versions is not None:
         prior = versions.filter(F.col("epoch") < epoch)

@@ -7,9 +7,9 @@ import tempfile
 import pytest
 
 from feed_rows import card, cash, frame
-from tessera.operators.conform import union_feeds
+from tessera.operators.conform import conform_feed, union_feeds
 from tessera.operators.staging import first_deliveries
-from tessera.streaming.staging import monthly_revenue, start_monthly_revenue_stream, latest_monthly_state
+from tessera.streaming.staging import monthly_revenue, stage_micro_batch, start_monthly_revenue_stream, latest_monthly_state
 from tessera.operators.casting import cast_staged_columns
 
 
@@ -54,6 +54,19 @@ def test_monthly_stream_survives_a_failed_micro_batch(spark):
     assert [r for r in got if r[0].month == 3][0][1] == 3
 
 
+def test_only_repeated_lines_are_kept_of_the_history(spark):
+    """Steps after staging read the few earlier lines that came again, not a join with the whole history."""
+    card_rows, cash_rows = _rows()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/staged"
+    for epoch in (0, 1):
+        rows = union_feeds(*[conform_feed(frame(spark, [r for r in of if r["batch_id"] == epoch + 1], feed), feed)
+                             for of, feed in ((card_rows, "card"), (cash_rows, "cash"))])
+        own, earlier = stage_micro_batch(spark, rows, root, epoch)
+    assert sorted(r["id"] for r in own.collect()) == ["1", "11", "3"]
+    assert [(r["id"], r["batch_id"]) for r in earlier.collect()] == [("1", 1)]
+    assert "Join" not in earlier._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refresh_stream_resumes_a_load_that_failed_midway(spark):
     from tessera.plans.layout import Warehouse
     from tessera.plans.refresh import warehouse_refresh
