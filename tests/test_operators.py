@@ -138,3 +138,20 @@ def test_small_parents_are_broadcast_once(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == expected
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
+def test_reasons_are_listed_in_order_by_generated_code(spark):
+    from feed_rows import card, frame
+    from tessera.operators.casting import row_contract_violations, with_cast_reasons
+
+    rows = [card("1", 1), card("2", 1, revenue="x", date="2018-02-30", cost="1,5"), card("3", 1, revenue=None),
+            card("4", 1, quantity="many", payment_method="longer than ten")]
+    staged = first_deliveries(frame(spark, rows, "card"), "card")
+    checked, refused = with_cast_reasons(staged), row_contract_violations(staged)
+    assert {r.id: r.reasons for r in checked.collect()} == {
+        "1": [], "2": ["cost:cast", "date:cast", "revenue:cast"], "3": [], "4": ["quantity:cast"]}
+    assert {r.id: r.reasons for r in refused.collect()} == {
+        "2": ["cost:cast", "date:cast", "revenue:cast"], "4": ["payment_method:length", "quantity:cast"]}
+    for df in (checked, refused):
+        # Functions over an array's elements are interpreted for every line.
+        assert "lambdafunction" not in df._jdf.queryExecution().optimizedPlan().toString()
